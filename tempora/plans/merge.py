@@ -28,7 +28,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tempora.functions.columns import col, cols
@@ -124,11 +124,16 @@ def scd2_merge(
     *,
     small_batch: bool | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    action_observation: Observation | None = None,
 ) -> MergeResult:
     """Apply one batch to a Type 2 dimension; lazy apart from the size check.
 
     ``small_batch``: whether the batch is small enough to broadcast its keys.
     ``None`` counts the batch once and compares with ``broadcast_rows``.
+    ``action_observation``: collects ``new_keys``, ``changed_keys`` and
+    ``unchanged_keys`` while the next dimension is computed, from the per-key
+    actions that the closing join reads exactly once, so counting costs no
+    extra pass.
     """
     spec.check_schemas(source.schema, dim.schema)
     keys, tracked = list(spec.keys), list(spec.tracked)
@@ -157,6 +162,14 @@ def scd2_merge(
         key_info = key_info.unionByName(
             present_only.select(*cols(keys), F.lit(None).cast("string").alias("__action"), F.lit(True).alias("__present"))
         )
+    if action_observation is not None:
+        a = F.col("__action")
+        key_info = key_info.observe(
+            action_observation,
+            F.count_if(a == NEW).alias("new_keys"),
+            F.count_if(a == CHANGED).alias("changed_keys"),
+            F.count_if(a == NO_CHANGE).alias("unchanged_keys"),
+        )
     if small_batch:
         key_info = F.broadcast(key_info)
 

@@ -115,6 +115,22 @@ def _segmented_output(result: MergeResult, obs: Observation) -> DataFrame:
     return closing.unionByName(result.opened.withColumn(SEGMENT, F.lit(SEG_CURRENT)))
 
 
+def _output_partitions(spark) -> int:
+    """Upper bound on files per segment of a batch's output.
+
+    The current snapshot is the previous snapshot's partitions plus the opened
+    versions' partitions; without a bound the file count would grow by one
+    shuffle's width with every batch. Coalescing needs no shuffle and is a
+    no-op when the snapshot is larger than the cluster's parallelism.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def _action_counts(obs: Observation) -> dict[str, int]:
+    m = obs.get
+    return {k: int(m[k]) for k in ("new_keys", "changed_keys", "unchanged_keys")}
+
+
 def apply_batch(
     store: HistoryStore,
     source: DataFrame,
@@ -127,16 +143,23 @@ def apply_batch(
     """Apply one batch to the store's current snapshot and log it."""
     current = store.current_rows(spec.current_column)
     stats = batch_stats(source, spec.keys)
+    actions = Observation(f"actions-{batch.batch_id}")
     result = scd2_merge(
-        current, source, spec, batch.effective_at, small_batch=stats["source_rows"] <= broadcast_rows
+        current,
+        source,
+        spec,
+        batch.effective_at,
+        small_batch=stats["source_rows"] <= broadcast_rows,
+        action_observation=actions,
     )
     changes = result.change_set.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = result.action_counts()
         obs = Observation(f"batch-{batch.batch_id}")
         location = store.new_location(f"b{batch.batch_id}")
-        _segmented_output(result, obs).write.mode("errorifexists").partitionBy(SEGMENT).parquet(location)
+        out = _segmented_output(result, obs).coalesce(_output_partitions(store.spark))
+        out.write.mode("errorifexists").partitionBy(SEGMENT).parquet(location)
         metrics = obs.get
+        counts = _action_counts(actions)
     finally:
         changes.unpersist()
     rejected_rows = None
@@ -215,10 +238,17 @@ def publish_merge(
     if check_time:
         check_merge_time(dim, spec, batch.effective_at)
     stats = batch_stats(source, spec.keys)
-    result = scd2_merge(dim, source, spec, batch.effective_at, small_batch=stats["source_rows"] <= broadcast_rows)
+    actions = Observation(f"actions-{batch.batch_id}")
+    result = scd2_merge(
+        dim,
+        source,
+        spec,
+        batch.effective_at,
+        small_batch=stats["source_rows"] <= broadcast_rows,
+        action_observation=actions,
+    )
     changes = result.change_set.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = result.action_counts()
         obs = Observation(f"merge-{batch.batch_id}")
         reason = F.col(CLOSE_REASON)
         observed = result.current_after.observe(
@@ -231,6 +261,7 @@ def publish_merge(
         next_dim = settled.unionByName(observed.drop(CLOSE_REASON)).unionByName(result.opened)
         location = table.write_version(next_dim)
         metrics, settled_metrics = obs.get, settled_obs.get
+        counts = _action_counts(actions)
     finally:
         changes.unpersist()
     result.rejected.write.mode("errorifexists").parquet(location + "-quarantine")

@@ -143,7 +143,11 @@ class VersionedTable:
             detail=json.dumps(detail or {}, default=str, sort_keys=True),
             written_at=_now(),
         )
-        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        # Built from literals on the JVM side: no Python data crosses to Spark.
+        row = self.spark.range(1).select(
+            *[F.lit(entry[f.name]).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields]
+        )
+        row.write.mode("append").json(self.log_path)
         self._entries = [*self.entries(), entry]
         return entry
 
@@ -208,15 +212,16 @@ class HistoryStore(VersionedTable):
                 last = e["batch_id"]
         return HistoryState(base, layout, settled, current, last)
 
-    def _segmented(self, locations: list[str]) -> DataFrame:
+    def _segment(self, location: str, segment: str) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(SEGMENT, StringType(), True)])
-        return self.spark.read.schema(schema).parquet(*locations)
+        df = self.spark.read.schema(schema).parquet(location)
+        return df.where(F.col(SEGMENT) == segment).drop(SEGMENT)
 
     def current_rows(self, flag: str) -> DataFrame:
         """The current rows after the last logged batch."""
         st = self.state()
         if st.current is not None:
-            return self._segmented([st.current]).where(F.col(SEGMENT) == SEG_CURRENT).drop(SEGMENT)
+            return self._segment(st.current, SEG_CURRENT)
         return self.read_location(st.base).where(is_current(flag))
 
     def read_history(self, flag: str) -> DataFrame:
@@ -225,10 +230,10 @@ class HistoryStore(VersionedTable):
         base = self.read_location(st.base)
         if st.current is None:
             return base
-        segs = self._segmented(st.settled)
-        settled = segs.where(F.col(SEGMENT) == SEG_SETTLED).drop(SEGMENT)
-        current = self._segmented([st.current]).where(F.col(SEGMENT) == SEG_CURRENT).drop(SEGMENT)
-        return base.where(~is_current(flag)).unionByName(settled).unionByName(current)
+        out = base.where(~is_current(flag))
+        for location in st.settled:
+            out = out.unionByName(self._segment(location, SEG_SETTLED))
+        return out.unionByName(self._segment(st.current, SEG_CURRENT))
 
     def start(self, base: str | None, batch_id: int | None = None) -> Row:
         """Log the starting dimension: a stored table's location, or empty."""
