@@ -29,6 +29,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tempora.functions.timestamps import timestamp_literal
 from tempora.operators.current import current_rows
+from tempora.operators.winners import NULL_KEY, REPEATED_KEY
 from tempora.plans.merge import (
     CLOSE_REASON,
     CLOSED_MISSING,
@@ -264,12 +265,20 @@ def publish_merge(
         counts = _action_counts(actions)
     finally:
         changes.unpersist()
-    result.rejected.write.mode("errorifexists").parquet(location + "-quarantine")
+    rejected_obs = Observation(f"rejected-{batch.batch_id}")
+    reason = F.col("reason")
+    result.rejected.observe(
+        rejected_obs,
+        F.count_if(reason == NULL_KEY).alias("null_key_rows"),
+        F.count_if(reason == REPEATED_KEY).alias("repeated_key_rows"),
+    ).write.mode("errorifexists").parquet(location + "-quarantine")
+    rejected_counts = {k: int(v) for k, v in rejected_obs.get.items()}
     rows_before = int(metrics["current_before"]) + int(settled_metrics["settled"])
     report = {
         "batch_id": batch.batch_id,
         "status": "SUCCESS",
         **stats,
+        **rejected_counts,
         **counts,
         "closed_missing": int(metrics["closed_missing"]),
         "rows_before": rows_before,
