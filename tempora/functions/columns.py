@@ -9,13 +9,19 @@ attributes may carry any name.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@lru_cache(maxsize=4096)
 def col(name: str) -> Column:
-    """A top-level column by its exact name."""
+    """A top-level column by its exact name.
+
+    A column reference is an immutable, unresolved expression, so one object
+    per name is reused; building it costs a round trip to the JVM.
+    """
     return F.col("`" + name.replace("`", "``") + "`")
 
 

@@ -169,3 +169,79 @@ CUSTOMER_MERGE_TIME_CHECK_SQL = f"""
 
 #: The history as published: the table itself.
 PUBLISH_CUSTOMER_DIMENSION_SQL = "SELECT * FROM customer_dim"
+
+
+def _replay(base: str) -> str:
+    """Every customer batch applied in order to ``base``, stated without a loop.
+
+    Per key, the events are its presence in a batch (with the batch's winner)
+    and its absence from a full snapshot. An event's state before it is the
+    base's current rows for the key's first event, else the previous event: a
+    presence leaves the winner current, an absence leaves nothing current.
+    Base current rows close at the key's first closing event; every opened
+    version closes at the next closing event after it.
+    """
+    a = ", ".join(_ATTRS)
+    lag = ", ".join(f"lag({x}) OVER k AS p_{x}" for x in _ATTRS)
+    diff_prev = " OR ".join(f"p_{x} IS DISTINCT FROM {x}" for x in _ATTRS)
+    diff_c0 = " OR ".join(f"c0.{x} IS DISTINCT FROM e.{x}" for x in _ATTRS)
+    return f"""
+    WITH base AS ({base}),
+    lb AS (SELECT batch_id, batch_kind, effective_at FROM load_batches WHERE feed_name = 'customer'),
+    w AS (SELECT f.* FROM customer_feed f JOIN lb USING (batch_id) WHERE f.customer_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY f.batch_id, f.customer_id ORDER BY {_WINNER_ORDER}) = 1),
+    keys AS (SELECT customer_id FROM base UNION SELECT customer_id FROM w),
+    ev AS (
+      SELECT w.customer_id, w.batch_id, lb.effective_at AS t, TRUE AS present, {", ".join("w." + x for x in _ATTRS)}
+      FROM w JOIN lb USING (batch_id)
+      UNION ALL
+      SELECT k.customer_id, lb.batch_id, lb.effective_at, FALSE, {", ".join("NULL" for _ in _ATTRS)}
+      FROM keys k, lb
+      WHERE lb.batch_kind = 'full'
+        AND NOT EXISTS (SELECT 1 FROM w WHERE w.batch_id = lb.batch_id AND w.customer_id = k.customer_id)),
+    c0 AS (SELECT * FROM base WHERE is_current),
+    c0k AS (SELECT customer_id, count(*) AS n FROM c0 GROUP BY customer_id),
+    e AS (SELECT ev.*, row_number() OVER k AS i, lag(present) OVER k AS prev_present, {lag}
+          FROM ev WINDOW k AS (PARTITION BY customer_id ORDER BY batch_id)),
+    cls AS (
+      SELECT e.*,
+             CASE WHEN i = 1 THEN coalesce(c0k.n, 0) > 0 ELSE prev_present END AS has_prev,
+             CASE WHEN i = 1 THEN EXISTS (SELECT 1 FROM c0 WHERE c0.customer_id = e.customer_id AND ({diff_c0}))
+                  ELSE ({diff_prev}) END AS differs
+      FROM e LEFT JOIN c0k USING (customer_id)),
+    act AS (
+      SELECT *, present AND NOT has_prev AS is_new,
+             present AND has_prev AND differs AS is_changed,
+             (present AND has_prev AND differs) OR (NOT present AND has_prev) AS closes
+      FROM cls),
+    opened AS (
+      SELECT x.*, (SELECT min(y.t) FROM act y WHERE y.customer_id = x.customer_id
+                   AND y.batch_id > x.batch_id AND y.closes) AS close_t
+      FROM act x WHERE x.is_new OR x.is_changed),
+    first_close AS (SELECT customer_id, min(t) AS t FROM act WHERE closes GROUP BY customer_id)
+    SELECT d.customer_id, {", ".join("d." + x for x in _ATTRS)}, d.valid_from,
+           CASE WHEN d.is_current AND fc.t IS NOT NULL THEN fc.t ELSE d.valid_to END AS valid_to,
+           CASE WHEN d.is_current AND fc.t IS NOT NULL THEN FALSE ELSE d.is_current END AS is_current
+    FROM base d LEFT JOIN first_close fc USING (customer_id)
+    UNION ALL
+    SELECT customer_id, {a}, t AS valid_from, close_t AS valid_to, close_t IS NULL AS is_current FROM opened"""
+
+
+#: The customer history after every customer batch, applied to customer_dim.
+CUSTOMER_HISTORY_REPLAY_SQL = _replay("SELECT * FROM customer_dim")
+
+#: The customer history built from nothing by every customer batch.
+CUSTOMER_HISTORY_INITIAL_BUILD_SQL = _replay("SELECT * FROM customer_dim WHERE FALSE")
+
+#: A replay resumed after any completed batch ends where the full replay ends.
+CUSTOMER_HISTORY_RESUME_SQL = CUSTOMER_HISTORY_REPLAY_SQL
+
+#: Customers with no current version after the replay.
+CUSTOMER_DEPARTED_KEYS_SQL = f"""
+    WITH r AS ({CUSTOMER_HISTORY_REPLAY_SQL}),
+    g AS (SELECT customer_id, max(valid_to) AS last_valid_to, max(valid_from) AS last_from
+          FROM r GROUP BY customer_id HAVING NOT bool_or(coalesce(is_current, FALSE)))
+    SELECT g.customer_id, g.last_valid_to, g.last_from,
+           g.last_valid_to IN (SELECT effective_at FROM load_batches WHERE feed_name = 'customer')
+             IS TRUE AS closed_by_replay
+    FROM g"""

@@ -131,9 +131,10 @@ def scd2_merge(
     ``small_batch``: whether the batch is small enough to broadcast its keys.
     ``None`` counts the batch once and compares with ``broadcast_rows``.
     ``action_observation``: collects ``new_keys``, ``changed_keys`` and
-    ``unchanged_keys`` while the next dimension is computed, from the per-key
-    actions that the closing join reads exactly once, so counting costs no
-    extra pass.
+    ``unchanged_keys`` while the next dimension is computed. It observes the
+    change set where the opened versions are filtered from it, a branch that
+    reads every winner exactly once on the main side of the plan, so counting
+    costs no extra pass.
     """
     spec.check_schemas(source.schema, dim.schema)
     keys, tracked = list(spec.keys), list(spec.tracked)
@@ -162,14 +163,6 @@ def scd2_merge(
         key_info = key_info.unionByName(
             present_only.select(*cols(keys), F.lit(None).cast("string").alias("__action"), F.lit(True).alias("__present"))
         )
-    if action_observation is not None:
-        a = F.col("__action")
-        key_info = key_info.observe(
-            action_observation,
-            F.count_if(a == NEW).alias("new_keys"),
-            F.count_if(a == CHANGED).alias("changed_keys"),
-            F.count_if(a == NO_CHANGE).alias("unchanged_keys"),
-        )
     if small_batch:
         key_info = F.broadcast(key_info)
 
@@ -188,7 +181,16 @@ def scd2_merge(
         F.col(CLOSE_REASON).isNotNull(),
     ).select(*cols(dim.columns), col(CLOSE_REASON))
 
-    opening = changes.where(col(ACTION).isin(*OPENING_ACTIONS)).drop(ACTION)
+    classified = changes
+    if action_observation is not None:
+        a = col(ACTION)
+        classified = changes.observe(
+            action_observation,
+            F.count_if(a == NEW).alias("new_keys"),
+            F.count_if(a == CHANGED).alias("changed_keys"),
+            F.count_if(a == NO_CHANGE).alias("unchanged_keys"),
+        )
+    opening = classified.where(col(ACTION).isin(*OPENING_ACTIONS)).drop(ACTION)
     opened = open_versions(
         opening, target, spec.start_column, spec.end_column, spec.current_column, at, spec.high_date
     )

@@ -24,6 +24,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path for ``readStream`` of table ``name``: a glob matching its file or folder.
+
+    The file stream source lists a folder; the glob lets a table stored as a
+    single ``<name>.parquet`` file be read the same way as a folder of files.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def check_schema(actual: StructType, declared: StructType, what: str = "table") -> None:
     """Raise :class:`SchemaMismatch` unless every declared column is stored with its type."""
     stored = {f.name: f.dataType for f in actual.fields}
