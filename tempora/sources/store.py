@@ -73,8 +73,8 @@ def work_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="tempora-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    return root
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_root(spark: SparkSession, name: str) -> str:
