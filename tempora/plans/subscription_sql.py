@@ -119,3 +119,52 @@ SUBSCRIPTION_FEE_TOTALS_OVER_TIME_SQL = """
     FROM subscription_dim d JOIN m
       ON d.effective_start <= m.month AND (d.effective_end IS NULL OR m.month < d.effective_end)
     GROUP BY m.month, d.product_code"""
+
+
+def _replay() -> str:
+    """Every subscription batch applied in order, stated without a loop.
+
+    Per key, the events are the batches where the key is accepted (both parts
+    set, one distinct row). Before its first event a key's state is its active
+    rows in the history; after an event it is that event's row. Active rows
+    close at the key's first CHANGED event, opened versions at the next one.
+    """
+    lag = ", ".join(f"lag({t}) OVER k AS p_{t}" for t in _TRACKED)
+    diff_prev = " OR ".join(f"NOT {_eq('p_' + t, t)}" for t in _TRACKED)
+    diff_c0 = " OR ".join(f"NOT {_eq('c0.' + t, 'e.' + t)}" for t in _TRACKED)
+    return f"""
+    WITH lb AS (SELECT batch_id, CAST(CAST(effective_at AS VARCHAR) || '+00' AS TIMESTAMPTZ) AS t
+                FROM load_batches WHERE feed_name = 'subscription'),
+    f AS (SELECT DISTINCT s.* FROM subscription_feed s JOIN lb USING (batch_id)
+          WHERE s.customer_id IS NOT NULL AND s.product_code IS NOT NULL),
+    ok AS (SELECT batch_id, customer_id, product_code FROM f GROUP BY ALL HAVING count(*) = 1),
+    ev AS (SELECT f.*, lb.t FROM f JOIN ok USING (batch_id, customer_id, product_code) JOIN lb USING (batch_id)),
+    c0 AS (SELECT * FROM subscription_dim WHERE is_active),
+    c0k AS (SELECT customer_id, product_code, count(*) AS n FROM c0 GROUP BY ALL),
+    e AS (SELECT ev.*, row_number() OVER k AS i, {lag}
+          FROM ev WINDOW k AS (PARTITION BY customer_id, product_code ORDER BY batch_id)),
+    act AS (
+      SELECT e.*,
+             CASE WHEN i = 1 THEN coalesce(c0k.n, 0) > 0 ELSE TRUE END AS has_prev,
+             CASE WHEN i = 1 THEN EXISTS (SELECT 1 FROM c0 WHERE c0.customer_id = e.customer_id
+                                          AND c0.product_code = e.product_code AND ({diff_c0}))
+                  ELSE ({diff_prev}) END AS differs
+      FROM e LEFT JOIN c0k USING (customer_id, product_code)),
+    cls AS (SELECT *, NOT has_prev OR differs AS opens, has_prev AND differs AS closes FROM act),
+    opened AS (
+      SELECT x.*, (SELECT min(y.t) FROM cls y WHERE y.customer_id = x.customer_id
+                   AND y.product_code = x.product_code AND y.batch_id > x.batch_id AND y.closes) AS close_t
+      FROM cls x WHERE x.opens),
+    first_close AS (SELECT customer_id, product_code, min(t) AS t FROM cls WHERE closes GROUP BY ALL)
+    SELECT {", ".join("d." + c for c in _PAYLOAD.split(", "))}, d.effective_start,
+           CASE WHEN d.is_active AND fc.t IS NOT NULL THEN fc.t ELSE d.effective_end END AS effective_end,
+           CASE WHEN d.is_active AND fc.t IS NOT NULL THEN FALSE ELSE d.is_active END AS is_active
+    FROM subscription_dim d LEFT JOIN first_close fc USING (customer_id, product_code)
+    UNION ALL
+    SELECT {_PAYLOAD}, t AS effective_start, coalesce(close_t, {_HIGH}) AS effective_end,
+           close_t IS NULL AS is_active
+    FROM opened"""
+
+
+#: The subscription history after every subscription batch.
+SUBSCRIPTION_HISTORY_REPLAY_SQL = _replay()

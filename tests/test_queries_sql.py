@@ -32,6 +32,7 @@ REPLAYS = {
     "customer_history_initial_build",
     "customer_history_resume",
     "customer_departed_keys",
+    "subscription_history_replay",
 }
 
 
