@@ -29,6 +29,7 @@ from tempora.operators.changes import ACTION, CHANGED, OPENING_ACTIONS, change_f
 from tempora.operators.current import current_rows
 from tempora.operators.versions import close_current, conform, expire_missing, open_versions
 from tempora.operators.winners import NULL_KEY, latest_per_key, split_null_keys
+from tempora.plans.backfill import backfill
 from tempora.plans.merge import scd2_merge
 from tempora.plans.runs import (
     Batch,
@@ -443,3 +444,14 @@ def customer_departed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         "last_from",
         F.coalesce(F.col("__stamp"), F.lit(False)).alias("closed_by_replay"),
     )
+
+
+def customer_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer batch applied to the existing history in one set-based pass.
+
+    Same rows as :func:`customer_history_replay`, computed with windows per key
+    over all batches at once instead of one merge per batch; for first loads
+    and catch-ups where the whole backlog is at hand.
+    """
+    batches = feed_batches(load_batches(spark, tables_dir), FEED)
+    return backfill(customer_dim(spark, tables_dir), customer_feed(spark, tables_dir), batches, CUSTOMER_SPEC)

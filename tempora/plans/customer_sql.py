@@ -245,3 +245,6 @@ CUSTOMER_DEPARTED_KEYS_SQL = f"""
            g.last_valid_to IN (SELECT effective_at FROM load_batches WHERE feed_name = 'customer')
              IS TRUE AS closed_by_replay
     FROM g"""
+
+#: The backfill computes the replay's history in one pass.
+CUSTOMER_HISTORY_BACKFILL_SQL = CUSTOMER_HISTORY_REPLAY_SQL

@@ -20,6 +20,7 @@ from tempora.operators import history
 from tempora.operators.changes import change_set
 from tempora.operators.current import current_rows
 from tempora.operators.winners import NULL_KEY, any_key_null, reject_repeated_keys, split_null_keys
+from tempora.plans.backfill import backfill
 from tempora.plans.customer import load_batches, replay_action_counts
 from tempora.plans.runs import Batch, feed_batches, find_batch, publish_merge, replay
 from tempora.sources.schemas import SUBSCRIPTION_DIM, SUBSCRIPTION_FEED
@@ -231,3 +232,9 @@ def subscription_replay_action_counts(spark: SparkSession, tables_dir: str) -> D
         spark, tables_dir, _replay_store(spark, tables_dir, "subscription_replay_action_counts")
     )
     return replay_action_counts(store, spark)
+
+
+def subscription_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subscription batch applied in one set-based pass; equals the replay."""
+    batches = feed_batches(load_batches(spark, tables_dir), FEED)
+    return backfill(subscription_dim(spark, tables_dir), subscription_feed(spark, tables_dir), batches, SUBSCRIPTION_SPEC)

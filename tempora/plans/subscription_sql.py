@@ -168,3 +168,6 @@ def _replay() -> str:
 
 #: The subscription history after every subscription batch.
 SUBSCRIPTION_HISTORY_REPLAY_SQL = _replay()
+
+#: The backfill computes the replay's history in one pass.
+SUBSCRIPTION_HISTORY_BACKFILL_SQL = SUBSCRIPTION_HISTORY_REPLAY_SQL
