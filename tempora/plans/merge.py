@@ -13,10 +13,14 @@ Plan, for a dimension ``D`` and a batch ``S`` stamped at ``at``::
 * Only current rows take part in joins; closed history streams straight
   through to the output.
 * The batch's row count is an upper bound on its winners. When it is at most
-  ``broadcast_rows``, the batch's keys are broadcast: the current rows are cut
-  to the batch's keys before classification and the closing join streams the
-  current rows without a shuffle. Above the bound, both joins are
-  sort-merge joins on the key and AQE re-plans from measured sizes.
+  ``broadcast_rows`` (session setting ``tempora.broadcastRows``), the batch's
+  keys are broadcast: the current rows are cut to the batch's keys before
+  classification, and the closing join streams the current rows against the
+  broadcast per-key actions, so the dimension is never shuffled.
+* Above the bound (a large delta, a full snapshot), current rows and winners
+  are unioned and hash partitioned on the key once; per-key facts are window
+  aggregates over that partitioning and each row yields its output row, so
+  the dimension's current rows cross the network exactly once.
 
 The result is lazy; :class:`MergeResult` exposes every intermediate frame so
 that the jobs in :mod:`tempora.plans.runs` can persist the change set, count
@@ -28,10 +32,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tempora.functions.columns import col, cols
+from tempora.functions.compare import differs
 from tempora.functions.timestamps import timestamp_literal
 from tempora.operators.changes import ACTION, CHANGED, NEW, NO_CHANGE, OPENING_ACTIONS, change_set
 from tempora.operators.current import current_rows, settled_rows
@@ -47,7 +53,18 @@ from tempora.spec import REJECT, MergeSpec
 #: Batches with at most this many rows have their keys broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+#: Session setting that overrides :data:`DEFAULT_BROADCAST_ROWS`.
+BROADCAST_ROWS_CONF = "tempora.broadcastRows"
+
+
+def broadcast_row_limit(spark) -> int:
+    """Largest batch, in rows, whose keys are broadcast (session setting or default)."""
+    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+
 CLOSE_REASON = "__close_reason"
+KIND = "__kind"
+KIND_CURRENT = "current"
+KIND_OPENED = "opened"
 CLOSED_CHANGED = "changed"
 CLOSED_MISSING = "missing"
 
@@ -59,9 +76,10 @@ class MergeResult:
     ``rejected``: source rows set aside (``reason`` ``null_key`` or
     ``repeated_key``), with all source columns. ``winners``: one row per
     accepted key. ``change_set``: winners with ``action``. ``settled``: dim
-    rows that are not current, passed through. ``current_after``: the dim's
-    current rows after closing, with ``__close_reason`` (NULL when kept).
-    ``opened``: new versions. ``next_dim``: the whole next dimension.
+    rows that are not current, passed through. ``touched``: every current row
+    after closing (``__kind = 'current'``, ``__close_reason`` NULL when kept)
+    and every opened version (``__kind = 'opened'``), computed in one pass.
+    ``next_dim``: the whole next dimension.
     """
 
     spec: MergeSpec
@@ -71,10 +89,19 @@ class MergeResult:
     winners: DataFrame
     change_set: DataFrame
     settled: DataFrame
-    current_after: DataFrame
-    opened: DataFrame
+    touched: DataFrame
     small_batch: bool
 
+    @property
+    def current_after(self) -> DataFrame:
+        """The dim's current rows after closing, with ``__close_reason``."""
+        return self.touched.where(F.col(KIND) == KIND_CURRENT).drop(KIND)
+
+    @property
+    def opened(self) -> DataFrame:
+        """The versions this run opens."""
+        return self.touched.where(F.col(KIND) == KIND_OPENED).drop(KIND, CLOSE_REASON)
+
     @property
     def closed(self) -> DataFrame:
         """Current rows this run closed, for any reason, with their new end."""
@@ -92,8 +119,11 @@ class MergeResult:
 
     @property
     def next_dim(self) -> DataFrame:
-        """Every row of the next dimension, in the dimension's column order."""
-        return self.settled.unionByName(self.current_after.drop(CLOSE_REASON)).unionByName(self.opened)
+        """Every row of the next dimension, in the dimension's column order.
+
+        Reads :attr:`touched` once, so the merge's joins run once.
+        """
+        return self.settled.unionByName(self.touched.drop(KIND, CLOSE_REASON))
 
     def action_counts(self) -> dict[str, int]:
         """Winners per action, from one aggregate over the change set."""
@@ -123,13 +153,14 @@ def scd2_merge(
     at: datetime | str,
     *,
     small_batch: bool | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int | None = None,
     action_observation: Observation | None = None,
 ) -> MergeResult:
     """Apply one batch to a Type 2 dimension; lazy apart from the size check.
 
     ``small_batch``: whether the batch is small enough to broadcast its keys.
-    ``None`` counts the batch once and compares with ``broadcast_rows``.
+    ``None`` counts the batch once and compares with ``broadcast_rows``
+    (default: the session's ``tempora.broadcastRows`` or 1,000,000).
     ``action_observation``: collects ``new_keys``, ``changed_keys`` and
     ``unchanged_keys`` while the next dimension is computed. It observes the
     change set where the opened versions are filtered from it, a branch that
@@ -140,7 +171,8 @@ def scd2_merge(
     keys, tracked = list(spec.keys), list(spec.tracked)
     target = dim.schema
     if small_batch is None:
-        small_batch = source.count() <= broadcast_rows
+        limit = broadcast_row_limit(source.sparkSession) if broadcast_rows is None else broadcast_rows
+        small_batch = source.count() <= limit
 
     ok, null_rows = split_null_keys(source, keys)
     rejected = null_rows.withColumn("reason", F.lit(NULL_KEY))
@@ -155,8 +187,47 @@ def scd2_merge(
     if spec.order_by and spec.order_by not in target.fieldNames():
         winners = winners.drop(spec.order_by)
 
-    changes = change_set(winners, dim, keys, tracked, spec.current_column, spec.compare, small_batch)
+    end_type = target[spec.end_column].dataType
+    at_end = timestamp_literal(at, end_type)
+    settled = conform(settled_rows(dim, spec.current_column), target)
+    if small_batch or (spec.expire_missing and spec.repeated_keys == REJECT):
+        changes, touched = _broadcast_plan(dim, ok, winners, spec, at, at_end, small_batch, action_observation)
+    else:
+        changes, touched = _single_shuffle_plan(dim, winners, spec, at, at_end, action_observation)
+
+    return MergeResult(
+        spec=spec,
+        at=at,
+        source=source,
+        rejected=rejected,
+        winners=winners,
+        change_set=changes,
+        settled=settled,
+        touched=touched,
+        small_batch=small_batch,
+    )
+
+
+def _observe_actions(df: DataFrame, observation: Observation | None, action: Column, counted: Column) -> DataFrame:
+    if observation is None:
+        return df
+    return df.observe(
+        observation,
+        F.count_if(counted & (action == NEW)).alias("new_keys"),
+        F.count_if(counted & (action == CHANGED)).alias("changed_keys"),
+        F.count_if(counted & (action == NO_CHANGE)).alias("unchanged_keys"),
+    )
+
+
+def _broadcast_plan(dim, ok, winners, spec, at, at_end, small_batch, action_observation):
+    """Classify, then close by key; the batch side is broadcast when small.
 
+    The current rows are cut to the batch's keys before classification, and
+    the closing join streams them against the broadcast per-key actions, so
+    the dimension is scanned twice and shuffled never.
+    """
+    keys, target = list(spec.keys), dim.schema
+    changes = change_set(winners, dim, keys, spec.tracked, spec.current_column, spec.compare, small_batch)
     key_info = changes.select(*cols(keys), col(ACTION).alias("__action"), F.lit(True).alias("__present"))
     if spec.expire_missing and spec.repeated_keys == REJECT:
         present_only = ok.select(*cols(keys)).distinct().join(key_info.select(*cols(keys)), keys, "left_anti")
@@ -165,45 +236,94 @@ def scd2_merge(
         )
     if small_batch:
         key_info = F.broadcast(key_info)
-
-    current = current_rows(dim, spec.current_column)
-    joined = current.join(key_info, keys, "left")
+    joined = current_rows(dim, spec.current_column).join(key_info, keys, "left")
     reason = F.when(F.col("__action") == CHANGED, F.lit(CLOSED_CHANGED))
     if spec.expire_missing:
         reason = reason.when(F.col("__present").isNull(), F.lit(CLOSED_MISSING))
     marked = joined.withColumn(CLOSE_REASON, reason)
-    end_type = target[spec.end_column].dataType
     current_after = closing(
-        marked,
-        spec.end_column,
-        spec.current_column,
-        timestamp_literal(at, end_type),
-        F.col(CLOSE_REASON).isNotNull(),
-    ).select(*cols(dim.columns), col(CLOSE_REASON))
-
-    classified = changes
-    if action_observation is not None:
-        a = col(ACTION)
-        classified = changes.observe(
-            action_observation,
-            F.count_if(a == NEW).alias("new_keys"),
-            F.count_if(a == CHANGED).alias("changed_keys"),
-            F.count_if(a == NO_CHANGE).alias("unchanged_keys"),
-        )
+        marked, spec.end_column, spec.current_column, at_end, F.col(CLOSE_REASON).isNotNull()
+    ).select(*cols(dim.columns), col(CLOSE_REASON), F.lit(KIND_CURRENT).alias(KIND))
+    classified = _observe_actions(changes, action_observation, col(ACTION), F.lit(True))
     opening = classified.where(col(ACTION).isin(*OPENING_ACTIONS)).drop(ACTION)
-    opened = open_versions(
-        opening, target, spec.start_column, spec.end_column, spec.current_column, at, spec.high_date
+    opened = open_versions(opening, target, spec.start_column, spec.end_column, spec.current_column, at, spec.high_date)
+    opened = opened.select("*", F.lit(None).cast("string").alias(CLOSE_REASON), F.lit(KIND_OPENED).alias(KIND))
+    return changes, current_after.unionByName(opened)
+
+
+def _single_shuffle_plan(dim, winners, spec, at, at_end, action_observation):
+    """Current rows and winners unioned and windowed by key: one shuffle.
+
+    Each side contributes one row per row (current versions carry ``__c``,
+    winners carry ``__w``). The union is hash partitioned on the key once;
+    per-key facts (the key's winner, whether it has a current row, whether a
+    tracked column differs) are window aggregates over that partitioning.
+    Every union row then yields at most one output row: a current row, closed
+    or kept, or the winner's opened version.
+    """
+    keys, target = list(spec.keys), dim.schema
+    types = {f.name: f.dataType for f in target.fields}
+    dim_other = [c for c in dim.columns if c not in keys]
+    win_other = [c for c in winners.columns if c not in keys]
+    c_type = StructType([StructField(k, types[k], True) for k in dim_other])
+    w_type = StructType([StructField(f.name, f.dataType, True) for f in winners.schema.fields if f.name in win_other])
+    cur = current_rows(dim, spec.current_column).select(
+        *cols(keys), F.struct(*cols(dim_other)).alias("__c"), F.lit(None).cast(w_type).alias("__w")
+    )
+    win = winners.select(*cols(keys), F.lit(None).cast(c_type).alias("__c"), F.struct(*cols(win_other)).alias("__w"))
+    rows = cur.unionByName(win)
+    c, w = F.col("__c"), F.col("__w")
+    per_key = Window.partitionBy(*cols(keys))
+    keyed = rows.select(
+        "*",
+        F.first(w, ignorenulls=True).over(per_key).alias("__kw"),
+        F.max(c.isNotNull()).over(per_key).alias("__has_current"),
     )
+    kw = F.col("__kw")
+    pair = None
+    for t in spec.tracked:
+        term = differs(kw.getField(t), c.getField(t), spec.compare, types.get(t))
+        pair = term if pair is None else (pair | term)
+    any_changed = F.max(F.when(c.isNotNull() & kw.isNotNull(), pair)).over(per_key)
+    action = (
+        F.when(kw.isNull(), F.lit(None).cast("string"))
+        .when(~F.col("__has_current"), F.lit(NEW))
+        .when(any_changed, F.lit(CHANGED))
+        .otherwise(F.lit(NO_CHANGE))
+    )
+    facts = keyed.select(*cols(keys), "__c", "__w", action.alias("__action"))
+    facts = _observe_actions(facts, action_observation, F.col("__action"), w.isNotNull())
+    a = F.col("__action")
 
-    return MergeResult(
-        spec=spec,
-        at=at,
-        source=source,
-        rejected=rejected,
-        winners=winners,
-        change_set=changes,
-        settled=conform(settled_rows(dim, spec.current_column), target),
-        current_after=current_after,
-        opened=opened,
-        small_batch=small_batch,
+    reason = F.when(a == CHANGED, F.lit(CLOSED_CHANGED))
+    if spec.expire_missing:
+        reason = reason.when(a.isNull(), F.lit(CLOSED_MISSING))
+    closing_now = reason.isNotNull()
+    start_type, end_type = types[spec.start_column], types[spec.end_column]
+
+    def pick(k: str) -> Column:
+        if k in keys:
+            return col(k)
+        if k == spec.start_column:
+            current_value = c.getField(k)
+            opened_value = timestamp_literal(at, start_type)
+        elif k == spec.end_column:
+            current_value = F.when(closing_now, at_end).otherwise(c.getField(k))
+            opened_value = timestamp_literal(spec.high_date, end_type)
+        elif k == spec.current_column:
+            current_value = F.when(closing_now, F.lit(False)).otherwise(c.getField(k))
+            opened_value = F.lit(True)
+        else:
+            current_value = c.getField(k)
+            opened_value = w.getField(k).cast(types[k]) if k in win_other else F.lit(None).cast(types[k])
+        return F.when(c.isNotNull(), current_value).otherwise(opened_value).alias(k)
+
+    touched = facts.where(c.isNotNull() | a.isin(*OPENING_ACTIONS)).select(
+        *[pick(k) for k in dim.columns],
+        F.when(c.isNotNull(), reason).alias(CLOSE_REASON),
+        F.when(c.isNotNull(), F.lit(KIND_CURRENT)).otherwise(F.lit(KIND_OPENED)).alias(KIND),
     )
+    changes = facts.where(w.isNotNull()).select(
+        *cols(keys), *[w.getField(k).alias(k) for k in win_other], a.alias(ACTION)
+    ).select(*cols(winners.columns), col(ACTION))
+    return changes, touched

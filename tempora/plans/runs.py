@@ -33,7 +33,9 @@ from tempora.operators.winners import NULL_KEY, REPEATED_KEY
 from tempora.plans.merge import (
     CLOSE_REASON,
     CLOSED_MISSING,
-    DEFAULT_BROADCAST_ROWS,
+    broadcast_row_limit,
+    KIND,
+    KIND_CURRENT,
     MergeResult,
     batch_stats,
     scd2_merge,
@@ -102,18 +104,20 @@ def check_merge_time(dim: DataFrame, spec: MergeSpec, at) -> None:
         raise MergeTimeError(f"current versions start at or after {at}; refusing to close them")
 
 
-def _segmented_output(result: MergeResult, obs: Observation) -> DataFrame:
-    reason = F.col(CLOSE_REASON)
-    observed = result.current_after.observe(
+def _observe_touched(result: MergeResult, obs: Observation) -> DataFrame:
+    """The merge's touched rows, counting closings while they are written."""
+    reason, kind = F.col(CLOSE_REASON), F.col(KIND)
+    return result.touched.observe(
         obs,
-        F.count(F.lit(1)).alias("current_before"),
+        F.count_if(kind == KIND_CURRENT).alias("current_before"),
         F.count_if(reason.isNotNull()).alias("closed"),
         F.count_if(reason == CLOSED_MISSING).alias("closed_missing"),
     )
-    closing = observed.withColumn(SEGMENT, F.when(reason.isNotNull(), SEG_SETTLED).otherwise(SEG_CURRENT)).drop(
-        CLOSE_REASON
-    )
-    return closing.unionByName(result.opened.withColumn(SEGMENT, F.lit(SEG_CURRENT)))
+
+
+def _segmented_output(result: MergeResult, obs: Observation) -> DataFrame:
+    segment = F.when(F.col(CLOSE_REASON).isNotNull(), F.lit(SEG_SETTLED)).otherwise(F.lit(SEG_CURRENT))
+    return _observe_touched(result, obs).withColumn(SEGMENT, segment).drop(CLOSE_REASON, KIND)
 
 
 def _output_partitions(spark) -> int:
@@ -138,12 +142,13 @@ def apply_batch(
     spec: MergeSpec,
     batch: Batch,
     *,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int | None = None,
     quarantine: bool = True,
 ) -> Row:
     """Apply one batch to the store's current snapshot and log it."""
     current = store.current_rows(spec.current_column)
     stats = batch_stats(source, spec.keys)
+    broadcast_rows = broadcast_row_limit(store.spark) if broadcast_rows is None else broadcast_rows
     actions = Observation(f"actions-{batch.batch_id}")
     result = scd2_merge(
         current,
@@ -187,7 +192,7 @@ def replay(
     spec: MergeSpec,
     *,
     stop_after: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int | None = None,
 ) -> list[Row]:
     """Apply ``batches`` in ascending id, skipping those already logged.
 
@@ -228,7 +233,7 @@ def publish_merge(
     batch: Batch,
     *,
     check_time: bool = True,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int | None = None,
 ) -> tuple[Row, dict]:
     """One merge written as a new version of ``table`` and published.
 
@@ -239,6 +244,7 @@ def publish_merge(
     if check_time:
         check_merge_time(dim, spec, batch.effective_at)
     stats = batch_stats(source, spec.keys)
+    broadcast_rows = broadcast_row_limit(table.spark) if broadcast_rows is None else broadcast_rows
     actions = Observation(f"actions-{batch.batch_id}")
     result = scd2_merge(
         dim,
@@ -251,15 +257,10 @@ def publish_merge(
     changes = result.change_set.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         obs = Observation(f"merge-{batch.batch_id}")
-        reason = F.col(CLOSE_REASON)
-        observed = result.current_after.observe(
-            obs,
-            F.count(F.lit(1)).alias("current_before"),
-            F.count_if(reason == CLOSED_MISSING).alias("closed_missing"),
-        )
+        observed = _observe_touched(result, obs).drop(CLOSE_REASON, KIND)
         settled_obs = Observation(f"settled-{batch.batch_id}")
         settled = result.settled.observe(settled_obs, F.count(F.lit(1)).alias("settled"))
-        next_dim = settled.unionByName(observed.drop(CLOSE_REASON)).unionByName(result.opened)
+        next_dim = settled.unionByName(observed)
         location = table.write_version(next_dim)
         metrics, settled_metrics = obs.get, settled_obs.get
         counts = _action_counts(actions)

@@ -50,3 +50,10 @@ def test_small_batch_streams_the_dimension_without_shuffling_it(spark, sf0001):
     plan = _plan(res.current_after)
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan.split("BroadcastExchange")[0]
+
+
+def test_large_batch_shuffles_the_current_rows_once(spark, sf0001):
+    plan = _plan(_merge(spark, sf0001, False).next_dim)
+    # one exchange for the winners' aggregation, one for current rows and winners together
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Join" not in plan
