@@ -6,10 +6,10 @@ Two predicates are offered:
   equal or both are NULL. This is SQL's ``IS DISTINCT FROM`` (Spark's ``<=>``
   negated). Strings compare by exact bytes, doubles treat NaN as equal to NaN,
   arrays and structs compare element by element.
-* ``legacy``: the literal predicate of the original stored procedure, kept to
-  reproduce its historical output. A pair counts as changed when both sides are
-  NULL, or both are non-NULL and differ; when exactly one side is NULL the pair
-  counts as unchanged.
+* ``legacy``: a literal SQL predicate found in older merge code, kept to
+  reproduce histories written with it. A pair counts as changed when both
+  sides are NULL, or both are non-NULL and differ; when exactly one side is
+  NULL the pair counts as unchanged.
 
 Maps cannot be compared with ``<=>``; they are compared through their sorted
 entries. Hashing columns together (``xxhash64``/``concat_ws``) is deliberately
@@ -42,7 +42,7 @@ def null_safe_differs(a: Column, b: Column, dtype: DataType | None = None) -> Co
 
 
 def legacy_differs(a: Column, b: Column, dtype: DataType | None = None) -> Column:
-    """The original procedure's predicate: both NULL, or both set and unequal."""
+    """The legacy predicate: both NULL, or both set and unequal."""
     a, b = _comparable(a, dtype), _comparable(b, dtype)
     both_null = a.isNull() & b.isNull()
     both_set_unequal = a.isNotNull() & b.isNotNull() & ~a.eqNullSafe(b)

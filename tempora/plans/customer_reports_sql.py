@@ -1,4 +1,4 @@
-"""Reference SQL for the customer reports, as written for DuckDB.
+"""Expected-result SQL for the customer reports, as written for DuckDB.
 
 Each constant restates what one job in :mod:`tempora.plans.customer_reports`
 returns with its default parameters. Approximate reports (distinct keys,
@@ -146,3 +146,34 @@ CUSTOMER_FEED_BATCH_PROFILE_SQL = """
            CAST(coalesce(repeated_keys, 0) AS BIGINT) AS repeated_keys,
            CAST(coalesce(hot_key_rows, 0) AS BIGINT) AS hot_key_rows
     FROM a LEFT JOIN kk USING (batch_id)"""
+
+_ALL = ("customer_id", *_ATTRS, "valid_from", "valid_to", "is_current")
+_SAME_ROW = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _ALL)
+
+#: History keys breaking each rule, with the rows taking part; overlaps by brute force.
+CUSTOMER_DIM_INTEGRITY_VIOLATIONS_SQL = f"""
+    WITH r AS (SELECT *, count(*) AS n FROM customer_dim GROUP BY ALL),
+    ov AS (
+      SELECT a.customer_id, sum(a.n) AS n FROM r a
+      WHERE EXISTS (
+        SELECT 1 FROM r b
+        WHERE b.customer_id = a.customer_id AND NOT ({_SAME_ROW})
+          AND greatest(a.valid_from, b.valid_from)
+              < least(coalesce(a.valid_to, TIMESTAMP 'infinity'), coalesce(b.valid_to, TIMESTAMP 'infinity')))
+      GROUP BY a.customer_id),
+    k AS (
+      SELECT customer_id, sum(n) AS all_rows,
+             sum(CASE WHEN is_current THEN n ELSE 0 END) AS cur,
+             sum(CASE WHEN is_current IS NULL THEN n ELSE 0 END) AS null_flag,
+             sum(CASE WHEN n > 1 THEN n ELSE 0 END) AS dups,
+             sum(CASE WHEN valid_to IS NOT NULL AND valid_to <= valid_from THEN n ELSE 0 END) AS bad,
+             sum(CASE WHEN valid_to IS NULL AND is_current IS NOT TRUE THEN n ELSE 0 END) AS open_nc
+      FROM r GROUP BY customer_id)
+    SELECT customer_id, rule, CAST(rows AS BIGINT) AS rows FROM (
+      SELECT customer_id, 'multiple_current' AS rule, cur AS rows FROM k WHERE cur >= 2
+      UNION ALL SELECT customer_id, 'no_current', all_rows FROM k WHERE cur = 0
+      UNION ALL SELECT customer_id, 'null_flag', null_flag FROM k WHERE null_flag > 0
+      UNION ALL SELECT customer_id, 'duplicate_row', dups FROM k WHERE dups > 0
+      UNION ALL SELECT customer_id, 'bad_interval', bad FROM k WHERE bad > 0
+      UNION ALL SELECT customer_id, 'overlap', n FROM ov
+      UNION ALL SELECT customer_id, 'open_not_current', open_nc FROM k WHERE open_nc > 0)"""

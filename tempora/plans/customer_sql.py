@@ -1,4 +1,4 @@
-"""Reference SQL for the customer jobs, as written for DuckDB.
+"""Expected-result SQL for the customer jobs, as written for DuckDB.
 
 Each constant restates what one job in :mod:`tempora.plans.customer` returns,
 over the tables registered as views under their own names, with the job's
@@ -172,6 +172,22 @@ PUBLISH_CUSTOMER_DIMENSION_SQL = "SELECT * FROM customer_dim"
 
 
 def _replay(base: str) -> str:
+    """The history after every customer batch, applied to ``base``."""
+    return _replay_ctes(base) + _REPLAY_RESULT
+
+
+_REPLAY_RESULT = """
+    SELECT d.customer_id, {d_attrs}, d.valid_from,
+           CASE WHEN d.is_current AND fc.t IS NOT NULL THEN fc.t ELSE d.valid_to END AS valid_to,
+           CASE WHEN d.is_current AND fc.t IS NOT NULL THEN FALSE ELSE d.is_current END AS is_current
+    FROM base d LEFT JOIN first_close fc USING (customer_id)
+    UNION ALL
+    SELECT customer_id, {attrs}, t AS valid_from, close_t AS valid_to, close_t IS NULL AS is_current FROM opened""".format(
+    d_attrs=", ".join("d." + x for x in _ATTRS), attrs=", ".join(_ATTRS)
+)
+
+
+def _replay_ctes(base: str) -> str:
     """Every customer batch applied in order to ``base``, stated without a loop.
 
     Per key, the events are its presence in a batch (with the batch's winner)
@@ -181,7 +197,6 @@ def _replay(base: str) -> str:
     Base current rows close at the key's first closing event; every opened
     version closes at the next closing event after it.
     """
-    a = ", ".join(_ATTRS)
     lag = ", ".join(f"lag({x}) OVER k AS p_{x}" for x in _ATTRS)
     diff_prev = " OR ".join(f"p_{x} IS DISTINCT FROM {x}" for x in _ATTRS)
     diff_c0 = " OR ".join(f"c0.{x} IS DISTINCT FROM e.{x}" for x in _ATTRS)
@@ -218,13 +233,7 @@ def _replay(base: str) -> str:
       SELECT x.*, (SELECT min(y.t) FROM act y WHERE y.customer_id = x.customer_id
                    AND y.batch_id > x.batch_id AND y.closes) AS close_t
       FROM act x WHERE x.is_new OR x.is_changed),
-    first_close AS (SELECT customer_id, min(t) AS t FROM act WHERE closes GROUP BY customer_id)
-    SELECT d.customer_id, {", ".join("d." + x for x in _ATTRS)}, d.valid_from,
-           CASE WHEN d.is_current AND fc.t IS NOT NULL THEN fc.t ELSE d.valid_to END AS valid_to,
-           CASE WHEN d.is_current AND fc.t IS NOT NULL THEN FALSE ELSE d.is_current END AS is_current
-    FROM base d LEFT JOIN first_close fc USING (customer_id)
-    UNION ALL
-    SELECT customer_id, {a}, t AS valid_from, close_t AS valid_to, close_t IS NULL AS is_current FROM opened"""
+    first_close AS (SELECT customer_id, min(t) AS t FROM act WHERE closes GROUP BY customer_id)"""
 
 
 #: The customer history after every customer batch, applied to customer_dim.
@@ -248,3 +257,24 @@ CUSTOMER_DEPARTED_KEYS_SQL = f"""
 
 #: The backfill computes the replay's history in one pass.
 CUSTOMER_HISTORY_BACKFILL_SQL = CUSTOMER_HISTORY_REPLAY_SQL
+
+#: Per customer batch of the replay: keys per action, rows closed as missing,
+#: and current rows afterwards.
+CUSTOMER_REPLAY_ACTION_COUNTS_SQL = _replay_ctes("SELECT * FROM customer_dim") + """,
+    closed_rows AS (
+      SELECT batch_id, CASE WHEN i = 1 THEN coalesce(c0k.n, 0) ELSE 1 END AS n
+      FROM act LEFT JOIN c0k USING (customer_id) WHERE NOT present AND has_prev),
+    per_batch AS (
+      SELECT batch_id, count(*) FILTER (WHERE is_new) AS new_keys,
+             count(*) FILTER (WHERE is_changed) AS changed_keys,
+             count(*) FILTER (WHERE present AND has_prev AND NOT differs) AS unchanged_keys
+      FROM act GROUP BY batch_id),
+    hist AS (""" + _REPLAY_RESULT + """)
+    SELECT lb.batch_id, lb.batch_kind, lb.effective_at,
+           coalesce(p.new_keys, 0) AS new_keys, coalesce(p.changed_keys, 0) AS changed_keys,
+           coalesce(p.unchanged_keys, 0) AS unchanged_keys,
+           coalesce((SELECT sum(n) FROM closed_rows c WHERE c.batch_id = lb.batch_id), 0) AS closed_missing,
+           (SELECT count(*) FROM hist h WHERE h.valid_from <= lb.effective_at
+              AND (h.valid_to IS NULL OR h.valid_to > lb.effective_at)
+              AND (h.is_current OR h.valid_to IS NOT NULL)) AS current_after
+    FROM lb LEFT JOIN per_batch p USING (batch_id)"""

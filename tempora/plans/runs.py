@@ -144,10 +144,15 @@ def apply_batch(
     *,
     broadcast_rows: int | None = None,
     quarantine: bool = True,
+    stats: dict[str, int] | None = None,
 ) -> Row:
-    """Apply one batch to the store's current snapshot and log it."""
+    """Apply one batch to the store's current snapshot and log it.
+
+    ``stats``: the batch's ``source_rows`` and ``null_key_rows`` when already
+    known (a replay counts all its batches in one job); counted here otherwise.
+    """
     current = store.current_rows(spec.current_column)
-    stats = batch_stats(source, spec.keys)
+    stats = stats if stats is not None else batch_stats(source, spec.keys)
     broadcast_rows = broadcast_row_limit(store.spark) if broadcast_rows is None else broadcast_rows
     actions = Observation(f"actions-{batch.batch_id}")
     result = scd2_merge(
@@ -200,18 +205,48 @@ def replay(
     Full snapshots also close current keys absent from them.
     """
     done = store.state().last_batch
+    pending = [
+        b
+        for b in sorted(batches, key=lambda b: b.batch_id)
+        if (done is None or b.batch_id > done) and (stop_after is None or b.batch_id <= stop_after)
+    ]
+    if not pending:
+        return []
+    counts = all_batch_stats(feed, spec.keys, [b.batch_id for b in pending])
     applied = []
-    for batch in sorted(batches, key=lambda b: b.batch_id):
-        if done is not None and batch.batch_id <= done:
-            continue
-        if stop_after is not None and batch.batch_id > stop_after:
-            break
+    for batch in pending:
         source = feed.where(F.col("batch_id") == batch.batch_id)
         batch_spec = spec.with_options(expire_missing=spec.expire_missing or batch.batch_kind == "full")
-        applied.append(apply_batch(store, source, batch_spec, batch, broadcast_rows=broadcast_rows))
+        applied.append(
+            apply_batch(
+                store, source, batch_spec, batch, broadcast_rows=broadcast_rows, stats=counts.get(batch.batch_id)
+            )
+        )
     return applied
 
 
+def all_batch_stats(feed: DataFrame, keys, batch_ids: list[int], batch_column: str = "batch_id") -> dict:
+    """Rows and NULL-key rows of every listed batch, from one aggregate.
+
+    One row per batch comes back to the driver: a count per load, as in the
+    load log, not feed data.
+    """
+    bad = None
+    for k in keys:
+        term = F.col(k).isNull()
+        bad = term if bad is None else (bad | term)
+    rows = (
+        feed.where(F.col(batch_column).isin(batch_ids))
+        .groupBy(batch_column)
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("null_key_rows"))
+        .collect()
+    )
+    out = {b: {"source_rows": 0, "null_key_rows": 0} for b in batch_ids}
+    for r in rows:
+        out[r[batch_column]] = {"source_rows": int(r["rows"]), "null_key_rows": int(r["null_key_rows"])}
+    return out
+
+
 def quarantined_rows(store: HistoryStore, schema) -> DataFrame:
     """Every row the logged batches set aside, each batch exactly once."""
     locations = [

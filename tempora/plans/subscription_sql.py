@@ -1,4 +1,4 @@
-"""Reference SQL for the subscription jobs, as written for DuckDB.
+"""Expected-result SQL for the subscription jobs, as written for DuckDB.
 
 Each constant restates what one job in :mod:`tempora.plans.subscription`
 returns with its default parameters (the first subscription batch). Instants

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB.
+"""Comparing a Spark result with expected-result SQL run by DuckDB.
 
 Both sides are collected as Python values and compared as bags of rows
 (order-insensitive, repeats counted). Values are put in one canonical form

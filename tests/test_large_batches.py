@@ -2,7 +2,7 @@
 
 The bound is set to zero rows for these tests, so every batch takes the plan
 that unions current rows and winners and windows them by key; the results
-must equal the reference SQL exactly as the broadcast plan's do.
+must equal the expected-result SQL exactly as the broadcast plan's do.
 """
 
 from __future__ import annotations

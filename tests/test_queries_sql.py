@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same bag of rows as the SQL.
+"""Every job that has expected-result SQL returns the same bag of rows as the SQL.
 
 The SQL constants live beside the jobs (``*_sql`` modules); a constant named
 ``NAME_SQL`` states what job ``name`` returns with its default parameters.
@@ -32,6 +32,7 @@ REPLAYS = {
     "customer_history_initial_build",
     "customer_history_resume",
     "customer_departed_keys",
+    "customer_replay_action_counts",
     "subscription_history_replay",
 }
 

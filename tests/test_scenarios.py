@@ -1,4 +1,4 @@
-"""The three customer scenarios of the original procedure's manual test.
+"""Three customer load scenarios: initial load, updates and inserts, NULLs and repeats.
 
 The customer records below are made up for the test. Three batches are merged
 in turn with fixed effective times T1 < T2 < T3; the expected histories are

@@ -61,3 +61,18 @@ def test_merge_refuses_to_close_versions_starting_after_the_run(spark, sf0001):
     with pytest.raises(MergeTimeError):
         publish_merge(table, dim, customer.batch_rows(spark, sf0001, 1), customer.CUSTOMER_SPEC, early)
     assert table.latest() is None
+
+
+def test_declared_schema_read_fails_on_a_type_mismatch(spark, tmp_path):
+    from tempora.sources.schemas import CUSTOMER_FEED
+    from tempora.sources.tables import SchemaMismatch, read_declared
+
+    # A made-up feed whose batch_id is stored as text instead of bigint.
+    path = str(tmp_path / "feed.parquet")
+    spark.createDataFrame(
+        [("CU000000001", None, None, None, None, None, None, None, "7")],
+        "customer_id string, customer_name string, address string, city string, state string, zip_code string, "
+        "email string, last_updated_at timestamp_ntz, batch_id string",
+    ).write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, path, CUSTOMER_FEED)
