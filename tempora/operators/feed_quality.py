@@ -108,29 +108,37 @@ def batch_profile(
     Rows, distinct rows, distinct non-NULL keys, NULL keys, NULL timestamps,
     late rows (before the batch's period start), keys sent twice or more, and
     the row count of the batch's most frequent key.
+
+    One chain of partially aggregated group-bys: distinct rows with their
+    counts, then per (batch, key) totals (the NULL key is one group), then per
+    batch; each level only sums the one below, so the feed is read once.
     """
     periods = F.broadcast(batches.select(col(batch), F.col("period_start")))
     per_row = feed.groupBy(*cols(feed.columns)).agg(F.count(F.lit(1)).alias("__n"))
     n = F.col("__n")
-    null_key = any_key_null(keys)
-    rows_level = (
+    late = col(order_by) < F.col("period_start")
+    per_key = (
         per_row.join(periods, [batch], "left")
-        .groupBy(col(batch))
+        .groupBy(col(batch), *cols(keys))
         .agg(
-            F.sum(n).alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.sum(F.when(null_key, n).otherwise(0)).alias("null_keys"),
-            F.sum(F.when(col(order_by).isNull(), n).otherwise(0)).alias("null_timestamps"),
-            F.sum(F.when(col(order_by) < F.col("period_start"), n).otherwise(0)).alias("late_rows"),
+            F.sum(n).alias("__rows"),
+            F.count(F.lit(1)).alias("__distinct"),
+            F.sum(F.when(col(order_by).isNull(), n).otherwise(0)).alias("__null_ts"),
+            F.sum(F.when(late, n).otherwise(0)).alias("__late"),
         )
     )
-    per_key = per_row.where(~null_key).groupBy(col(batch), *cols(keys)).agg(F.sum(n).alias("__k"))
-    key_level = per_key.groupBy(col(batch)).agg(
-        F.count(F.lit(1)).alias("keys"),
-        F.count_if(F.col("__k") >= 2).alias("repeated_keys"),
-        F.max("__k").alias("hot_key_rows"),
+    null_key = any_key_null(keys)
+    k_rows = F.col("__rows")
+    out = per_key.groupBy(col(batch)).agg(
+        F.sum(k_rows).alias("rows"),
+        F.sum("__distinct").alias("distinct_rows"),
+        F.count_if(~null_key).alias("keys"),
+        F.sum(F.when(null_key, k_rows).otherwise(0)).alias("null_keys"),
+        F.sum("__null_ts").alias("null_timestamps"),
+        F.sum("__late").alias("late_rows"),
+        F.count_if(~null_key & (k_rows >= 2)).alias("repeated_keys"),
+        F.max(F.when(~null_key, k_rows)).alias("hot_key_rows"),
     )
-    out = rows_level.join(key_level, [batch], "left")
     return out.select(
         col(batch),
         *[

@@ -216,38 +216,34 @@ def integrity_violations(dim: DataFrame, keys: Sequence[str], start: str, end: s
     Overlaps are found with a sweep, not by pairing rows: distinct rows with a
     non-empty interval are ordered by start; a row intersects an earlier one
     when the running maximum end before it is after its start, and a later one
-    when the next row starts before its end. An interval with end not after
-    start contains no instant and intersects nothing.
+    when the next such row starts before its end. An interval with end not
+    after start contains no instant and intersects nothing.
+
+    Distinct rows are counted once (a partially aggregated group-by), then one
+    window partitioning by key carries the sweep, and the per-key counts are
+    an aggregate over that same partitioning: two shuffles in all.
     """
     per_row = distinct_with_counts(dim)
     n = F.col("__n")
     good = col(end).isNull() | (col(end) > col(start))
     w = Window.partitionBy(*cols(keys)).orderBy(col(start).asc(), col(end).asc_nulls_last())
-    swept = per_row.where(good).select(
-        *cols(keys),
-        n,
-        F.max(F.when(col(end).isNull(), F.lit(True)).otherwise(F.lit(False)))
-        .over(w.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("__prev_open"),
-        F.max(col(end)).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("__prev_end"),
-        F.lead(col(start)).over(w).alias("__next_start"),
-        col(start),
-        col(end),
-    )
-    hits_prev = F.col("__prev_open").eqNullSafe(True) | (F.col("__prev_end") > col(start))
-    hits_next = F.col("__next_start").isNotNull() & (col(end).isNull() | (F.col("__next_start") < col(end)))
-    overlap_rows = (
-        swept.where(hits_prev | hits_next).groupBy(*cols(keys)).agg(F.sum(n).alias("__overlap"))
-    )
-    per_key = per_row.groupBy(*cols(keys)).agg(
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    prev_open = F.max(F.when(good, col(end).isNull())).over(before)
+    prev_end = F.max(F.when(good, col(end))).over(before)
+    next_start = F.min(F.when(good, col(start))).over(after)
+    hits_prev = prev_open.eqNullSafe(True) | (prev_end > col(start))
+    hits_next = next_start.isNotNull() & (col(end).isNull() | (next_start < col(end)))
+    swept = per_row.select("*", (good & (hits_prev | hits_next)).alias("__overlap"))
+    per_key = swept.groupBy(*cols(keys)).agg(
         F.sum(n).alias("__rows"),
         F.sum(F.when(col(flag).eqNullSafe(True), n).otherwise(0)).alias("__current"),
         F.sum(F.when(col(flag).isNull(), n).otherwise(0)).alias("__null_flag"),
         F.sum(F.when(n > 1, n).otherwise(0)).alias("__dups"),
         F.sum(F.when(~good, n).otherwise(0)).alias("__bad"),
+        F.sum(F.when(F.col("__overlap"), n).otherwise(0)).alias("__overlap"),
         F.sum(F.when(col(end).isNull() & ~col(flag).eqNullSafe(True), n).otherwise(0)).alias("__open_nc"),
     )
-    both = per_key.join(overlap_rows, list(keys), "left")
     rules = F.array(
         F.struct(F.lit("multiple_current").alias("rule"), F.when(F.col("__current") >= 2, F.col("__current")).alias("rows")),
         F.struct(F.lit("no_current").alias("rule"), F.when(F.col("__current") == 0, F.col("__rows")).alias("rows")),
@@ -257,7 +253,7 @@ def integrity_violations(dim: DataFrame, keys: Sequence[str], start: str, end: s
         F.struct(F.lit("overlap").alias("rule"), F.when(F.col("__overlap") > 0, F.col("__overlap")).alias("rows")),
         F.struct(F.lit("open_not_current").alias("rule"), F.when(F.col("__open_nc") > 0, F.col("__open_nc")).alias("rows")),
     )
-    out = both.select(*cols(keys), F.explode(F.filter(rules, lambda r: r["rows"].isNotNull())).alias("__r"))
+    out = per_key.select(*cols(keys), F.explode(F.filter(rules, lambda r: r["rows"].isNotNull())).alias("__r"))
     return out.select(*cols(keys), F.col("__r.rule").alias("rule"), F.col("__r.rows").cast("bigint").alias("rows"))
 
 
