@@ -43,6 +43,17 @@ def distinct_with_counts(df: DataFrame, name: str = "__n") -> DataFrame:
     return df.groupBy(*cols(df.columns)).agg(F.count(F.lit(1)).alias(name))
 
 
+def by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` hash partitioned on the key, for per-key windows.
+
+    De-duplicating rows and a window over the key both accept this one
+    partitioning (a key is a subset of all columns), so a per-key sequence
+    costs one shuffle. A window keeps each key in one task anyway, so nothing
+    is lost against partitioning by all columns first.
+    """
+    return df.repartition(*cols(keys))
+
+
 def changes_between(
     dim: DataFrame,
     t1,
@@ -85,7 +96,7 @@ def attribute_change_counts(
     Distinct rows of a key are ordered by start, then end (NULL last); each
     consecutive pair is a transition dated by the later row's start.
     """
-    rows = dim.select(*cols(keys), *cols(attributes), col(start), col(end)).distinct()
+    rows = by_key(dim.select(*cols(keys), *cols(attributes), col(start), col(end)), keys).distinct()
     w = Window.partitionBy(*cols(keys)).orderBy(*_version_order(start, end, attributes))
     prev = rows.select(
         col(start).alias("__at"),
@@ -128,7 +139,7 @@ def compact(
     previous row's end equals this row's start. Each run keeps the first start
     and the last end and flag.
     """
-    rows = dim.distinct()
+    rows = by_key(dim, keys).distinct()
     w = Window.partitionBy(*cols(keys)).orderBy(*_version_order(start, end, [*attributes, flag]))
     same = None
     for a in attributes:
@@ -162,7 +173,7 @@ def repair_current(dim: DataFrame, keys: Sequence[str], start: str, end: str, fl
     row. Rows that are not current get flag FALSE. Two current rows of one key
     with the same start are an error.
     """
-    rows = dim.distinct()
+    rows = by_key(dim, keys).distinct()
     counts_as_current = col(flag).eqNullSafe(True) | (col(flag).isNull() & col(end).isNull())
     marked = rows.withColumn("__cur", counts_as_current)
     cur = marked.where(F.col("__cur"))
@@ -219,11 +230,10 @@ def integrity_violations(dim: DataFrame, keys: Sequence[str], start: str, end: s
     when the next such row starts before its end. An interval with end not
     after start contains no instant and intersects nothing.
 
-    Distinct rows are counted once (a partially aggregated group-by), then one
-    window partitioning by key carries the sweep, and the per-key counts are
-    an aggregate over that same partitioning: two shuffles in all.
+    The rows are hash partitioned on the key once; counting distinct rows, the
+    sweep window and the per-key counts all run on that partitioning.
     """
-    per_row = distinct_with_counts(dim)
+    per_row = distinct_with_counts(by_key(dim, keys))
     n = F.col("__n")
     good = col(end).isNull() | (col(end) > col(start))
     w = Window.partitionBy(*cols(keys)).orderBy(col(start).asc(), col(end).asc_nulls_last())
@@ -333,3 +343,19 @@ def snapshots_at(dim: DataFrame, instants: Sequence[datetime], start: str, end:
     arr = F.array(*[timestamp_literal(t, dtype) for t in instants])
     hits = F.filter(arr, lambda t: in_force(col(start), col(end), t))
     return dim.select("*", F.explode(hits).alias(name))
+
+
+def bag_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows only in ``after`` (side ``added``) or only in ``before`` (``removed``).
+
+    Compared as bags of whole rows, NULL equal to NULL: each distinct row's
+    occurrences are counted +1 per ``after`` copy and -1 per ``before`` copy
+    in one partially aggregated group-by, and a row with a non-zero balance is
+    output that many times on its side.
+    """
+    signed = before.withColumn("__d", F.lit(-1)).unionByName(after.withColumn("__d", F.lit(1)))
+    net = signed.groupBy(*cols(before.columns)).agg(F.sum("__d").alias("__net")).where(F.col("__net") != 0)
+    copies = F.explode(F.array_repeat(F.lit(0), F.abs(F.col("__net")).cast("int")))
+    side = F.when(F.col("__net") > 0, F.lit("added")).otherwise(F.lit("removed"))
+    return net.select(side.alias("side"), *cols(before.columns), copies.alias("__copy")).drop("__copy")
+

@@ -30,7 +30,7 @@ from tempora.operators.current import current_rows
 from tempora.operators.versions import close_current, conform, expire_missing, open_versions
 from tempora.operators.winners import NULL_KEY, latest_per_key, split_null_keys
 from tempora.plans.backfill import backfill
-from tempora.plans.merge import scd2_merge
+from tempora.plans.merge import merge_diff, scd2_merge
 from tempora.plans.runs import (
     Batch,
     feed_batches,
@@ -313,24 +313,11 @@ def customer_merge_rerun(spark: SparkSession, tables_dir: str, batch_id: int | N
 
 
 def customer_dim_diff(spark: SparkSession, tables_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Rows that differ, as bags, between the history before and after one merge.
-
-    A merge only touches rows of keys present in the batch, so the bag
-    comparison is restricted to those keys; rows of every other key are equal
-    on both sides by construction and never shuffled.
-    """
+    """Rows that differ, as bags, between the history before and after one merge."""
     batch = customer_batch(spark, tables_dir, batch_id)
-    before = customer_dim(spark, tables_dir)
-    source = batch_rows(spark, tables_dir, batch.batch_id)
-    result = scd2_merge(before, source, CUSTOMER_SPEC, batch.effective_at)
-    keys = source.select("customer_id").dropna().distinct()
-    if result.small_batch:
-        keys = F.broadcast(keys)
-    b = before.join(keys, ["customer_id"], "left_semi")
-    a = result.next_dim.join(keys, ["customer_id"], "left_semi")
-    added = a.exceptAll(b).select(F.lit("added").alias("side"), "*")
-    removed = b.exceptAll(a).select(F.lit("removed").alias("side"), "*")
-    return added.unionByName(removed)
+    return merge_diff(
+        customer_dim(spark, tables_dir), batch_rows(spark, tables_dir, batch.batch_id), CUSTOMER_SPEC, batch.effective_at
+    )
 
 
 def publish_customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

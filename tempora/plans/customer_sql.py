@@ -278,3 +278,10 @@ CUSTOMER_REPLAY_ACTION_COUNTS_SQL = _replay_ctes("SELECT * FROM customer_dim") +
               AND (h.valid_to IS NULL OR h.valid_to > lb.effective_at)
               AND (h.is_current OR h.valid_to IS NOT NULL)) AS current_after
     FROM lb LEFT JOIN per_batch p USING (batch_id)"""
+
+#: Rows only after (added) or only before (removed) the first batch's merge, as bags.
+CUSTOMER_DIM_DIFF_SQL = f"""
+    WITH after AS ({CUSTOMER_HISTORY_MERGE_SQL})
+    SELECT 'added' AS side, * FROM (SELECT * FROM after EXCEPT ALL SELECT * FROM customer_dim)
+    UNION ALL
+    SELECT 'removed' AS side, * FROM (SELECT * FROM customer_dim EXCEPT ALL SELECT * FROM after)"""

@@ -41,9 +41,11 @@ from tempora.functions.compare import differs
 from tempora.functions.timestamps import timestamp_literal
 from tempora.operators.changes import ACTION, CHANGED, NEW, NO_CHANGE, OPENING_ACTIONS, change_set
 from tempora.operators.current import current_rows, settled_rows
+from tempora.operators.history import bag_difference
 from tempora.operators.versions import closing, conform, open_versions
 from tempora.operators.winners import (
     NULL_KEY,
+    any_key_null,
     latest_per_key,
     reject_repeated_keys,
     split_null_keys,
@@ -327,3 +329,21 @@ def _single_shuffle_plan(dim, winners, spec, at, at_end, action_observation):
         *cols(keys), *[w.getField(k).alias(k) for k in win_other], a.alias(ACTION)
     ).select(*cols(winners.columns), col(ACTION))
     return changes, touched
+
+
+def merge_diff(dim: DataFrame, source: DataFrame, spec, at) -> DataFrame:
+    """Audit one merge: the bag difference between ``dim`` and its next version.
+
+    A merge changes only current rows of keys present in the batch and adds
+    versions for such keys, so the difference is computed over those rows
+    alone: the batch's keys select the current rows before and the merge's
+    touched rows after. Rows that are not current are identical on both sides
+    and never shuffled.
+    """
+    result = scd2_merge(dim, source, spec, at)
+    keys = source.where(~any_key_null(spec.keys)).select(*cols(spec.keys)).distinct()
+    if result.small_batch:
+        keys = F.broadcast(keys)
+    before = current_rows(dim, spec.current_column).join(keys, list(spec.keys), "left_semi")
+    after = result.touched.drop(KIND, CLOSE_REASON).join(keys, list(spec.keys), "left_semi")
+    return bag_difference(before.select(*cols(dim.columns)), after.select(*cols(dim.columns)))
