@@ -177,3 +177,10 @@ CUSTOMER_DIM_INTEGRITY_VIOLATIONS_SQL = f"""
       UNION ALL SELECT customer_id, 'bad_interval', bad FROM k WHERE bad > 0
       UNION ALL SELECT customer_id, 'overlap', n FROM ov
       UNION ALL SELECT customer_id, 'open_not_current', open_nc FROM k WHERE open_nc > 0)"""
+
+#: Keys holding at least 1 % of the non-NULL-key feed rows, with exact counts.
+CUSTOMER_FEED_HEAVY_KEYS_SQL = """
+    WITH f AS (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL),
+    n AS (SELECT count(*) AS total FROM f)
+    SELECT customer_id, count(*) AS approx_rows, count(*) / any_value(n.total) AS share
+    FROM f, n GROUP BY customer_id HAVING count(*) >= 0.01 * any_value(n.total)"""

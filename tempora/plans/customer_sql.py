@@ -285,3 +285,17 @@ CUSTOMER_DIM_DIFF_SQL = f"""
     SELECT 'added' AS side, * FROM (SELECT * FROM after EXCEPT ALL SELECT * FROM customer_dim)
     UNION ALL
     SELECT 'removed' AS side, * FROM (SELECT * FROM customer_dim EXCEPT ALL SELECT * FROM after)"""
+
+#: The report of the first batch's merge.
+CUSTOMER_MERGE_REPORT_SQL = f"""
+    WITH cs AS ({_change_set(_FIRST_BATCH, _null_safe_changed())}),
+    a AS (SELECT count(*) FILTER (WHERE action = 'NEW') AS new_keys,
+                 count(*) FILTER (WHERE action = 'CHANGED') AS changed_keys,
+                 count(*) FILTER (WHERE action = 'NO_CHANGE') AS unchanged_keys FROM cs),
+    f AS (SELECT count(*) AS source_rows, count(*) FILTER (WHERE customer_id IS NULL) AS rejected_rows
+          FROM customer_feed WHERE batch_id = {_FIRST_BATCH}),
+    d AS (SELECT count(*) AS rows_before FROM customer_dim)
+    SELECT CAST({_FIRST_BATCH} AS BIGINT) AS batch_id, 'SUCCESS' AS status, f.source_rows, f.rejected_rows,
+           a.new_keys, a.changed_keys, a.unchanged_keys, CAST(0 AS BIGINT) AS closed_missing, d.rows_before,
+           d.rows_before + a.new_keys + a.changed_keys AS rows_after
+    FROM a, f, d"""

@@ -155,7 +155,10 @@ def _replay() -> str:
       SELECT x.*, (SELECT min(y.t) FROM cls y WHERE y.customer_id = x.customer_id
                    AND y.product_code = x.product_code AND y.batch_id > x.batch_id AND y.closes) AS close_t
       FROM cls x WHERE x.opens),
-    first_close AS (SELECT customer_id, product_code, min(t) AS t FROM cls WHERE closes GROUP BY ALL)
+    first_close AS (SELECT customer_id, product_code, min(t) AS t FROM cls WHERE closes GROUP BY ALL)"""
+
+
+_REPLAY_RESULT = f"""
     SELECT {", ".join("d." + c for c in _PAYLOAD.split(", "))}, d.effective_start,
            CASE WHEN d.is_active AND fc.t IS NOT NULL THEN fc.t ELSE d.effective_end END AS effective_end,
            CASE WHEN d.is_active AND fc.t IS NOT NULL THEN FALSE ELSE d.is_active END AS is_active
@@ -167,7 +170,43 @@ def _replay() -> str:
 
 
 #: The subscription history after every subscription batch.
-SUBSCRIPTION_HISTORY_REPLAY_SQL = _replay()
+SUBSCRIPTION_HISTORY_REPLAY_SQL = _replay() + _REPLAY_RESULT
+
+#: Per subscription batch of the replay: accepted keys per action and active rows afterwards.
+SUBSCRIPTION_REPLAY_ACTION_COUNTS_SQL = _replay() + """,
+    per_batch AS (
+      SELECT batch_id, count(*) FILTER (WHERE NOT has_prev) AS new_keys,
+             count(*) FILTER (WHERE has_prev AND differs) AS changed_keys,
+             count(*) FILTER (WHERE has_prev AND NOT differs) AS unchanged_keys
+      FROM cls GROUP BY batch_id),
+    hist AS (""" + _REPLAY_RESULT + """),
+    logb AS (SELECT batch_id, batch_kind, effective_at FROM load_batches WHERE feed_name = 'subscription')
+    SELECT logb.batch_id, logb.batch_kind, logb.effective_at,
+           coalesce(p.new_keys, 0) AS new_keys, coalesce(p.changed_keys, 0) AS changed_keys,
+           coalesce(p.unchanged_keys, 0) AS unchanged_keys, 0 AS closed_missing,
+           (SELECT count(*) FROM hist h, lb WHERE lb.batch_id = logb.batch_id
+              AND h.effective_start <= lb.t AND (h.is_active OR h.effective_end > lb.t)) AS current_after
+    FROM logb LEFT JOIN per_batch p USING (batch_id)"""
 
 #: The backfill computes the replay's history in one pass.
 SUBSCRIPTION_HISTORY_BACKFILL_SQL = SUBSCRIPTION_HISTORY_REPLAY_SQL
+
+#: The report of the first subscription batch's merge.
+SUBSCRIPTION_MERGE_REPORT_SQL = f"""
+    WITH cs AS ({_CHANGE_SET}),
+    a AS (SELECT count(*) FILTER (WHERE action = 'NEW') AS new_keys,
+                 count(*) FILTER (WHERE action = 'CHANGED') AS changed_keys,
+                 count(*) FILTER (WHERE action = 'NO_CHANGE') AS unchanged_keys FROM cs),
+    b AS (SELECT * FROM subscription_feed WHERE batch_id = {_FIRST}),
+    rep AS (SELECT customer_id, product_code FROM (SELECT DISTINCT * FROM b
+            WHERE customer_id IS NOT NULL AND product_code IS NOT NULL) GROUP BY ALL HAVING count(*) >= 2),
+    f AS (SELECT count(*) AS source_rows,
+                 count(*) FILTER (WHERE customer_id IS NULL OR product_code IS NULL) AS null_key_rows,
+                 count(*) FILTER (WHERE (customer_id, product_code) IN (SELECT (customer_id, product_code) FROM rep))
+                   AS repeated_key_rows
+          FROM b),
+    d AS (SELECT count(*) AS rows_before FROM subscription_dim)
+    SELECT CAST({_FIRST} AS BIGINT) AS batch_id, 'SUCCESS' AS status, f.source_rows, f.null_key_rows,
+           f.repeated_key_rows, a.new_keys, a.changed_keys, a.unchanged_keys, d.rows_before,
+           d.rows_before + a.new_keys + a.changed_keys AS rows_after
+    FROM a, f, d"""

@@ -16,6 +16,8 @@ from tempora.plans import (
     customer_reports,
     customer_reports_sql,
     customer_sql,
+    specs,
+    specs_sql,
     subscription,
     subscription_sql,
 )
@@ -24,6 +26,7 @@ PAIRS = [
     (customer, customer_sql),
     (customer_reports, customer_reports_sql),
     (subscription, subscription_sql),
+    (specs, specs_sql),
 ]
 
 # Jobs that apply every batch of a feed; slow enough to run on one scale only.
@@ -34,6 +37,7 @@ REPLAYS = {
     "customer_departed_keys",
     "customer_replay_action_counts",
     "subscription_history_replay",
+    "subscription_replay_action_counts",
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from oracle import assert_same_bag, spark_rows
-from tempora.plans import customer, customer_reports_sql, customer_sql, streams, subscription_sql
+from tempora.plans import customer, customer_reports_sql, customer_sql, streams, streams_sql, subscription_sql
 from tempora.plans.runs import feed_batches
 from tempora.sources.schemas import CUSTOMER_DIM, CUSTOMER_FEED
 from tempora.sources.store import HistoryStore, new_run_root
@@ -66,3 +66,8 @@ def test_restarted_stream_applies_nothing_twice(spark, sf0001):
     again.refresh()
     assert len(again.entries()) == entries
     assert Counter(spark_rows(again.read_history("is_current"))[1]) == before
+
+
+def test_latest_stream_equals_sql(spark, sf0001):
+    df = streams.customer_feed_stream_latest(spark, sf0001)
+    assert_same_bag(df, sf0001, streams_sql.CUSTOMER_FEED_STREAM_LATEST_SQL)
