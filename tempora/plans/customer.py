@@ -408,9 +408,12 @@ def customer_replay_action_counts(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def customer_departed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers with no current version after the full replay."""
-    store = run_customer_replay(spark, tables_dir, _replay_store(spark, tables_dir, "customer_departed_keys"))
-    history = store.read_history("is_current")
+    """Customers with no current version after applying every batch.
+
+    Only the final history matters here, not per-batch progress, so it comes
+    from the one-pass backfill, which yields the same rows as the replay.
+    """
+    history = customer_history_backfill(spark, tables_dir)
     per_key = history.groupBy("customer_id").agg(
         F.max(F.col("is_current").eqNullSafe(True)).alias("__has_current"),
         F.max("valid_to").alias("last_valid_to"),

@@ -34,7 +34,6 @@ REPLAYS = {
     "customer_history_replay",
     "customer_history_initial_build",
     "customer_history_resume",
-    "customer_departed_keys",
     "customer_replay_action_counts",
     "subscription_history_replay",
     "subscription_replay_action_counts",
