@@ -30,7 +30,7 @@ from tempora.operators.current import current_rows
 from tempora.operators.versions import close_current, conform, expire_missing, open_versions
 from tempora.operators.winners import NULL_KEY, latest_per_key, split_null_keys
 from tempora.plans.backfill import backfill
-from tempora.plans.merge import merge_diff, scd2_merge
+from tempora.plans.merge import merge_diff
 from tempora.plans.runs import (
     Batch,
     feed_batches,
