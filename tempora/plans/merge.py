@@ -165,12 +165,11 @@ def scd2_merge(
     (default: the session's ``tempora.broadcastRows`` or 1,000,000).
     ``action_observation``: collects ``new_keys``, ``changed_keys`` and
     ``unchanged_keys`` while the next dimension is computed. It observes the
-    change set where the opened versions are filtered from it, a branch that
-    reads every winner exactly once on the main side of the plan, so counting
-    costs no extra pass.
+    per-key actions on a branch of the plan that reads every winner exactly
+    once (never inside a broadcast), so counting costs no extra pass.
     """
     spec.check_schemas(source.schema, dim.schema)
-    keys, tracked = list(spec.keys), list(spec.tracked)
+    keys = list(spec.keys)
     target = dim.schema
     if small_batch is None:
         limit = broadcast_row_limit(source.sparkSession) if broadcast_rows is None else broadcast_rows
