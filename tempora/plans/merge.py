@@ -157,6 +157,7 @@ def scd2_merge(
     small_batch: bool | None = None,
     broadcast_rows: int | None = None,
     action_observation: Observation | None = None,
+    change_set_partitions: int | None = None,
 ) -> MergeResult:
     """Apply one batch to a Type 2 dimension; lazy apart from the size check.
 
@@ -167,6 +168,10 @@ def scd2_merge(
     ``unchanged_keys`` while the next dimension is computed. It observes the
     per-key actions on a branch of the plan that reads every winner exactly
     once (never inside a broadcast), so counting costs no extra pass.
+    ``change_set_partitions``: partitions of the change set on the broadcast
+    plan, where it is read twice and worth caching; a caller that knows the
+    batch's size passes a count sized to it, since a cached plan keeps its
+    shuffle width rather than letting AQE coalesce it.
     """
     spec.check_schemas(source.schema, dim.schema)
     keys = list(spec.keys)
@@ -192,7 +197,9 @@ def scd2_merge(
     at_end = timestamp_literal(at, end_type)
     settled = conform(settled_rows(dim, spec.current_column), target)
     if small_batch or (spec.expire_missing and spec.repeated_keys == REJECT):
-        changes, touched = _broadcast_plan(dim, ok, winners, spec, at, at_end, small_batch, action_observation)
+        changes, touched = _broadcast_plan(
+            dim, ok, winners, spec, at, at_end, small_batch, action_observation, change_set_partitions
+        )
     else:
         changes, touched = _single_shuffle_plan(dim, winners, spec, at, at_end, action_observation)
 
@@ -220,7 +227,7 @@ def _observe_actions(df: DataFrame, observation: Observation | None, action: Col
     )
 
 
-def _broadcast_plan(dim, ok, winners, spec, at, at_end, small_batch, action_observation):
+def _broadcast_plan(dim, ok, winners, spec, at, at_end, small_batch, action_observation, partitions=None):
     """Classify, then close by key; the batch side is broadcast when small.
 
     The current rows are cut to the batch's keys before classification, and
