@@ -27,10 +27,6 @@ from tempora.sources.store import VersionedTable, new_run_root
 from tempora.sources.tables import read_table
 from tempora.spec import LATEST, REJECT, MergeSpec
 
-#: Problem codes, in the order they are reported (the list is then sorted).
-PROBLEMS = ("no_keys", "no_tracked", "overlap", "missing_column", "control_in_source", "bad_high_date")
-
-
 def table_columns(spark: SparkSession, tables_dir: str, names) -> DataFrame:
     """One row per table: ``table`` and its column names (read from its schema)."""
     rows = [Row(table=n, columns=read_table(spark, tables_dir, n).columns) for n in sorted(set(names))]
