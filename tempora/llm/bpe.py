@@ -10,9 +10,10 @@ Two kinds of cuts are used:
 
 * White space occurs in no token of a vocabulary that drops it, so every text
   falls apart into words first.
-* Inside a word, after normalisation and the tokenizer's own splitting, every
+* Inside a word, after lower-casing and the tokenizer's own splitting, every
   pair absent from the vocabulary is a cut. Only the last fragment carries the
-  end-of-word mark.
+  end-of-word mark. Words with special tokens, or with characters that may need
+  Unicode composition, go through the tokenizer whole.
 
 The operators work for tokenizer files (``tokenizers`` JSON) with a BPE model,
 an end-of-word suffix, byte-level symbols and white space dropped.
@@ -26,9 +27,11 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -36,6 +39,13 @@ from tokenizers import Tokenizer, models
 from tempora.llm.text import Memo, quoted, utf8
 
 
+#: Byte-level vocabularies write printable bytes as themselves and number the others from 256.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+SYMBOL_OF_BYTE = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
+#: Below this character every text is in its composed form, and lower case needs no context.
+COMPOSED_UNTIL = "\u0250"
+
+
 class FragmentCodec:
     """Encodes and decodes whole texts with one tokenizer file."""
 
@@ -52,30 +62,32 @@ class FragmentCodec:
         self.inner = models.BPE(vocab=model["vocab"], merges=merges)
         stems = {token.removesuffix(self.suffix) for token in model["vocab"]}
         self.joined = {pair for stem in stems for pair in zip(stem, stem[1:])}
-        self.special = [token["content"] for token in definition["added_tokens"]]
+        if any("<|" not in token["content"] for token in definition["added_tokens"]):
+            raise ValueError(f"{path}: special tokens are expected to hold <|")
+        self.pretokens = regex.compile(definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.tokens = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.fragments = Memo(self._encode_pretoken)
         self.words = Memo(self._encode_word)
 
     def fragments_of(self, pretoken: str) -> list[str]:
         """``pretoken`` cut between the symbols of every pair that no token holds."""
+        if self.joined.issuperset(zip(pretoken, pretoken[1:])):
+            return [pretoken]
         cuts = [i for i, pair in enumerate(zip(pretoken, pretoken[1:]), 1) if pair not in self.joined]
         return [pretoken[a:b] for a, b in zip([0, *cuts], [*cuts, len(pretoken)])]
 
-    def _encode_pretoken(self, pretoken: str) -> tuple[int, ...]:
-        *inner, last = self.fragments_of(pretoken)
+    def _encode_pretoken(self, pretoken: str) -> bytes:
+        *inner, last = self.fragments_of(pretoken.encode().decode("latin-1").translate(SYMBOL_OF_BYTE))
         ids = [token.id for fragment in inner for token in self.inner.tokenize(fragment)]
-        return (*ids, *(token.id for token in self.final.tokenize(last)))
+        ids += [token.id for token in self.final.tokenize(last)]
+        return pack(f"<{len(ids)}I", *ids)
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if any(token in text for token in self.special):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        else:
-            normal = self.tokenizer.normalizer.normalize_str(text)
-            pretokens = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
-            ids = [i for pretoken, _ in pretokens for i in self.fragments[pretoken]]
-        return np.array(ids, "<u4").tobytes()
+        if "<|" not in text and text.isprintable() and (text.isascii() or max(text) < COMPOSED_UNTIL):
+            return b"".join([self.fragments[pretoken] for pretoken in self.pretokens(text.lower())])
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
