@@ -80,10 +80,13 @@ def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id") ->
     cuts = docs.agg(F.percentile_approx(key, [i / n for i in range(1, n)], 100 * n)).first()[0] or []
     cuts = F.lit(sorted(set(cuts))) if cuts else F.array().cast("array<bigint>")
     range_of = F.when(key.isNull(), -1).otherwise(F.size(F.filter(cuts, lambda cut: cut < key)))
-    heads = [r for r in docs.groupBy(range_of.alias("range")).agg(F.max(key).alias("head")).orderBy(F.desc("range")).collect()]
-    into = F.lit(None).cast("int")
-    for above, head in zip([heads[-1], *heads[:-1]] if heads else [], heads):
-        into = F.when(range_of.eqNullSafe(head["range"]) & key.eqNullSafe(head["head"]), above["range"]).otherwise(into)
+    heads = {r["range"]: r["head"] for r in docs.groupBy(range_of.alias("range")).agg(F.max(key).alias("head")).collect()}
+    present = sorted(heads, reverse=True)
+    visited = dict(zip(present, [*present[-1:], *present[:-1]]))  # the first row of all follows the last one
+    slots = range(-1, n + 1)
+    head = F.get(F.lit([heads.get(i) for i in slots]).cast("array<bigint>"), range_of + 1)
+    visit = F.get(F.lit([visited.get(i) for i in slots]).cast("array<int>"), range_of + 1)
+    into = F.when(key.eqNullSafe(head), visit)
     ranges = F.array_compact(
         F.array(
             F.struct(range_of.alias("range"), F.lit(False).alias("visits")),
