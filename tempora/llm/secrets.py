@@ -37,8 +37,8 @@ PATTERNS = (
         2,
         8,
     ),
-    Pattern("access", "AKIA[A-Z0-9]+", 0, 16),
-    Pattern("hex", "[0-9a-f]+", 0, 32),
+    Pattern("access", "AKIA[A-Z0-9]{12,}", 0, 16),
+    Pattern("hex", "[0-9a-f]{32,}", 0, 32),
 )
 #: Tokens long enough to be judged by the models.
 TOKEN = "[A-Za-z0-9+/_=-]{20,}"
