@@ -121,7 +121,7 @@ def counts_of(text: Column) -> Column:
 def learn_bands(
     docs: DataFrame,
     vocabulary: str,
-    width: float = 6.0,
+    width: float = 5.0,
     languages: int = 1000,
     text_column: str = "text",
     language_column: str = "lang",
