@@ -26,6 +26,8 @@ from tempora.llm.bpe import encode_texts
 
 #: Pieces that one task packs together.
 BLOCK_PIECES = 100_000
+#: Bins among which the local search exchanges pieces.
+SEARCHED = 200
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -82,37 +84,48 @@ def _exchange(giver: list[tuple[int, int]], taker: list[tuple[int, int]], room:
     return best
 
 
+def _improve(bins: list[list], capacity: int) -> bool:
+    """Let the emptiest bin that can give tokens to fuller ones; False when none can.
+
+    A bin is a list of its fill and its sorted (length, piece) pairs; ``bins``
+    are sorted by fill.
+    """
+    for n, giver in enumerate(bins):
+        improved = False
+        for taker in reversed(bins[n + 1 :]):
+            while giver[1] and giver[0] <= taker[0] < capacity:
+                found = _exchange(giver[1], taker[1], capacity - taker[0])
+                if not found:
+                    break
+                moved, given, taken = found
+                for side, out, into in ((giver, given, taken), (taker, taken, given)):
+                    for item in out:
+                        side[1].remove(item)
+                    for item in into:
+                        insort(side[1], item)
+                giver[0] -= moved
+                taker[0] += moved
+                improved = True
+        if improved:
+            return True
+    return False
+
+
 def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """``bins`` after the local search, without those that it emptied."""
+    """``bins`` after the local search, without those that it emptied.
+
+    The search works on the ``SEARCHED`` emptiest bins, which hold the room that
+    could make one superfluous, and ends when no fewer bins can do.
+    """
     least = -(-sum(lengths) // capacity)
-    full = [b for b in bins if sum(lengths[p] for p in b) == capacity]
-    open_bins = sorted(
-        ([sum(lengths[p] for p in b), sorted((lengths[p], p) for p in b)] for b in bins if sum(lengths[p] for p in b) < capacity),
-        key=lambda b: b[0],
-    )
-    while open_bins and len(full) + len(open_bins) > least:
-        giver = open_bins[0]
-        improved = True
-        while giver[1] and improved:
-            improved = False
-            for taker in reversed(open_bins[1:]):
-                while giver[1] and taker[0] < capacity and giver[0] <= taker[0]:
-                    found = _exchange(giver[1], taker[1], capacity - taker[0])
-                    if not found:
-                        break
-                    moved, given, taken = found
-                    for side, out, into in ((giver, given, taken), (taker, taken, given)):
-                        for item in out:
-                            side[1].remove(item)
-                        for item in into:
-                            insort(side[1], item)
-                    giver[0] -= moved
-                    taker[0] += moved
-                    improved = True
-        if giver[1]:
+    filled = sorted(([sum(lengths[p] for p in b), sorted((lengths[p], p) for p in b)] for b in bins), key=lambda b: b[0])
+    searched = filled[:SEARCHED]
+    for _ in range(10 * SEARCHED):
+        if len(filled) <= least or not _improve(searched, capacity):
             break
-        open_bins = sorted(open_bins[1:], key=lambda b: b[0])
-    return full + [[p for _, p in b[1]] for b in open_bins]
+        filled = sorted((b for b in filled if b[1]), key=lambda b: b[0])
+        searched = filled[:SEARCHED]
+    return [[p for _, p in b[1]] for b in filled]
 
 
 def _blocks(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:

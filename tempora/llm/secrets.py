@@ -45,6 +45,8 @@ TOKEN = "[A-Za-z0-9+/_=-]{20,}"
 MODEL_KIND = "random"
 #: Printable ASCII, numbered from the space.
 FIRST, SYMBOLS = 32, 96
+#: Pairs are drawn towards the frequency of their second character with the weight of so many counts.
+DRAWN = 20
 
 
 def _codes(text: Column) -> Column:
@@ -87,12 +89,18 @@ def train(samples: DataFrame) -> list[float]:
     """
     pairs = samples.select("is_random", F.explode(_steps(F.col("text"), lambda a, b: a * SYMBOLS + b)).alias("pair"))
     counts = {(r["is_random"], r["pair"]): r["count"] for r in pairs.groupBy("is_random", "pair").count().collect()}
+    alone = {}
+    for label in (False, True):  # how often each character comes second at all
+        seconds = [sum(counts.get((label, a * SYMBOLS + b), 0) for a in range(SYMBOLS)) + 0.5 for b in range(SYMBOLS)]
+        alone[label] = [n / sum(seconds) for n in seconds]
     ratios = []
     for before in range(SYMBOLS):
         row = range(before * SYMBOLS, (before + 1) * SYMBOLS)
-        totals = [sum(counts.get((label, pair), 0) + 0.5 for pair in row) for label in (False, True)]
-        for pair in row:
-            ordinary, random = ((counts.get((label, pair), 0) + 0.5) / totals[label] for label in (False, True))
+        totals = {label: sum(counts.get((label, pair), 0) for pair in row) for label in (False, True)}
+        for after, pair in enumerate(row):
+            ordinary, random = (
+                (counts.get((label, pair), 0) + DRAWN * alone[label][after]) / (totals[label] + DRAWN) for label in (False, True)
+            )
             ratios.append(math.log(random / ordinary))
     return ratios
 

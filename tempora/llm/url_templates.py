@@ -74,8 +74,8 @@ def learn_templates(
     ``labelled`` has columns host, path shapes s0 to s<levels - 1>, and verdict
     (``block``, ``allow`` or null). Returns host, the shapes, the template's
     segments t0 to t<levels - 1>, and ``purity``: the share of blocked pages
-    among the template's labelled ones, drawn towards the overall share by
-    ``strength`` pages.
+    among the template's labelled ones, drawn towards the overall share (a half
+    at most) by ``strength`` pages; null without labelled ones.
     """
     shapes = [f"s{k}" for k in range(levels)]
     counts = saved(
@@ -107,7 +107,8 @@ def learn_templates(
         tree = tree.join(chosen, [*parent, branch])
     template = ["host", *(f"t{k}" for k in range(levels))]
     overall = counts.agg((F.sum("bad") / F.sum("known")).alias("share")).first()["share"] or 0.0
-    purity = (F.sum("bad") + strength * overall) / (F.sum("known") + strength)
+    smoothed = (F.sum("bad") + strength * min(overall, 0.5)) / (F.sum("known") + strength)
+    purity = F.when(F.sum("known") > 0, smoothed)
     return tree.join(tree.groupBy(*template).agg(purity.alias("purity")), template).select(
         "host", *shapes, *template[1:], "purity"
     )
