@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempora.functions.columns import col, cols
@@ -56,13 +56,14 @@ def repeated_keys(feed: DataFrame, keys: Sequence[str], order_by: str, batch: st
     ok = feed.where(~any_key_null(keys))
     per_row = ok.groupBy(*cols(ok.columns)).agg(F.count(F.lit(1)).alias("__n"))
     group = [batch, *keys]
-    w = Window.partitionBy(*cols(group))
-    with_max = per_row.withColumn("__max", F.max(col(order_by)).over(w))
-    out = with_max.groupBy(*cols(group)).agg(
+    per_time = per_row.groupBy(*cols(group), col(order_by)).agg(
+        F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__distinct")
+    )
+    out = per_time.groupBy(*cols(group)).agg(
         F.sum("__n").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum("__distinct").alias("distinct_rows"),
         F.sum(F.when(col(order_by).isNull(), F.col("__n")).otherwise(0)).alias("null_timestamps"),
-        F.count_if(col(order_by) == F.col("__max")).alias("__at_max"),
+        F.coalesce(F.max_by("__distinct", col(order_by)), F.lit(0)).alias("__at_max"),
     )
     return out.where(F.col("rows") >= 2).select(
         *cols(group),

@@ -117,10 +117,10 @@ def expire_missing(
     if small_source:
         present = F.broadcast(present)
     types = _field_types(dim.schema)
-    joined = dim.join(present, list(keys), "left")
-    when = is_current(current_column) & F.col("__present").isNull()
-    out = closing(joined, end_column, current_column, timestamp_literal(at, types[end_column]), when)
-    return out.select(*cols(dim.columns))
+    current = F.coalesce(is_current(current_column), F.lit(False))
+    joined = dim.where(current).join(present, list(keys), "left")
+    out = closing(joined, end_column, current_column, timestamp_literal(at, types[end_column]), F.col("__present").isNull())
+    return dim.where(~current).unionByName(out.select(*cols(dim.columns)))
 
 
 def append_versions(dim: DataFrame, *parts: DataFrame) -> DataFrame:

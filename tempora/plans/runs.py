@@ -120,17 +120,6 @@ def _segmented_output(result: MergeResult, obs: Observation) -> DataFrame:
     return _observe_touched(result, obs).withColumn(SEGMENT, segment).drop(CLOSE_REASON, KIND)
 
 
-def _output_partitions(spark) -> int:
-    """Upper bound on files per segment of a batch's output.
-
-    The current snapshot is the previous snapshot's partitions plus the opened
-    versions' partitions; without a bound the file count would grow by one
-    shuffle's width with every batch. Coalescing needs no shuffle and is a
-    no-op when the snapshot is larger than the cluster's parallelism.
-    """
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
 #: Change-set rows per cached partition.
 CHANGE_SET_ROWS_PER_PARTITION = 200_000
 
@@ -158,8 +147,11 @@ def apply_batch(
 
     ``stats``: the batch's ``source_rows`` and ``null_key_rows`` when already
     known (a replay counts all its batches in one job); counted here otherwise.
+    Raises before writing when a current version starts at or after the batch's
+    effective time.
     """
     current = store.current_rows(spec.current_column)
+    check_merge_time(current, spec, batch.effective_at)
     stats = stats if stats is not None else batch_stats(source, spec.keys)
     broadcast_rows = broadcast_row_limit(store.spark) if broadcast_rows is None else broadcast_rows
     actions = Observation(f"actions-{batch.batch_id}")
@@ -176,8 +168,7 @@ def apply_batch(
     try:
         obs = Observation(f"batch-{batch.batch_id}")
         location = store.new_location(f"b{batch.batch_id}")
-        out = _segmented_output(result, obs).coalesce(_output_partitions(store.spark))
-        out.write.mode("errorifexists").partitionBy(SEGMENT).parquet(location)
+        _segmented_output(result, obs).write.mode("errorifexists").partitionBy(SEGMENT).parquet(location)
         metrics = obs.get
         counts = _action_counts(actions)
     finally:

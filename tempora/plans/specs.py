@@ -16,20 +16,31 @@ location and returning one status row per spec.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.plans.customer import customer_batch
 from tempora.plans.runs import Batch, publish_merge
 from tempora.plans.subscription import subscription_batch
-from tempora.sources.schemas import TABLES
 from tempora.sources.store import VersionedTable, new_run_root
-from tempora.sources.tables import read_table
+from tempora.sources.tables import read_table, table_path
 from tempora.spec import LATEST, REJECT, MergeSpec
 
+
+def stored_columns(spark: SparkSession, tables_dir: str, name: str) -> list[str]:
+    """The columns that a table has in storage; none when it doesn't exist."""
+    try:
+        return spark.read.parquet(table_path(tables_dir, name)).columns
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
 def table_columns(spark: SparkSession, tables_dir: str, names) -> DataFrame:
-    """One row per table: ``table`` and its column names (read from its schema)."""
-    rows = [Row(table=n, columns=read_table(spark, tables_dir, n).columns) for n in sorted(set(names))]
+    """One row per table: ``table`` and its column names, as stored."""
+    rows = [Row(table=n, columns=stored_columns(spark, tables_dir, n)) for n in sorted(set(names))]
     return spark.createDataFrame(rows, "table string, columns array<string>")
 
 
@@ -73,8 +84,7 @@ def merge_spec_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every merge parameter row checked against its source and target schemas."""
     specs = merge_specs(spark, tables_dir)
     names = [r[c] for r in specs.select("source_table", "target_table").collect() for c in ("source_table", "target_table")]
-    known = [n for n in names if n in TABLES]
-    return spec_problems(specs, table_columns(spark, tables_dir, known))
+    return spec_problems(specs, table_columns(spark, tables_dir, names))
 
 
 def spec_from_row(row: Row) -> MergeSpec:

@@ -24,11 +24,14 @@ def _history_stream(spark, tables_dir, name, feed, feed_schema, dim_name, dim_sc
     root = new_run_root(spark, name)
     store = HistoryStore(spark, root + "/history", dim_schema, fresh=True)
     store.start(table_path(tables_dir, dim_name))
-    batches = feed_batches(customer.load_batches(spark, tables_dir), feed)
+
+    def load_log():
+        return feed_batches(customer.load_batches(spark, tables_dir), feed)
+
     stream = feeds.read_feed_stream(spark, stream_path(tables_dir, f"{feed}_feed"), feed_schema)
-    query = feeds.start_history_merge(stream, store, spec, batches, root + "/checkpoint")
-    query.awaitTermination()
+    feeds.start_history_merge(stream, store, spec, load_log, root + "/checkpoint").awaitTermination()
     store.refresh()
+    feeds.finish_history_merge(store, feed_schema, spec, load_log, root + "/checkpoint")
     return store.read_history(flag)
 
 

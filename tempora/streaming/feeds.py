@@ -21,7 +21,7 @@ written so that a micro-batch delivered again after a failure has no effect.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,9 @@ from tempora.plans.runs import Batch, apply_batch
 from tempora.sources.store import PLAIN, HistoryStore, VersionedTable
 from tempora.spec import MergeSpec
 
+#: The load log of a feed, or a function that reads it.
+LoadLog = Sequence[Batch] | Callable[[], Sequence[Batch]]
+
 
 def read_feed_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A feed as a stream of rows, with the declared schema (no inference)."""
@@ -46,46 +49,70 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+class LateRowsError(ValueError):
+    """Rows of a batch arrived after the batch was merged."""
+
+
+def _merge_arrived(
+    store: HistoryStore, arrivals: str, schema: StructType, spec: MergeSpec, load_log: LoadLog, finish: bool
+) -> None:
+    """Merge the arrived batches in order; the newest one only to ``finish``."""
+    arrived = store.spark.read.schema(schema).parquet(arrivals).select(*cols(schema.names))
+    done = store.state().last_batch
+    waiting = arrived if done is None else arrived.where(F.col("batch_id") > done)
+    ids = sorted(r["batch_id"] for r in waiting.select("batch_id").distinct().collect())
+    by_id = {b.batch_id: b for b in (load_log() if callable(load_log) else load_log)} if ids else {}
+    for batch_id in ids if finish else ids[:-1]:
+        batch = by_id[batch_id]
+        batch_spec = spec.with_options(expire_missing=spec.expire_missing or batch.batch_kind == "full")
+        apply_batch(store, arrived.where(F.col("batch_id") == batch_id), batch_spec, batch)
+
+
 def start_history_merge(
     stream: DataFrame,
     store: HistoryStore,
     spec: MergeSpec,
-    batches: Sequence[Batch],
+    load_log: LoadLog,
     checkpoint: str,
     *,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Apply every feed batch arriving on ``stream`` to ``store``, in order.
 
-    ``batches`` is the load log of the feed: kind and effective time per id.
-    Full snapshots also close current keys absent from them.
+    Rows are kept beside ``checkpoint`` as they arrive. A batch may arrive in
+    several parts: it is merged once a later batch has arrived, the last one by
+    :func:`finish_history_merge`. Rows that come after their batch was merged
+    raise :class:`LateRowsError`; only the first part after a start may repeat
+    merged rows, as a restarted stream does.
+
+    ``load_log``: kind and effective time per batch id, or a function that reads
+    them anew for every part. Full snapshots also close current keys absent
+    from them.
     """
-    by_id = {b.batch_id: b for b in batches}
-    spark = store.spark
+    parts_seen: set[int] = set()
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        micro = micro.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ids = sorted(r["batch_id"] for r in micro.select("batch_id").distinct().collect())
-            for batch_id in ids:
-                done = store.state().last_batch
-                if done is not None and batch_id <= done:
-                    continue
-                batch = by_id[batch_id]
-                batch_spec = spec.with_options(expire_missing=spec.expire_missing or batch.batch_kind == "full")
-                # Stage the batch as an immutable table, then merge from it as
-                # from any stored batch.
-                staged = store.new_location(f"staged-b{batch_id}")
-                micro.where(F.col("batch_id") == batch_id).write.mode("errorifexists").parquet(staged)
-                source = spark.read.schema(micro.schema).parquet(staged)
-                apply_batch(store, source, batch_spec, batch)
-        finally:
-            micro.unpersist()
+        done = store.state().last_batch
+        part = f"{checkpoint}-arrivals/part={epoch_id}"
+        micro.write.mode("ignore").parquet(part)
+        if parts_seen and done is not None:
+            late = store.spark.read.schema(micro.schema).parquet(part).where(F.col("batch_id") <= done)
+            if not late.isEmpty():
+                raise LateRowsError(f"rows of batch {done} or earlier arrived after it was merged; they are in {part}")
+        parts_seen.add(epoch_id)
+        _merge_arrived(store, f"{checkpoint}-arrivals", micro.schema, spec, load_log, finish=False)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
+def finish_history_merge(
+    store: HistoryStore, schema: StructType, spec: MergeSpec, load_log: LoadLog, checkpoint: str
+) -> None:
+    """Merge what a stopped :func:`start_history_merge` still holds back: the newest batch."""
+    _merge_arrived(store, f"{checkpoint}-arrivals", schema, spec, load_log, finish=True)
+
+
 def start_quarantine(
     stream: DataFrame, keys: Sequence[str], sink: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:

@@ -1,7 +1,6 @@
 """Three customer load scenarios: initial load, updates and inserts, NULLs and repeats.
 
-The customer records below are made up for the test. Three batches are merged
-in turn with fixed effective times T1 < T2 < T3; the expected histories are
+Three batches of a small customer table are merged in turn with fixed effective times T1 < T2 < T3; the expected histories are
 derived by hand from the merge rules.
 """
 

@@ -57,6 +57,7 @@ def test_restarted_stream_applies_nothing_twice(spark, sf0001):
     path = stream_path(sf0001, "customer_feed")
     stream = feeds.read_feed_stream(spark, path, CUSTOMER_FEED).where(f"batch_id IN ({first[0]}, {first[1]})")
     feeds.start_history_merge(stream, store, customer.CUSTOMER_SPEC, batches, root + "/ck").awaitTermination()
+    feeds.finish_history_merge(store, CUSTOMER_FEED, customer.CUSTOMER_SPEC, batches, root + "/ck")
     entries = len(store.entries())
     before = Counter(spark_rows(store.read_history("is_current"))[1])
     # A new query on a fresh checkpoint re-delivers the same batches: the
@@ -68,6 +69,20 @@ def test_restarted_stream_applies_nothing_twice(spark, sf0001):
     assert Counter(spark_rows(again.read_history("is_current"))[1]) == before
 
 
+def test_batch_arriving_in_parts_is_merged_whole(spark, sf0001):
+    root = new_run_root(spark, "test-stream-parts")
+    batch = feed_batches(customer.load_batches(spark, sf0001), "customer")[0]
+    feed = spark.read.schema(CUSTOMER_FEED).parquet(table_path(sf0001, "customer_feed")).where(f"batch_id = {batch.batch_id}")
+    feed.repartition(3).write.parquet(root + "/feed")
+    store = HistoryStore(spark, root + "/history", CUSTOMER_DIM, fresh=True)
+    store.start(table_path(sf0001, "customer_dim"))
+    stream = spark.readStream.schema(CUSTOMER_FEED).option("maxFilesPerTrigger", 1).parquet(root + "/feed")
+    load_log = lambda: [batch]
+    feeds.start_history_merge(stream, store, customer.CUSTOMER_SPEC, load_log, root + "/ck").awaitTermination()
+    feeds.finish_history_merge(store, CUSTOMER_FEED, customer.CUSTOMER_SPEC, load_log, root + "/ck")
+    assert_same_bag(store.read_history("is_current"), sf0001, customer_sql.CUSTOMER_HISTORY_MERGE_SQL)
+
+
 def test_latest_stream_equals_sql(spark, sf0001):
     df = streams.customer_feed_stream_latest(spark, sf0001)
     assert_same_bag(df, sf0001, streams_sql.CUSTOMER_FEED_STREAM_LATEST_SQL)
