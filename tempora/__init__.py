@@ -7,7 +7,7 @@ operator is a DataFrame transformation; the jobs in :mod:`tempora.plans` write
 each new history to a new location and publish it in one step.
 """
 
-from tempora.plans.merge import MergeResult, scd2_merge
+from tempora.plans.merge import MergeResult, create_dimension, scd2_merge
 from tempora.spec import MergeSpec, SpecError
 
-__all__ = ["MergeResult", "MergeSpec", "SpecError", "scd2_merge"]
+__all__ = ["MergeResult", "MergeSpec", "SpecError", "create_dimension", "scd2_merge"]

@@ -30,11 +30,11 @@ actions and write the next dimension in one pass.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType, TimestampNTZType
 
 from tempora.functions.columns import col, cols
 from tempora.functions.compare import differs
@@ -148,19 +148,40 @@ def batch_stats(source: DataFrame, keys) -> dict[str, int]:
     return {"source_rows": int(row["rows"]), "null_key_rows": int(row["null_key_rows"])}
 
 
+def create_dimension(source: DataFrame, spec: MergeSpec) -> DataFrame:
+    """An empty history for batches like ``source``: its columns, then the control columns.
+
+    The ordering column and the load columns only serve the merge and are left
+    out, unless they are keys or tracked.
+    """
+    kept = {*spec.keys, *spec.tracked}
+    unused = {spec.order_by, *spec.load_columns} - kept
+    control = [
+        StructField(spec.start_column, TimestampNTZType()),
+        StructField(spec.end_column, TimestampNTZType()),
+        StructField(spec.current_column, BooleanType()),
+    ]
+    payload = [field for field in source.schema.fields if field.name not in unused]
+    dimension = source.sparkSession.createDataFrame([], StructType([*payload, *control]))
+    spec.check_schemas(source.schema, dimension.schema)
+    return dimension
+
+
 def scd2_merge(
     dim: DataFrame,
     source: DataFrame,
     spec: MergeSpec,
-    at: datetime | str,
+    at: datetime | str | None = None,
     *,
     small_batch: bool | None = None,
     broadcast_rows: int | None = None,
     action_observation: Observation | None = None,
-    change_set_partitions: int | None = None,
 ) -> MergeResult:
     """Apply one batch to a Type 2 dimension; lazy apart from the size check.
 
+    ``at``: when the changes take effect. ``None`` reads the clock (UTC) once,
+    so that all closed and opened versions of the merge share one time; the
+    result's ``at`` tells it.
     ``small_batch``: whether the batch is small enough to broadcast its keys.
     ``None`` counts the batch once and compares with ``broadcast_rows``
     (default: the session's ``tempora.broadcastRows`` or 1,000,000).
@@ -168,12 +189,9 @@ def scd2_merge(
     ``unchanged_keys`` while the next dimension is computed. It observes the
     per-key actions on a branch of the plan that reads every winner exactly
     once (never inside a broadcast), so counting costs no extra pass.
-    ``change_set_partitions``: partitions of the change set on the broadcast
-    plan, where it is read twice and worth caching; a caller that knows the
-    batch's size passes a count sized to it, since a cached plan keeps its
-    shuffle width rather than letting AQE coalesce it.
     """
     spec.check_schemas(source.schema, dim.schema)
+    at = datetime.now(timezone.utc).replace(tzinfo=None) if at is None else at
     keys = list(spec.keys)
     target = dim.schema
     if small_batch is None:
@@ -198,7 +216,7 @@ def scd2_merge(
     settled = conform(settled_rows(dim, spec.current_column), target)
     if small_batch or (spec.expire_missing and spec.repeated_keys == REJECT):
         changes, touched = _broadcast_plan(
-            dim, ok, winners, spec, at, at_end, small_batch, action_observation, change_set_partitions
+            dim, ok, winners, spec, at, at_end, small_batch, action_observation
         )
     else:
         changes, touched = _single_shuffle_plan(dim, winners, spec, at, at_end, action_observation)
@@ -227,7 +245,7 @@ def _observe_actions(df: DataFrame, observation: Observation | None, action: Col
     )
 
 
-def _broadcast_plan(dim, ok, winners, spec, at, at_end, small_batch, action_observation, partitions=None):
+def _broadcast_plan(dim, ok, winners, spec, at, at_end, small_batch, action_observation):
     """Classify, then close by key; the batch side is broadcast when small.
 
     The current rows are cut to the batch's keys before classification, and

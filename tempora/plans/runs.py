@@ -120,14 +120,6 @@ def _segmented_output(result: MergeResult, obs: Observation) -> DataFrame:
     return _observe_touched(result, obs).withColumn(SEGMENT, segment).drop(CLOSE_REASON, KIND)
 
 
-#: Change-set rows per cached partition.
-CHANGE_SET_ROWS_PER_PARTITION = 200_000
-
-
-def _change_set_partitions(source_rows: int) -> int:
-    return max(1, -(-source_rows // CHANGE_SET_ROWS_PER_PARTITION))
-
-
 def _action_counts(obs: Observation) -> dict[str, int]:
     m = obs.get
     return {k: int(m[k]) for k in ("new_keys", "changed_keys", "unchanged_keys")}
@@ -162,7 +154,6 @@ def apply_batch(
         batch.effective_at,
         small_batch=stats["source_rows"] <= broadcast_rows,
         action_observation=actions,
-        change_set_partitions=_change_set_partitions(stats["source_rows"]),
     )
     changes = result.change_set.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -288,7 +279,6 @@ def publish_merge(
         batch.effective_at,
         small_batch=stats["source_rows"] <= broadcast_rows,
         action_observation=actions,
-        change_set_partitions=_change_set_partitions(stats["source_rows"]),
     )
     changes = result.change_set.persist(StorageLevel.MEMORY_AND_DISK)
     try:

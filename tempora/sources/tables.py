@@ -56,17 +56,23 @@ def _strip_nullability(dtype):
     return dtype
 
 
+def as_declared(df: DataFrame, declared: StructType, what: str) -> DataFrame:
+    """``df`` checked against and projected to ``declared``."""
+    check_schema(df.schema, declared, what)
+    return df.select(*[col(f.name) for f in declared.fields])
+
+
 def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read Parquet at ``path``, checked against and projected to ``declared``."""
-    df = spark.read.parquet(path)
-    check_schema(df.schema, declared, path)
-    return df.select(*[col(f.name) for f in declared.fields])
+    return as_declared(spark.read.parquet(path), declared, path)
+
 
+def read_table(spark: SparkSession, tables_dir: str | None, name: str, declared: StructType | None = None) -> DataFrame:
+    """Read table ``name`` with its declared schema, if known.
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, declared: StructType | None = None) -> DataFrame:
-    """Read table ``name`` from ``tables_dir`` with its declared schema, if known."""
+    It comes from the folder ``tables_dir``, or from the session's catalog when
+    that is ``None``; a catalog name may be qualified (``database.table``).
+    """
     declared = declared or TABLES.get(name)
-    path = table_path(tables_dir, name)
-    if declared is None:
-        return spark.read.parquet(path)
-    return read_declared(spark, path, declared)
+    df = spark.table(name) if tables_dir is None else spark.read.parquet(table_path(tables_dir, name))
+    return df if declared is None else as_declared(df, declared, name)
