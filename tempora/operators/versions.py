@@ -2,7 +2,7 @@
 
 * :func:`open_versions` stamps winners as new current versions: start at the
   run's effective time, end NULL or the high date, flag TRUE.
-* :func:`close_current` marks current rows of given keys as closed: end at the
+* :func:`closing` marks rows as closed: end at the
   effective time, flag FALSE. Every other row passes through unchanged.
 * :func:`expire_missing` is the soft delete: current rows whose key is absent
   from a full snapshot are closed.
@@ -80,26 +80,6 @@ def closing(df: DataFrame, end_column: str, current_column: str, at_value: Colum
     )
 
 
-def close_current(
-    dim: DataFrame,
-    keys_to_close: DataFrame,
-    keys: Sequence[str],
-    end_column: str,
-    current_column: str,
-    at: datetime | str,
-    small_keys: bool = False,
-) -> DataFrame:
-    """Every dim row; current rows whose key is in ``keys_to_close`` are closed."""
-    types = _field_types(dim.schema)
-    marks = keys_to_close.select(*cols(keys)).distinct().withColumn("__close", F.lit(True))
-    if small_keys:
-        marks = F.broadcast(marks)
-    joined = dim.join(marks, list(keys), "left")
-    when = is_current(current_column) & F.col("__close").eqNullSafe(True)
-    out = closing(joined, end_column, current_column, timestamp_literal(at, types[end_column]), when)
-    return out.select(*cols(dim.columns))
-
-
 def expire_missing(
     dim: DataFrame,
     source: DataFrame,

@@ -25,9 +25,10 @@ from pyspark.sql.types import StructType
 
 from tempora.functions.columns import col
 from tempora.functions.compare import LEGACY, NULL_SAFE
+from tempora.functions.timestamps import timestamp_literal
 from tempora.operators.changes import ACTION, CHANGED, OPENING_ACTIONS, change_flags, change_set, join_current
 from tempora.operators.current import current_rows
-from tempora.operators.versions import close_current, conform, expire_missing, open_versions
+from tempora.operators.versions import closing, conform, expire_missing, open_versions
 from tempora.operators.winners import NULL_KEY, latest_per_key, split_null_keys
 from tempora.plans.backfill import backfill
 from tempora.plans.merge import merge_diff
@@ -211,9 +212,9 @@ def customer_versions_to_close(spark: SparkSession, tables_dir: str, batch_id: i
     batch = customer_batch(spark, tables_dir, batch_id)
     cs = _change_set(spark, tables_dir, batch.batch_id, CUSTOMER_SPEC)
     changed = cs.where(col(ACTION) == CHANGED)
-    current = current_rows(customer_dim(spark, tables_dir))
-    closed = close_current(current, changed, ["customer_id"], "valid_to", "is_current", batch.effective_at)
-    return closed.join(changed.select("customer_id"), ["customer_id"], "left_semi")
+    closed = current_rows(customer_dim(spark, tables_dir)).join(changed, ["customer_id"], "left_semi")
+    at = timestamp_literal(batch.effective_at, CUSTOMER_DIM["valid_to"].dataType)
+    return closing(closed, "valid_to", "is_current", at, F.lit(True))
 
 
 def customer_expire_missing(spark: SparkSession, tables_dir: str, batch_id: int | None = None) -> DataFrame:
