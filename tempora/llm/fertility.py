@@ -8,8 +8,8 @@ repetition shows in three figures per document:
 * the share of tokens that fall back to single bytes,
 * the entropy of the tokens, in bits.
 
-:func:`learn_bands` takes quartiles of each figure over all documents of a
-language; a document outside ``width`` robust standard deviations around the
+:func:`learn_bands` takes quartiles of each figure over the distinct texts of a
+language, so that a text with many copies weighs no more than any other; a document outside ``width`` robust standard deviations around the
 median is rejected. :func:`judge` adds plain counts of words, symbols and
 repetition, with two fixed rules on them.
 
@@ -126,19 +126,21 @@ def learn_bands(
     text_column: str = "text",
     language_column: str = "lang",
 ) -> DataFrame:
-    """Bounds of each figure per language, from all documents of at least 50 words.
+    """Bounds of each figure per language, from all distinct texts of at least 50 words.
 
     Columns: language, and low_<figure> and high_<figure> for each figure. The
     row with a null language holds the bounds over all documents, for languages
     beyond the ``languages`` most frequent ones.
     """
+    text = utf8(text_column)
     measured = docs.select(
-        quoted(language_column).cast("string").alias("language"), figures_of(vocabulary, utf8(text_column)).alias("m")
+        quoted(language_column).cast("string").alias("language"), F.xxhash64(text).alias("text"), figures_of(vocabulary, text).alias("m")
     ).where(F.col("m.n_words") >= MIN_WORDS)
     own_and_all = F.explode(F.array_distinct(F.array("language", F.lit(None)))).alias("language")
-    quartiles = [F.percentile_approx(f"m.{f}", [0.25, 0.5, 0.75], 1000).alias(f) for f in FIGURES]
+    quartiles = [F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f) for f in FIGURES]
     found = (
-        measured.select(own_and_all, "m")
+        measured.select(own_and_all, "text", *(f"m.{f}" for f in FIGURES))
+        .distinct()
         .groupBy("language")
         .agg(F.count("*").alias("n"), *quartiles)
         .orderBy(F.col("language").isNotNull(), F.desc("n"), "language")
