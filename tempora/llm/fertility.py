@@ -14,8 +14,8 @@ median is rejected. :func:`judge` adds plain counts of words, symbols and
 repetition, with two fixed rules on them.
 
 Null or empty texts have no words and are rejected as too short. A document
-whose language is null, or not among the most frequent ones, is held against
-the band of all documents. Repeated rows are judged each on their own. An empty
+whose language is null, or has no bands, is held against the band of all
+documents. Repeated rows are judged each on their own. An empty
 table gives no bands and no rows.
 """
 
@@ -30,7 +30,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempora.llm.text import Memo, quoted, utf8
+from tempora.llm.text import Memo, quoted, saved, utf8
 
 FIGURES = ("chars_per_token", "byte_share", "token_entropy")
 #: Least robust standard deviation taken for each figure, in its own unit.
@@ -39,6 +39,8 @@ SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
 #: Shorter documents are too short to judge, and to learn bands from.
 MIN_WORDS = 50
+#: Up to so many languages, every task gets all bands, and documents are not shuffled to meet theirs.
+SENT_BANDS = 1_000_000
 
 
 class Fertility:
@@ -122,15 +124,13 @@ def learn_bands(
     docs: DataFrame,
     vocabulary: str,
     width: float = 5.0,
-    languages: int = 1000,
     text_column: str = "text",
     language_column: str = "lang",
 ) -> DataFrame:
     """Bounds of each figure per language, from all distinct texts of at least 50 words.
 
     Columns: language, and low_<figure> and high_<figure> for each figure. The
-    row with a null language holds the bounds over all documents, for languages
-    beyond the ``languages`` most frequent ones.
+    row with a null language holds the bounds over all documents.
     """
     text = utf8(text_column)
     measured = docs.select(
@@ -138,24 +138,13 @@ def learn_bands(
     ).where(F.col("m.n_words") >= MIN_WORDS)
     own_and_all = F.explode(F.array_distinct(F.array("language", F.lit(None)))).alias("language")
     quartiles = [F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f) for f in FIGURES]
-    found = (
-        measured.select(own_and_all, "text", *(f"m.{f}" for f in FIGURES))
-        .distinct()
-        .groupBy("language")
-        .agg(F.count("*").alias("n"), *quartiles)
-        .orderBy(F.col("language").isNotNull(), F.desc("n"), "language")
-        .limit(languages + 1)
-    )
-    bands = []
-    for row in found.collect():
-        bounds = {"language": row["language"]}
-        for figure in FIGURES:
-            low, middle, high = row[figure]
-            spread = max((high - low) / 1.349, LEAST_SPREAD[figure])  # 1.349: quartile distance of a normal distribution
-            bounds |= {f"low_{figure}": middle - width * spread, f"high_{figure}": middle + width * spread}
-        bands.append(bounds)
-    columns = ", ".join(f"low_{f} double, high_{f} double" for f in FIGURES)
-    return docs.sparkSession.createDataFrame(bands, f"language string, {columns}")
+    found = measured.select(own_and_all, "text", *(f"m.{f}" for f in FIGURES)).distinct().groupBy("language").agg(*quartiles)
+    bounds = []
+    for figure in FIGURES:
+        low, middle, high = (F.get(figure, F.lit(k)) for k in range(3))
+        spread = F.greatest((high - low) / 1.349, F.lit(LEAST_SPREAD[figure]))  # 1.349: quartile distance of a normal distribution
+        bounds += [(middle - width * spread).alias(f"low_{figure}"), (middle + width * spread).alias(f"high_{figure}")]
+    return saved(found.select("language", *bounds))
 
 
 def judge(
@@ -167,18 +156,21 @@ def judge(
     windows. ``kept``: not so, and every figure within the language's band.
     """
     text = utf8(text_column)
-    known = [row["language"] for row in bands.select("language").collect() if row["language"] is not None]
-    language = quoted(language_column).cast("string")
+    overall = bands.where("language is null").first()
+    own = bands.where("language is not null").withColumnRenamed("language", "band")
+    if own.count() <= SENT_BANDS:
+        own = F.broadcast(own)
     measured = docs.select(
         F.struct("*").alias("document"),
         figures_of(vocabulary, text).alias("figures"),
         counts_of(text).alias("counts"),
-        F.when(language.isin(known), language).alias("language"),
+        quoted(language_column).cast("string").alias("language"),
     )
-    joined = measured.join(bands.withColumnRenamed("language", "band"), F.col("language").eqNullSafe(F.col("band")), "left")
+    joined = measured.join(own, F.col("language") == F.col("band"), "left")
     words = F.col("figures.n_words")
     failed = (words < MIN_WORDS) | (F.col("counts.n_repeat_words") * 100 > words * 50)
     inside = F.lit(True)
     for figure in FIGURES:
-        inside &= F.coalesce(F.col(f"figures.{figure}").between(F.col(f"low_{figure}"), F.col(f"high_{figure}")), F.lit(True))
+        low, high = (F.coalesce(name, F.lit(overall and overall[name])) for name in (f"low_{figure}", f"high_{figure}"))
+        inside &= F.coalesce(F.col(f"figures.{figure}").between(low, high), F.lit(True))
     return joined.select("document", "figures", "counts", failed.alias("base_failed"), (~failed & inside).alias("kept"))
