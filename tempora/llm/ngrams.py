@@ -1,10 +1,14 @@
-"""Language-model scores from an interpolated modified Kneser-Ney bigram model.
+"""Language-model scores from an interpolated modified Kneser-Ney trigram model.
 
-Training counts word pairs in map tasks, block by block, and merges them in
-Spark by the hash of the first word. Each merged part becomes a file of sorted
-hashes with their counts in the shared folder. Workers map these files into
-memory and look whole blocks of text up by binary search, so a worker only holds
-the pages it touches.
+Training counts word triples in map tasks, block by block, and merges them in
+Spark by the hash of all three words, so that no frequent word gathers its rows
+in one task. Sums for pairs come from the merged triples, and sums for words from
+the merged pairs. Each merged part becomes a file of sorted hashes with their
+counts in the shared folder. Workers map these files into memory and look whole
+blocks of text up by binary search, so a worker only holds the pages it touches.
+
+Pairs and single words count by how many different words they follow. Two begin
+marks stand before each text.
 
 Words are lower-cased (A-Z) and cut at ASCII white space; every text ends in an
 end mark, which is a token too. Null and empty texts are the end mark alone.
@@ -21,7 +25,7 @@ import math
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from urllib.parse import unquote, urlparse
@@ -40,8 +44,8 @@ HASH_BITS = 48
 BEGIN, END = (xxhash.xxh3_64_intdigest(mark) >> 64 - HASH_BITS for mark in (b" ", b"\n"))
 #: Tokens that a worker counts or scores at once.
 BLOCK_TOKENS = 2_000_000
-#: Bytes of text whose pairs share one file.
-PART_BYTES = 16 * 2**20
+#: Bytes of text whose triples share one file.
+PART_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,13 @@ class Discounts:
     def taken_off(self, counts: np.ndarray) -> np.ndarray:
         return np.array([0.0, self.one, self.two, self.more])[np.minimum(counts, 3).astype(np.int64)]
 
+    def chance(self, counts: np.ndarray, context: list[np.ndarray], shorter: np.ndarray) -> np.ndarray:
+        """Discounted shares of ``counts`` in their contexts; what was taken off goes by ``shorter``, the chances in a shorter context."""
+        total, ones, twos, more = context
+        freed = self.one * ones + self.two * twos + self.more * more
+        back_off = np.where(total > 0, freed / np.maximum(total, 1), 1.0)
+        return (counts - self.taken_off(counts)) / np.maximum(total, 1) + back_off * shorter
+
 
 @dataclass(frozen=True)
 class Model:
@@ -72,6 +83,7 @@ class Model:
     part_bits: int
     tokens: int
     words: int
+    triples: Discounts
     pairs: Discounts
     singles: Discounts
     single_counts: tuple[int, int, int]  # words that follow one, two, and more different words
@@ -92,7 +104,7 @@ def hashes(text: bytes) -> np.ndarray:
 
 
 def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One well-mixed 64-bit key for each pair."""
+    """One well-mixed 64-bit key for each pair; for triples, ``before`` is the key of the first two."""
     key = before * np.uint64(0x9E3779B97F4A7C15) + word
     key ^= key >> np.uint64(29)
     key *= np.uint64(0xBF58476D1CE4E5B9)
@@ -100,12 +112,12 @@ def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _blocks(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(previous words, words, where texts start) for blocks of whole texts."""
+    """Blocks of whole texts: all words and marks, the places of tokens among them, and which tokens start a text."""
     held: list[np.ndarray] = []
     n = 0
-    edge = np.array([END, BEGIN], np.uint64)
+    begin, end = np.array([BEGIN, BEGIN], np.uint64), np.array([END], np.uint64)
     for text in texts:
-        held += [hashes(text), edge]
+        held += [begin, hashes(text), end]
         n += len(held[-2]) + 1
         if n >= BLOCK_TOKENS:
             yield _joined(held)
@@ -115,25 +127,30 @@ def _blocks(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np
 
 
 def _joined(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    line = np.concatenate([np.array([BEGIN], np.uint64), *held])[:-1]
-    lengths = np.array([len(h) + 1 for h in held[::2]])
-    keep = np.ones(len(line) - 1, bool)
-    keep[(np.cumsum(lengths + 1) - 1)[:-1]] = False  # from an end mark to the next beginning
-    return line[:-1][keep], line[1:][keep], np.cumsum(lengths) - lengths
-
-
-def _merged(before: np.ndarray, words: np.ndarray, counts: np.ndarray | None = None):
-    """Distinct pairs, sorted by both words, with the sum of their counts."""
-    known, codes = np.unique(np.concatenate([before, words]), return_inverse=True)
-    pairs = codes[: len(before)] * len(known) + codes[len(before) :]
-    if counts is None:
-        pairs, totals = np.unique(pairs, return_counts=True)
-    else:
-        order = np.argsort(pairs, kind="stable")
-        pairs, counts = pairs[order], counts[order]
-        first = np.flatnonzero(np.diff(pairs, prepend=-1))
-        pairs, totals = pairs[first], np.add.reduceat(counts, first) if len(first) else counts
-    return known[pairs // len(known)], known[pairs % len(known)], totals
+    line = np.concatenate(held)
+    lengths = np.array([len(h) + 1 for h in held[1::3]])
+    begins = np.cumsum(lengths + 2) - lengths - 2
+    token = np.ones(len(line), bool)
+    token[begins] = token[begins + 1] = False
+    return line, np.flatnonzero(token), np.cumsum(lengths) - lengths
+
+
+def _row_codes(columns: Sequence[np.ndarray], n: int) -> np.ndarray:
+    """One number for each row of codes below ``n``, in the order of the rows."""
+    rows, top = columns[0], n
+    for column in columns[1:]:
+        if top * n >= 2**63:
+            kinds, rows = np.unique(rows, return_inverse=True)
+            top = len(kinds)
+        rows, top = rows * n + column, top * n
+    return rows
+
+
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one row of each kind stands, in order, and the sums of each line of ``values`` over its kind."""
+    order = np.argsort(rows)
+    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    return order[starts], np.add.reduceat(values[:, order], starts, axis=1)
 
 
 def _pack_hashes(values: np.ndarray) -> bytes:
@@ -146,25 +163,57 @@ def _unpack_hashes(packed: bytes) -> np.ndarray:
     return values.view("<u8").ravel()
 
 
-def _pack_counts(values: np.ndarray) -> bytes:
-    return zlib.compress(values.astype("<u8").tobytes(), 1)
+def _pack_rows(columns: np.ndarray) -> bytes:
+    """Columns of numbers, byte by byte; small when the first column is sorted."""
+    columns = columns.astype("<i8", order="C")
+    columns[0] = np.diff(columns[0], prepend=0)
+    return zlib.compress(columns.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes(), 1)
+
+
+def _unpack_rows(packed: bytes, n_columns: int) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(n_columns, 8, -1)
+    columns = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[..., 0]
+    columns[0] = np.cumsum(columns[0])
+    return columns
+
+
+def _dealt(keys: np.ndarray, part_bits: int, known: np.ndarray, grams: np.ndarray, values: np.ndarray, bits: int = 64) -> pd.DataFrame:
+    """A row for each part of ``keys``: its words, and its grams (codes of these words) with their values."""
+    order = np.argsort(keys >> np.uint64(bits - part_bits), kind="stable")
+    rows = []
+    for part, own in _by_part(keys[order], part_bits, bits):
+        kinds, codes = np.unique(grams[:, order[own]], return_inverse=True)
+        columns = np.concatenate([codes.reshape(len(grams), -1), values[:, order[own]]])
+        rows.append((part, _pack_hashes(known[kinds]), _pack_rows(columns)))
+    return pd.DataFrame(rows, columns=["part", "words", "grams"])
 
 
-def _unpack_counts(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), "<u8").astype(np.int64)
+def _merged(frame: pd.DataFrame, n_words: int, n_values: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, distinct grams (codes of these words) and the sums of their values, from rows of one part."""
+    words = [_unpack_hashes(w) for w in frame["words"]]
+    known, codes = np.unique(np.concatenate(words), return_inverse=True)
+    held = []
+    for own, packed in zip(np.split(codes, np.cumsum([len(w) for w in words])[:-1]), frame["grams"]):
+        held.append(_unpack_rows(packed, n_words + n_values))
+        held[-1][:n_words] = own[held[-1][:n_words]]
+    columns = np.concatenate(held, axis=1)
+    one, sums = _summed(_row_codes(columns[:n_words], len(known)), columns[n_words:])
+    return known, columns[:n_words, one], sums
 
 
-def _by_part(sorted_hashes: np.ndarray, part_bits: int) -> Iterator[tuple[int, slice]]:
+def _by_part(sorted_hashes: np.ndarray, part_bits: int, bits: int = 64) -> Iterator[tuple[int, slice]]:
     """Each part that occurs, with the slice of ``sorted_hashes`` that belongs to it."""
-    parts = (sorted_hashes >> np.uint64(HASH_BITS - part_bits)).astype(np.int64)
+    parts = (sorted_hashes >> np.uint64(bits - part_bits)).astype(np.int64)
     starts = np.flatnonzero(np.diff(parts, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(parts)]):
         yield int(parts[start]), slice(start, end)
 
 
 def _write(folder: str, name: str, keys: np.ndarray, values: np.ndarray) -> None:
-    """A file of sorted 64-bit keys, then a row of values for each; complete or absent."""
+    """A file of 64-bit keys, sorted, then a row of values for each; complete or absent."""
     os.makedirs(folder, exist_ok=True)
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
     path = f"{folder}/{name}"
     with open(attempt := f"{path}-{uuid.uuid4().hex}", "wb") as file:
         file.write(np.array([len(keys)], "<u8").tobytes() + keys.astype("<u8").tobytes())
@@ -172,6 +221,11 @@ def _write(folder: str, name: str, keys: np.ndarray, values: np.ndarray) -> None
     os.replace(attempt, path)
 
 
+def _as_context(counts: np.ndarray) -> list[np.ndarray]:
+    """What the discounts of a context need: the sum of counts, and how many are one, two, and more."""
+    return [counts, counts == 1, counts == 2, counts > 2]
+
+
 def _frequencies(counts: np.ndarray) -> list[int]:
     """How many are one, two, three and four."""
     return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
@@ -184,61 +238,57 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
     part_bits = max(0, math.ceil(math.log2(max(size, 1) / PART_BYTES)))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for before, words, _ in _blocks(text for frame in frames for text in frame["text"]):
-            before, words, counts = _merged(before, words)
-            rows = []
-            for part, own in _by_part(before, part_bits):
-                firsts, runs = np.unique(before[own], return_counts=True)
-                rows.append((part, _pack_hashes(firsts), _pack_counts(runs), _pack_hashes(words[own]), _pack_counts(counts[own])))
-            yield pd.DataFrame(rows, columns=["part", "firsts", "runs", "words", "counts"])
+        for line, places, _ in _blocks(text for frame in frames for text in frame["text"]):
+            known, codes = np.unique(line, return_inverse=True)
+            grams = np.stack([codes[places - 2], codes[places - 1], codes[places]])
+            one, counts = _summed(_row_codes(grams, len(known)), np.ones((1, len(places)), np.int64))
+            grams = grams[:, one]
+            first, second, words = known[grams]
+            yield _dealt(pair_keys(pair_keys(first, second), words), part_bits, known, grams, counts)
+
+    def merge_triples(frame: pd.DataFrame) -> pd.DataFrame:
+        known, grams, (counts,) = _merged(frame, 3, 1)
+        first, second, words = known[grams]
+        _write(folder, f"triples-{frame['part'].iloc[0]}", pair_keys(pair_keys(first, second), words), counts.astype("<f4"))
+        one, contexts = _summed(_row_codes(grams[:2], len(known)), np.stack(_as_context(counts)))
+        other, ends = _summed(_row_codes(grams[1:], len(known)), np.stack([np.ones_like(counts), counts]))
+        pairs = np.concatenate([grams[:2, one], grams[1:, other]], axis=1)
+        values = np.zeros((6, pairs.shape[1]), np.int64)
+        values[:4, : len(one)], values[4:, len(one) :] = contexts, ends
+        dealt = _dealt(pair_keys(*known[pairs]), part_bits, known, pairs, values)
+        return dealt.assign(frequencies=[_frequencies(counts) + [0] * 4] + [[0] * 8] * (len(dealt) - 1))
 
     def merge_pairs(frame: pd.DataFrame) -> pd.DataFrame:
-        before = np.concatenate([np.repeat(_unpack_hashes(f), _unpack_counts(r)) for f, r in zip(frame["firsts"], frame["runs"])])
-        words = np.concatenate([_unpack_hashes(w) for w in frame["words"]])
-        before, words, counts = _merged(before, words, np.concatenate([_unpack_counts(c) for c in frame["counts"]]))
-        part = frame["part"].iloc[0]
-        keys = pair_keys(before, words)
-        order = np.argsort(keys)
-        _write(folder, f"pairs-{part}", keys[order], counts[order].astype("<f4"))
-        starts = np.flatnonzero(np.diff(before, prepend=before[0] ^ np.uint64(1)))
-        kinds = [counts, counts == 1, counts == 2, counts > 2]
-        _write(folder, f"contexts-{part}", before[starts], np.stack([np.add.reduceat(k.astype("<i8"), starts) for k in kinds], 1))
-        order = np.argsort(words, kind="stable")
-        words, counts = words[order], counts[order]
-        starts = np.flatnonzero(np.diff(words, prepend=words[0] ^ np.uint64(1)))
-        followed, totals = np.diff(starts, append=len(words)), np.add.reduceat(counts, starts)
-        words, frequencies, rows = words[starts], _frequencies(counts), []
-        for to, own in _by_part(words, part_bits):
-            rows.append((to, _pack_hashes(words[own]), _pack_counts(followed[own]), _pack_counts(totals[own]), frequencies))
-            frequencies = [0, 0, 0, 0]
-        return pd.DataFrame(rows, columns=["part", "words", "followed", "counts", "frequencies"])
+        known, pairs, sums = _merged(frame, 2, 6)
+        follows, counts = sums[4:]
+        _write(folder, f"pairs-{frame['part'].iloc[0]}", pair_keys(*known[pairs]), sums[:5].T.astype("<f4"))
+        values = np.zeros((6, len(known)), np.int64)
+        for line, (by, own) in enumerate([*((pairs[0], v) for v in _as_context(follows)), (pairs[1], follows > 0), (pairs[1], counts)]):
+            np.add.at(values[line], by, own.astype(np.int64))
+        dealt = _dealt(known, part_bits, known, np.arange(len(known))[None], values, HASH_BITS)
+        found = np.sum(frame["frequencies"].tolist(), axis=0) + np.array([0] * 4 + _frequencies(follows))
+        return dealt.assign(frequencies=[found.tolist()] + [[0] * 8] * (len(dealt) - 1))
 
     def merge_words(frame: pd.DataFrame) -> pd.DataFrame:
-        words, place = np.unique(np.concatenate([_unpack_hashes(w) for w in frame["words"]]), return_inverse=True)
-        sums = []
-        for column in ("followed", "counts"):
-            sums.append(np.zeros(len(words), "<i8"))
-            np.add.at(sums[-1], place, np.concatenate([_unpack_counts(c) for c in frame[column]]))
-        _write(folder, f"words-{frame['part'].iloc[0]}", words, np.stack(sums, 1))
-        figures = [len(words), int(sums[1].sum()), int(sums[0].sum()), *_frequencies(sums[0]), *np.sum(frame["frequencies"].tolist(), axis=0)]
-        return pd.DataFrame([figures], columns=names)
-
-    names = ["words", "tokens", "pairs", "s1", "s2", "s3", "s4", "p1", "p2", "p3", "p4"]
-    counted = docs.select(utf8(text_column).alias("text")).mapInPandas(
-        count, "part bigint, firsts binary, runs binary, words binary, counts binary"
-    )
-    merged = counted.groupBy("part").applyInPandas(
-        merge_pairs, "part bigint, words binary, followed binary, counts binary, frequencies array<bigint>"
-    )
-    totals = merged.groupBy("part").applyInPandas(merge_words, ", ".join(f"{n} bigint" for n in names))
+        known, (words,), sums = _merged(frame, 1, 6)
+        _write(folder, f"words-{frame['part'].iloc[0]}", known[words], sums.T)
+        followed, counts = sums[4:]
+        figures = [int((followed > 0).sum()), int(counts.sum()), int(followed.sum()), *_frequencies(followed)]
+        return pd.DataFrame([[*figures, *np.sum(frame["frequencies"].tolist(), axis=0)]], columns=names)
+
+    names = ["words", "tokens", "pairs", *(f"{kind}{k}" for kind in "stp" for k in (1, 2, 3, 4))]
+    row = "part bigint, words binary, grams binary"
+    triples = docs.select(utf8(text_column).alias("text")).mapInPandas(count, row)
+    pairs = triples.groupBy("part").applyInPandas(merge_triples, f"{row}, frequencies array<bigint>")
+    words = pairs.groupBy("part").applyInPandas(merge_pairs, f"{row}, frequencies array<bigint>")
+    totals = words.groupBy("part").applyInPandas(merge_words, ", ".join(f"{n} bigint" for n in names))
     t = totals.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names)).first()
     return Model(
         folder,
         part_bits,
         t["tokens"],
         t["words"],
-        Discounts.of([t["p1"], t["p2"], t["p3"], t["p4"]]),
-        Discounts.of([t["s1"], t["s2"], t["s3"], t["s4"]]),
+        *(Discounts.of([t[f"{kind}{k}"] for k in (1, 2, 3, 4)]) for kind in "tps"),
         (t["s1"], t["s2"], t["words"] - t["s1"] - t["s2"]),
         t["pairs"],
     )
@@ -259,35 +309,42 @@ class MappedModel:
         n = int(data[:8].view("<u8")[0])
         return data[8 : 8 + 8 * n].view("<u8"), data[8 + 8 * n :].view(kind).reshape(n, width)
 
-    def look_up(self, name: str, by: np.ndarray, keys: np.ndarray, kind: str = "<i8", width: int = 2) -> np.ndarray:
-        """The values of ``keys``, zero where unknown. ``by``, sorted, tells the part of each."""
+    def look_up(self, name: str, keys: np.ndarray, kind: str, width: int, bits: int = 64) -> np.ndarray:
+        """The values of ``keys``, one line for each kind of value, zero where unknown."""
         found = np.zeros((len(keys), width), kind)
-        for part, own in _by_part(by, self.model.part_bits):
+        order = np.argsort(keys)
+        for part, own in _by_part(keys[order], self.model.part_bits, bits):
             known, values = self.part(f"{name}-{part}", kind, width)
             if len(known):
-                place = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
-                found[own] = np.where((known[place] == keys[own])[:, None], values[place], 0)
-        return found
+                wanted = keys[order[own]]
+                place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+                found[order[own]] = np.where((known[place] == wanted)[:, None], values[place], 0)
+        return found.T.astype(float)
 
-    def scores(self, before: np.ndarray, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    def scores(self, line: np.ndarray, places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per text: known tokens, the plain unigram score and the model's, as log10."""
         m = self.model
-        known, codes = np.unique(np.concatenate([before, words]), return_inverse=True)
-        followed, counts = self.look_up("words", known, known).T
-        context = self.look_up("contexts", known, known, width=4).T
+        known, codes = np.unique(line, return_inverse=True)
+        *context, followed, counts = self.look_up("words", known, "<i8", 6, HASH_BITS)
         left_over = np.array([m.singles.one, m.singles.two, m.singles.more]) @ np.array(m.single_counts)
         uniform = (left_over / m.distinct_pairs if m.distinct_pairs else 1.0) / (m.words + 1)
         single = (followed - m.singles.taken_off(followed)) / max(m.distinct_pairs, 1) + uniform
-        freed = m.pairs.one * context[1] + m.pairs.two * context[2] + m.pairs.more * context[3]
-        back_off = np.where(context[0] > 0, freed / np.maximum(context[0], 1), 1.0)
-        pairs, place = np.unique(codes[: len(before)] * len(known) + codes[len(before) :], return_inverse=True)
+
+        pairs, pair_at = np.unique(codes[:-1] * len(known) + codes[1:], return_inverse=True)  # pair_at: by place of the first word
         first, second = pairs // len(known), pairs % len(known)
-        seen = self.look_up("pairs", known[first], pair_keys(known[first], known[second]), "<f4", 1)[:, 0].astype(float)
-        chance = (seen - m.pairs.taken_off(seen)) / np.maximum(context[0][first], 1) + back_off[first] * single[second]
+        keys = pair_keys(known[first], known[second])
+        *pair_context, follows = self.look_up("pairs", keys, "<f4", 5)
+        double = m.pairs.chance(follows, [c[first] for c in context], single[second])
+
+        _, one, triple_of = np.unique(pair_at[places - 2] * len(known) + codes[places], return_index=True, return_inverse=True)
+        before, after, words = pair_at[places[one] - 2], pair_at[places[one] - 1], codes[places[one]]
+        (seen,) = self.look_up("triples", pair_keys(keys[before], known[words]), "<f4", 1)
+        chance = m.triples.chance(seen, [c[before] for c in pair_context], double[after])
+
         base = np.log10((counts + 0.5) / (m.tokens + 0.5 * (m.words + 1)))
-        tokens = codes[len(before) :]
+        tokens = codes[places]
         per_text = lambda values: np.add.reduceat(values, starts)
-        return per_text((counts > 0).astype(np.int64)[tokens]), per_text(base[tokens]), per_text(np.log10(chance)[place])
+        return per_text((counts > 0).astype(np.int64)[tokens]), per_text(base[tokens]), per_text(np.log10(chance)[triple_of])
 
 
 @lru_cache(maxsize=1)
@@ -308,9 +365,9 @@ def score(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame
     @F.pandas_udf("n_tokens bigint, n_known bigint, base_score double, score double")
     def scores(texts: pd.Series) -> pd.DataFrame:
         blocks = []
-        for before, words, starts in _blocks(iter(texts)):
-            lengths = np.diff(starts, append=len(words))
-            blocks.append(pd.DataFrame(dict(zip(names, (lengths, *mapped(model).scores(before, words, starts))))))
+        for line, places, starts in _blocks(iter(texts)):
+            lengths = np.diff(starts, append=len(places))
+            blocks.append(pd.DataFrame(dict(zip(names, (lengths, *mapped(model).scores(line, places, starts))))))
         return pd.concat(blocks, ignore_index=True) if blocks else pd.DataFrame(columns=names)
 
     return docs.select(F.struct("*").alias("document"), scores.asNondeterministic()(utf8(text_column)).alias("scores"))
