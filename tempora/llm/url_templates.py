@@ -2,9 +2,10 @@
 
 URLs with a known verdict label the tree. Per host, path segments are first
 shaped (numbers, hexadecimal ids), then generalised level by level: a branch
-becomes a wildcard when it holds too few of its parent's pages, or when its
-statistics do not differ from those of its siblings. What remains of a path is
-its template. A template is rejected when its smoothed share of blocked pages
+becomes a wildcard when its statistics do not differ from those of its siblings,
+or when it has too few pages to tell. Branches without labelled pages never share
+a wildcard with labelled ones, whose verdicts say nothing about them. What
+remains of a path is its template. A template is rejected when its smoothed share of blocked pages
 among the labelled ones is high; without labels it stays allowed.
 
 The tree is built from counts per distinct shape, never from single pages, so a
@@ -67,7 +68,7 @@ def _differs(part: Column, part_of: Column, rest: Column, rest_of: Column) -> Co
 
 
 def learn_templates(
-    labelled: DataFrame, levels: int = 3, least_share: float = 0.02, strength: float = 4.0
+    labelled: DataFrame, levels: int = 3, least_pages: int = 20, strength: float = 4.0
 ) -> DataFrame:
     """The template and smoothed purity of every shape of path.
 
@@ -97,10 +98,13 @@ def learn_templates(
         )
         totals = branches.groupBy(*parent).agg(*(F.sum(f).alias(f"all_{f}") for f in figures))
         other = {f: F.col(f"all_{f}") - F.col(f) for f in figures}
-        alike = ~_differs(F.col("bad"), F.col("known"), other["bad"], other["known"]) & ~_differs(
-            F.col("going_on"), F.col("n"), other["going_on"], other["n"]
+        same_depth = ~_differs(F.col("going_on"), F.col("n"), other["going_on"], other["n"])
+        same_verdicts = ~_differs(F.col("bad"), F.col("known"), other["bad"], other["known"])
+        few = F.col("n") < least_pages
+        alike = F.when(F.col("all_known") == 0, few | same_depth).otherwise(
+            (F.col("known") > 0) & (few | (same_depth & same_verdicts))
         )
-        general = (F.col(branch) != "") & ((F.col("n") < least_share * F.col("all_n")) | alike)
+        general = (F.col(branch) != "") & alike
         chosen = branches.join(totals, parent).select(
             *parent, branch, F.when(general, WILDCARD).otherwise(F.col(branch)).alias(f"t{k}")
         )
