@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import bpe, fertility, licenses, ngrams, packing, secrets, simhash, url_templates, winnowing
+from tempora.llm import bpe, fertility, licenses, line_dedup, ngrams, packing, secrets, simhash, url_templates, winnowing
 from tempora.llm.text import read_table, whole_text
+from tempora.sources.store import new_run_root
 
 
 def tokenizer_file(name: str) -> str:
@@ -138,3 +139,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "scores.base_score",
         "scores.score",
     )
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many lines go because an earlier document holds them, and a digest of the rest."""
+    cleaned = line_dedup.dedup_lines(read_table(spark, tables_dir, "documents"), new_run_root(spark, "lines"))
+    return cleaned.select("document.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
