@@ -55,11 +55,15 @@ def long_lines(docs: DataFrame, min_chars: int, id_column: str, text_column: str
 class LineRuns:
     """The lines of all batches so far, under the shared folder ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64, fanout: int = 4):
-        """``buckets``: parts of a run, fixed when ``path`` is first used; ``fanout``: runs a level holds before they are merged."""
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, fanout: int = 4):
+        """``fanout``: runs that a level holds before they are merged.
+
+        ``buckets``: parts of a run, fixed when ``path`` is first used; by default as many as shuffles have.
+        """
         self.spark, self.fanout, self.names = spark, fanout, set()
         self.log = VersionedTable(spark, path, StructType([]))
         latest = self.log.latest()
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.state = json.loads(latest["detail"]) if latest else {"buckets": buckets, "levels": []}
 
     def _table(self, location: str) -> str:
