@@ -359,3 +359,27 @@ def bag_difference(before: DataFrame, after: DataFrame) -> DataFrame:
     side = F.when(F.col("__net") > 0, F.lit("added")).otherwise(F.lit("removed"))
     return net.select(side.alias("side"), *cols(before.columns), copies.alias("__copy")).drop("__copy")
 
+
+
+def history_by_change_time(
+    rows: DataFrame, keys: Sequence[str], tracked: Sequence[str], changed_at: str, arrived: str, start: str, end: str, current: str
+) -> DataFrame:
+    """A history of ``rows`` by when values changed, whatever the order in which they arrived.
+
+    Of a key's rows with equal ``changed_at`` the one with the greatest ``arrived``
+    counts, then the greatest tracked values, NULL last. A row that repeats the
+    values before it opens no version. Rows with a NULL key or time must be set
+    aside before.
+    """
+    values = F.struct(*cols(tracked))
+    ordered = Window.partitionBy(*cols(keys)).orderBy(col(changed_at))
+    # Partially aggregated, so a key that was sent very often shrinks before the shuffle.
+    counting = rows.groupBy(*cols([*keys, changed_at])).agg(F.max(F.struct(col(arrived).alias("arrived"), values.alias("values"))).alias("best"))
+    compared = counting.select(
+        *cols([*keys, changed_at]), F.col("best.values").alias("values"), F.lag("best.values").over(ordered).alias("before")
+    )
+    opened = compared.where(~F.col("values").eqNullSafe(F.col("before"))).withColumn("next", F.lead(col(changed_at)).over(ordered))
+    return opened.select(
+        *cols(keys), *(F.col("values").getField(c).alias(c) for c in tracked), col(changed_at).alias(start),
+        F.col("next").alias(end), F.col("next").isNull().alias(current),
+    )

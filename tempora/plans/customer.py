@@ -28,6 +28,7 @@ from tempora.functions.compare import LEGACY, NULL_SAFE
 from tempora.functions.timestamps import timestamp_literal
 from tempora.operators.changes import ACTION, CHANGED, OPENING_ACTIONS, change_flags, change_set, join_current
 from tempora.operators.current import current_rows
+from tempora.operators.history import history_by_change_time
 from tempora.operators.versions import closing, conform, expire_missing, open_versions
 from tempora.operators.winners import NULL_KEY, latest_per_key, split_null_keys
 from tempora.plans.backfill import backfill
@@ -38,10 +39,11 @@ from tempora.plans.runs import (
     find_batch,
     publish_merge,
     replay,
+    roll_back,
     time_violations,
 )
 from tempora.sources.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_DIM, CUSTOMER_FEED, CUSTOMER_STAGING
-from tempora.sources.store import HistoryStore, VersionedTable, new_run_root
+from tempora.sources.store import HistoryStore, VersionedTable, new_run_root, open_history
 from tempora.sources.tables import read_table, table_path
 from tempora.spec import MergeSpec
 
@@ -333,10 +335,9 @@ def publish_customer_dimension(spark: SparkSession, tables_dir: str) -> DataFram
 # --- many batches -------------------------------------------------------------
 
 
-def _replay_store(spark, tables_dir, name: str, from_dim: bool = True) -> HistoryStore:
-    store = HistoryStore(spark, new_run_root(spark, name), CUSTOMER_DIM, fresh=True)
-    store.start(table_path(tables_dir, "customer_dim") if from_dim else None)
-    return store
+def _replay_store(spark, tables_dir, name: str, from_dim: bool = True, state_dir: str | None = None) -> HistoryStore:
+    base = table_path(tables_dir, "customer_dim") if from_dim else None
+    return open_history(spark, name, CUSTOMER_DIM, base, state_dir)
 
 
 def run_customer_replay(
@@ -348,15 +349,19 @@ def run_customer_replay(
     return store
 
 
-def customer_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every customer batch applied in order to the existing history."""
-    store = run_customer_replay(spark, tables_dir, _replay_store(spark, tables_dir, "customer_history_replay"))
-    return store.read_history("is_current")
+def customer_history_replay(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every customer batch applied in order to the existing history.
+
+    Called again with the same ``state_dir``, after a stop or when new batches have
+    arrived, it applies only the batches not applied yet.
+    """
+    store = _replay_store(spark, tables_dir, "customer_history_replay", state_dir=state_dir)
+    return run_customer_replay(spark, tables_dir, store).read_history("is_current")
 
 
-def customer_history_initial_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every customer batch applied in order, starting from an empty history."""
-    store = _replay_store(spark, tables_dir, "customer_history_initial_build", from_dim=False)
+def customer_history_initial_build(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every customer batch applied in order, starting from an empty history; ``state_dir`` as for the replay."""
+    store = _replay_store(spark, tables_dir, "customer_history_initial_build", from_dim=False, state_dir=state_dir)
     run_customer_replay(spark, tables_dir, store)
     return store.read_history("is_current")
 
@@ -446,3 +451,36 @@ def customer_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     batches = feed_batches(load_batches(spark, tables_dir), FEED)
     return backfill(customer_dim(spark, tables_dir), customer_feed(spark, tables_dir), batches, CUSTOMER_SPEC)
+
+
+def customer_history_rollback(spark: SparkSession, tables_dir: str, keep_until: int = 12, state_dir: str | None = None) -> DataFrame:
+    """The history after all loads, taken back to what it was after batch ``keep_until``; 0 undoes every batch.
+
+    With a ``state_dir`` that holds a replay, that replay is taken back; its next
+    run applies the undone batches again.
+    """
+    batches = feed_batches(load_batches(spark, tables_dir), FEED)
+    store = HistoryStore(spark, state_dir or new_run_root(spark, "customer_history_rollback"), CUSTOMER_DIM)
+    if store.latest() is None and batches:
+        store.publish(customer_history_backfill(spark, tables_dir), batches[-1].batch_id)
+    elif store.latest() is None:
+        store.start(table_path(tables_dir, "customer_dim"))
+    roll_back(store, CUSTOMER_SPEC, batches, keep_until)
+    return store.read_history("is_current")
+
+
+def customer_history_by_change_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer history by when values changed at the source, so late records take their place.
+
+    Rows without a key or a change time have no place in it; they go to a quarantine table.
+    """
+    feed, root = customer_feed(spark, tables_dir), new_run_root(spark, "customer_history_by_change_time")
+    placed = F.col("customer_id").isNotNull() & F.col("last_updated_at").isNotNull()
+    VersionedTable(spark, root + "/quarantine", CUSTOMER_FEED, fresh=True).publish(feed.where(~placed))
+    history = VersionedTable(spark, root + "/history", CUSTOMER_DIM, fresh=True)
+    history.publish(
+        history_by_change_time(
+            feed.where(placed), ["customer_id"], CUSTOMER_ATTRIBUTES, "last_updated_at", "batch_id", "valid_from", "valid_to", "is_current"
+        )
+    )
+    return history.read()

@@ -34,7 +34,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tempora.functions.columns import col, cols
 from tempora.functions.compare import differs
@@ -156,9 +156,11 @@ def create_dimension(source: DataFrame, spec: MergeSpec) -> DataFrame:
     """
     kept = {*spec.keys, *spec.tracked}
     unused = {spec.order_by, *spec.load_columns} - kept
+    # Histories with a high date hold instants, those with open ends wall-clock times.
+    time = TimestampType() if spec.high_date else TimestampNTZType()
     control = [
-        StructField(spec.start_column, TimestampNTZType()),
-        StructField(spec.end_column, TimestampNTZType()),
+        StructField(spec.start_column, time),
+        StructField(spec.end_column, time),
         StructField(spec.current_column, BooleanType()),
     ]
     payload = [field for field in source.schema.fields if field.name not in unused]

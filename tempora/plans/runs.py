@@ -313,3 +313,28 @@ def publish_merge(
     }
     entry = table.append_entry("plain", location, batch.batch_id, report)
     return entry, report
+
+
+def roll_back(store: HistoryStore, spec: MergeSpec, batches: Iterable[Batch], keep_until: int) -> Row:
+    """Undo every batch after ``keep_until`` in a finished history.
+
+    Versions that an undone batch opened go, and those it closed are open again;
+    both carry its effective time. The restored history is written to a new
+    location and becomes the store's content in one step, with the progress set
+    back to ``keep_until``. Until then, and if the write fails, the store is unchanged.
+    """
+    start, end, current = (F.col(c) for c in spec.control_columns)
+    undone = [b.effective_at for b in batches if b.batch_id > keep_until]
+    among = lambda column, name: F.coalesce(
+        column.isin([timestamp_literal(at, store.schema[name].dataType) for at in undone]), F.lit(False)
+    ) if undone else F.lit(False)
+    reopened = (~current) & among(end, spec.end_column)
+    kept = store.read_history(spec.current_column).where(~among(start, spec.start_column)).withColumn("__reopened", F.coalesce(reopened, F.lit(False)))
+    open_end = timestamp_literal(spec.high_date, store.schema[spec.end_column].dataType)
+    restored = kept.withColumns(
+        {
+            spec.end_column: F.when(F.col("__reopened"), open_end).otherwise(end),
+            spec.current_column: F.when(F.col("__reopened"), F.lit(True)).otherwise(current),
+        }
+    )
+    return store.publish(restored.drop("__reopened"), keep_until, {"undone": len(undone)})

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.plans.customer import customer_batch
+from tempora.plans.merge import create_dimension
 from tempora.plans.runs import Batch, publish_merge
 from tempora.plans.subscription import subscription_batch
 from tempora.sources.store import VersionedTable, new_run_root
@@ -159,3 +160,31 @@ def run_specs(
 def spec_driven_merge_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merges of the parameter table, one batch each, with a status row per spec."""
     return run_specs(spark, tables_dir)
+
+
+#: Columns of the feeds that a history does not carry.
+LOAD_COLUMNS = ("batch_id", "last_updated_at", "updated_at")
+
+
+def create_history_tables(spark: SparkSession, tables_dir: str, root: str) -> dict[str, tuple[VersionedTable, MergeSpec]]:
+    """An empty history table under ``root`` for every merge spec, by spec name, ready for a first merge."""
+    tables = {}
+    for row in merge_specs(spark, tables_dir).collect():
+        source = read_table(spark, tables_dir, row["source_table"])
+        spec = spec_from_row(row)
+        spec = spec.with_options(load_columns=tuple(c for c in LOAD_COLUMNS if c in source.columns and c != spec.order_by))
+        empty = create_dimension(source, spec)
+        tables[row["spec_name"]] = VersionedTable(spark, f"{root}/{row['spec_name']}", empty.schema, fresh=True), spec
+        tables[row["spec_name"]][0].publish(empty)
+    return tables
+
+
+def history_tables_from_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns of the empty history table created for each merge spec."""
+    tables = create_history_tables(spark, tables_dir, new_run_root(spark, "history_tables_from_specs"))
+    rows = [
+        (name, position, field.name, field.dataType.simpleString(), field.name in spec.keys)
+        for name, (table, spec) in tables.items()
+        for position, field in enumerate(table.read().schema, 1)
+    ]
+    return spark.createDataFrame(rows, "spec_name string, position int, column_name string, column_type string, required boolean")

@@ -3,7 +3,8 @@
 Each job reads its feed as a stream with ``trigger(availableNow=True)``:
 everything present is processed, the query stops, and a later start resumes
 from its checkpoint. Checkpoints and outputs live in a new folder under
-``spark.checkpoint.dir``. The returned DataFrame is what a reader of the
+``spark.checkpoint.dir``; the merges take a ``state_dir`` instead, to go on from
+where an earlier call stopped. The returned DataFrame is what a reader of the
 job's published output sees once the stream has caught up.
 """
 
@@ -15,15 +16,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tempora.plans import customer, subscription
 from tempora.plans.runs import feed_batches
 from tempora.sources.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_DIM, CUSTOMER_FEED, SUBSCRIPTION_DIM, SUBSCRIPTION_FEED
-from tempora.sources.store import HistoryStore, VersionedTable, new_run_root
+from tempora.sources.store import VersionedTable, new_run_root, open_history
 from tempora.sources.tables import stream_path, table_path
 from tempora.streaming import feeds
 
 
-def _history_stream(spark, tables_dir, name, feed, feed_schema, dim_name, dim_schema, spec, flag) -> DataFrame:
-    root = new_run_root(spark, name)
-    store = HistoryStore(spark, root + "/history", dim_schema, fresh=True)
-    store.start(table_path(tables_dir, dim_name))
+def _history_stream(spark, tables_dir, name, feed, feed_schema, dim_name, dim_schema, spec, flag, state_dir) -> DataFrame:
+    root = state_dir or new_run_root(spark, name)
+    store = open_history(spark, name, dim_schema, table_path(tables_dir, dim_name), root + "/history")
 
     def load_log():
         return feed_batches(customer.load_batches(spark, tables_dir), feed)
@@ -35,19 +35,19 @@ def _history_stream(spark, tables_dir, name, feed, feed_schema, dim_name, dim_sc
     return store.read_history(flag)
 
 
-def customer_feed_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_feed_stream_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The customer history maintained from the customer feed read as a stream."""
     return _history_stream(
         spark, tables_dir, "customer_feed_stream_merge", "customer", CUSTOMER_FEED,
-        "customer_dim", CUSTOMER_DIM, customer.CUSTOMER_SPEC, "is_current",
+        "customer_dim", CUSTOMER_DIM, customer.CUSTOMER_SPEC, "is_current", state_dir,
     )
 
 
-def subscription_feed_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subscription_feed_stream_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The subscription history maintained from the subscription feed read as a stream."""
     return _history_stream(
         spark, tables_dir, "subscription_feed_stream_merge", "subscription", SUBSCRIPTION_FEED,
-        "subscription_dim", SUBSCRIPTION_DIM, subscription.SUBSCRIPTION_SPEC, "is_active",
+        "subscription_dim", SUBSCRIPTION_DIM, subscription.SUBSCRIPTION_SPEC, "is_active", state_dir,
     )
 
 

@@ -24,7 +24,7 @@ from tempora.plans.backfill import backfill
 from tempora.plans.customer import load_batches, replay_action_counts
 from tempora.plans.runs import Batch, feed_batches, find_batch, publish_merge, replay
 from tempora.sources.schemas import SUBSCRIPTION_DIM, SUBSCRIPTION_FEED
-from tempora.sources.store import HistoryStore, VersionedTable, new_run_root
+from tempora.sources.store import HistoryStore, VersionedTable, new_run_root, open_history
 from tempora.sources.tables import read_table, table_path
 from tempora.spec import REJECT, MergeSpec
 
@@ -208,10 +208,8 @@ def subscription_fee_totals_over_time(spark: SparkSession, tables_dir: str) -> D
     )
 
 
-def _replay_store(spark, tables_dir, name: str) -> HistoryStore:
-    store = HistoryStore(spark, new_run_root(spark, name), SUBSCRIPTION_DIM, fresh=True)
-    store.start(table_path(tables_dir, "subscription_dim"))
-    return store
+def _replay_store(spark, tables_dir, name: str, state_dir: str | None = None) -> HistoryStore:
+    return open_history(spark, name, SUBSCRIPTION_DIM, table_path(tables_dir, "subscription_dim"), state_dir)
 
 
 def run_subscription_replay(spark: SparkSession, tables_dir: str, store: HistoryStore) -> HistoryStore:
@@ -220,10 +218,13 @@ def run_subscription_replay(spark: SparkSession, tables_dir: str, store: History
     return store
 
 
-def subscription_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every subscription batch applied in order to the existing history."""
-    store = run_subscription_replay(spark, tables_dir, _replay_store(spark, tables_dir, "subscription_history_replay"))
-    return store.read_history(FLAG)
+def subscription_history_replay(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every subscription batch applied in order to the existing history.
+
+    Called again with the same ``state_dir``, it applies only the batches not applied yet.
+    """
+    store = _replay_store(spark, tables_dir, "subscription_history_replay", state_dir)
+    return run_subscription_replay(spark, tables_dir, store).read_history(FLAG)
 
 
 def subscription_replay_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

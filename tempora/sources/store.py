@@ -114,7 +114,9 @@ class VersionedTable:
             try:
                 log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
                 self._entries = sorted(log.collect(), key=lambda r: r["seq"])
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._entries = []
         return list(self._entries)
 
@@ -247,3 +249,14 @@ class HistoryStore(VersionedTable):
         )
         out.write.mode("errorifexists").partitionBy(SEGMENT).parquet(location)
         return location
+
+
+def open_history(spark: SparkSession, name: str, schema: StructType, base: str | None, state_dir: str | None = None) -> HistoryStore:
+    """The history kept under ``state_dir``, or a new one for job ``name`` without it.
+
+    A new history starts from the stored table at ``base``, or empty.
+    """
+    store = HistoryStore(spark, state_dir or new_run_root(spark, name), schema, fresh=state_dir is None)
+    if store.latest() is None:
+        store.start(base)
+    return store

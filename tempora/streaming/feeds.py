@@ -82,24 +82,26 @@ def start_history_merge(
     Rows are kept beside ``checkpoint`` as they arrive. A batch may arrive in
     several parts: it is merged once a later batch has arrived, the last one by
     :func:`finish_history_merge`. Rows that come after their batch was merged
-    raise :class:`LateRowsError`; only the first part after a start may repeat
-    merged rows, as a restarted stream does.
+    raise :class:`LateRowsError`. A part delivered again after a failure has the
+    same rows and replaces what was written of it; its rows are not late, which a
+    mark written when the part is complete tells apart.
 
     ``load_log``: kind and effective time per batch id, or a function that reads
     them anew for every part. Full snapshots also close current keys absent
     from them.
     """
-    parts_seen: set[int] = set()
+    marks = VersionedTable(store.spark, f"{checkpoint}-marks", StructType([]))
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        done = store.state().last_batch
         part = f"{checkpoint}-arrivals/part={epoch_id}"
-        micro.write.mode("ignore").parquet(part)
-        if parts_seen and done is not None:
-            late = store.spark.read.schema(micro.schema).parquet(part).where(F.col("batch_id") <= done)
-            if not late.isEmpty():
-                raise LateRowsError(f"rows of batch {done} or earlier arrived after it was merged; they are in {part}")
-        parts_seen.add(epoch_id)
+        if all(mark["batch_id"] != epoch_id for mark in marks.entries()):
+            micro.write.mode("overwrite").parquet(part)
+            done = store.state().last_batch
+            if done is not None:
+                late = store.spark.read.schema(micro.schema).parquet(part).where(F.col("batch_id") <= done)
+                if not late.isEmpty():
+                    raise LateRowsError(f"rows of batch {done} or earlier arrived after it was merged; they are in {part}")
+            marks.append_entry(PLAIN, part, epoch_id)
         _merge_arrived(store, f"{checkpoint}-arrivals", micro.schema, spec, load_log, finish=False)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
