@@ -131,3 +131,16 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``encoded`` with ``decoded``, the text that its ``ids`` stand for."""
     return encoded.withColumn("decoded", decoder(tokenizer_path)(F.coalesce("ids", F.lit(b""))))
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Like :func:`encode_texts` and :func:`decode_ids` in turn, with one codec in a task's memory, not two."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def encode_and_decode(texts: pd.Series) -> pd.DataFrame:
+        own = codec(tokenizer_path)
+        ids = [own.encode(text) for text in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]})
+
+    both = encode_and_decode.asNondeterministic()(utf8(text_column)).alias("both")
+    return docs.select(quoted(id_column), both).select(quoted(id_column), "both.ids", "both.decoded")

@@ -20,7 +20,7 @@ def tokenizer_file(name: str) -> str:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, digests of its token ids and of the text they decode to."""
     path = tokenizer_file("word_bpe_49k.json")
-    decoded = bpe.decode_ids(bpe.encode_texts(read_table(spark, tables_dir, "documents"), path), path)
+    decoded = bpe.round_trip(read_table(spark, tables_dir, "documents"), path)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -61,8 +61,8 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, counts of words, symbols and repetition, and whether the quality rules keep it."""
-    docs, vocabulary = read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
-    judged = fertility.judge(docs, fertility.learn_bands(docs, vocabulary), vocabulary)
+    docs = read_table(spark, tables_dir, "documents")
+    judged = fertility.judge_by_own_bands(docs, tokenizer_file("piece_bpe_32k.model"), ["doc_id"])
     return judged.select("document.doc_id", "figures.n_words", "counts.*", "base_failed", "kept", *(f"figures.{f}" for f in fertility.FIGURES))
 
 

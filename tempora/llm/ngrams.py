@@ -172,7 +172,7 @@ def _pack_rows(columns: np.ndarray) -> bytes:
 
 def _unpack_rows(packed: bytes, n_columns: int) -> np.ndarray:
     planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(n_columns, 8, -1)
-    columns = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[..., 0]
+    columns = planes.transpose(0, 2, 1).copy().view("<i8")[..., 0]
     columns[0] = np.cumsum(columns[0])
     return columns
 

@@ -43,6 +43,8 @@ PATTERNS = (
 #: Tokens long enough to be judged by the models.
 TOKEN = "[A-Za-z0-9+/_=-]{20,}"
 MODEL_KIND = "random"
+#: Stands for a hidden character; Unicode keeps it out of texts.
+HIDDEN = "\uffff"
 #: Printable ASCII, numbered from the space.
 FIRST, SYMBOLS = 32, 96
 #: Pairs are drawn towards the frequency of their second character with the weight of so many counts.
@@ -63,12 +65,13 @@ def _steps(text: Column, combine) -> Column:
 def labelled_samples(docs: DataFrame, documents: int = 2000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Strings with a label: ``is_random`` for digests, not for names built from the documents' words.
 
-    At most ``documents`` documents take part, those with the least hash of
-    their id. Their words are joined by a sign that names use; parts with a
+    At most ``documents`` document ids take part, those with the least hash. Their words are joined by a sign that names use; parts with a
     fixed pattern's secret are left out.
     """
-    key = F.xxhash64(quoted(id_column))
-    chosen = docs.select(key.alias("key"), whole_text(text_column).alias("text")).orderBy("key", "text").limit(documents)
+    hashed = docs.select(F.xxhash64(quoted(id_column)).alias("key"), whole_text(text_column).alias("text"))
+    # Only keys meet in one task; the texts stay where they are.
+    last = hashed.select("key").distinct().orderBy("key").limit(documents).agg(F.max("key")).first()[0]
+    chosen = hashed.where(F.col("key") <= F.lit(last))
     sign = F.element_at(F.array(*map(F.lit, "_-/ ")), F.pmod("key", F.lit(4)).cast("int") + 1)
     names = F.filter(
         F.regexp_extract_all(F.regexp_replace("text", F.lit(" "), sign), F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0)),
@@ -169,11 +172,22 @@ def find_secrets(
     )
 
 
+def _masked(text: Column, regex: str, matches: Column) -> Column:
+    """``text`` with :data:`HIDDEN` in place of each character of a kept match, or null without a match."""
+    kept = F.transform(matches, lambda m: F.when(m["kept"], F.repeat(F.lit(HIDDEN), F.char_length(m["text"]))).otherwise(m["text"]))
+    parts = F.zip_with(F.split(text, regex, -1), kept, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit(""))))
+    return F.when(text.rlike(regex), F.array_join(parts, ""))
+
+
 def redact(text: Column, model: list[float], least_ratio: float = 10.0, mark: str = "[secret]") -> Column:
-    """``text`` with ``mark`` in place of every secret, one kind after the other."""
-    for n in range(len(PATTERNS) + 1):
-        _, regex, matches = _all_matches(text, model, least_ratio)[n]
-        kept = F.transform(matches, lambda m: F.when(m["kept"], F.lit(mark)).otherwise(m["text"]))
-        parts = F.zip_with(F.split(text, regex, -1), kept, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit(""))))
-        text = F.when(text.rlike(regex), F.array_join(parts, "")).otherwise(text)
-    return text
+    """``text`` with ``mark`` in place of all that :func:`find_secrets` finds.
+
+    Every kind is looked for in the text as it was. Secrets that overlap or touch
+    share one mark.
+    """
+    masks = F.filter(F.array(*(_masked(text, regex, found) for _, regex, found in _all_matches(text, model, least_ratio))), lambda m: m != text)
+    characters = lambda t: F.regexp_extract_all(t, F.lit("(?s)."), F.lit(0))
+    # Few texts hold secrets of several kinds; only theirs are compared character by character.
+    both = lambda a, b: F.array_join(F.zip_with(characters(a), characters(b), lambda x, y: F.when(x == HIDDEN, x).otherwise(y)), "")
+    hidden = F.aggregate(masks, text, lambda so_far, m: F.when(so_far == text, m).otherwise(both(so_far, m)))
+    return F.when(F.size(masks) > 0, F.regexp_replace(hidden, F.lit(HIDDEN + "+"), F.lit(mark))).otherwise(text)
