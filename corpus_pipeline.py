@@ -21,8 +21,7 @@ from tempora.sources.store import new_run_root
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    vocabulary = tokenizer_file("piece_bpe_32k.model")
-    judged = fertility.judge(docs, fertility.learn_bands(docs, vocabulary), vocabulary)
+    judged = fertility.judge_by_own_bands(docs, tokenizer_file("piece_bpe_32k.model"))
     return judged.where("kept").select("document.*")
 
 
