@@ -1,8 +1,9 @@
 """Language-model scores from an interpolated modified Kneser-Ney trigram model.
 
 Training counts word triples in map tasks, block by block, and merges them in
-Spark by the hash of all three words, so that no frequent word gathers its rows
-in one task. Sums for pairs come from the merged triples, and sums for words from
+Spark by the hash of the first two words, so that no frequent word gathers its
+rows in one task, and all that a pair needs as a context is there at once. How
+many words a pair follows comes from the merged triples, and sums for words from
 the merged pairs. Each merged part becomes a file of sorted hashes with their
 counts in the shared folder. Workers map these files into memory and look whole
 blocks of text up by binary search, so a worker only holds the pages it touches.
@@ -243,25 +244,23 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
             grams = np.stack([codes[places - 2], codes[places - 1], codes[places]])
             one, counts = _summed(_row_codes(grams, len(known)), np.ones((1, len(places)), np.int64))
             grams = grams[:, one]
-            first, second, words = known[grams]
-            yield _dealt(pair_keys(pair_keys(first, second), words), part_bits, known, grams, counts)
+            first, second, _ = known[grams]
+            yield _dealt(pair_keys(first, second), part_bits, known, grams, counts)
 
     def merge_triples(frame: pd.DataFrame) -> pd.DataFrame:
         known, grams, (counts,) = _merged(frame, 3, 1)
         first, second, words = known[grams]
         _write(folder, f"triples-{frame['part'].iloc[0]}", pair_keys(pair_keys(first, second), words), counts.astype("<f4"))
         one, contexts = _summed(_row_codes(grams[:2], len(known)), np.stack(_as_context(counts)))
+        _write(folder, f"contexts-{frame['part'].iloc[0]}", pair_keys(*known[grams[:2, one]]), contexts.T.astype("<f4"))
         other, ends = _summed(_row_codes(grams[1:], len(known)), np.stack([np.ones_like(counts), counts]))
-        pairs = np.concatenate([grams[:2, one], grams[1:, other]], axis=1)
-        values = np.zeros((6, pairs.shape[1]), np.int64)
-        values[:4, : len(one)], values[4:, len(one) :] = contexts, ends
-        dealt = _dealt(pair_keys(*known[pairs]), part_bits, known, pairs, values)
+        pairs = grams[1:, other]
+        dealt = _dealt(pair_keys(*known[pairs]), part_bits, known, pairs, ends)
         return dealt.assign(frequencies=[_frequencies(counts) + [0] * 4] + [[0] * 8] * (len(dealt) - 1))
 
     def merge_pairs(frame: pd.DataFrame) -> pd.DataFrame:
-        known, pairs, sums = _merged(frame, 2, 6)
-        follows, counts = sums[4:]
-        _write(folder, f"pairs-{frame['part'].iloc[0]}", pair_keys(*known[pairs]), sums[:5].T.astype("<f4"))
+        known, pairs, (follows, counts) = _merged(frame, 2, 2)
+        _write(folder, f"pairs-{frame['part'].iloc[0]}", pair_keys(*known[pairs]), follows.astype("<f4"))
         values = np.zeros((6, len(known)), np.int64)
         for line, (by, own) in enumerate([*((pairs[0], v) for v in _as_context(follows)), (pairs[1], follows > 0), (pairs[1], counts)]):
             np.add.at(values[line], by, own.astype(np.int64))
@@ -309,11 +308,15 @@ class MappedModel:
         n = int(data[:8].view("<u8")[0])
         return data[8 : 8 + 8 * n].view("<u8"), data[8 + 8 * n :].view(kind).reshape(n, width)
 
-    def look_up(self, name: str, keys: np.ndarray, kind: str, width: int, bits: int = 64) -> np.ndarray:
-        """The values of ``keys``, one line for each kind of value, zero where unknown."""
+    def look_up(self, name: str, keys: np.ndarray, kind: str, width: int, bits: int = 64, dealt_by: np.ndarray | None = None) -> np.ndarray:
+        """The values of ``keys``, one line for each kind of value, zero where unknown.
+
+        ``dealt_by``: the hashes that decide in which part each key lies, if not the keys.
+        """
+        dealt_by = keys if dealt_by is None else dealt_by
         found = np.zeros((len(keys), width), kind)
-        order = np.argsort(keys)
-        for part, own in _by_part(keys[order], self.model.part_bits, bits):
+        order = np.lexsort((keys, dealt_by >> np.uint64(bits - self.model.part_bits))) if self.model.part_bits else np.argsort(keys)
+        for part, own in _by_part(dealt_by[order], self.model.part_bits, bits):
             known, values = self.part(f"{name}-{part}", kind, width)
             if len(known):
                 wanted = keys[order[own]]
@@ -333,12 +336,13 @@ class MappedModel:
         pairs, pair_at = np.unique(codes[:-1] * len(known) + codes[1:], return_inverse=True)  # pair_at: by place of the first word
         first, second = pairs // len(known), pairs % len(known)
         keys = pair_keys(known[first], known[second])
-        *pair_context, follows = self.look_up("pairs", keys, "<f4", 5)
+        pair_context = self.look_up("contexts", keys, "<f4", 4)
+        (follows,) = self.look_up("pairs", keys, "<f4", 1)
         double = m.pairs.chance(follows, [c[first] for c in context], single[second])
 
         _, one, triple_of = np.unique(pair_at[places - 2] * len(known) + codes[places], return_index=True, return_inverse=True)
         before, after, words = pair_at[places[one] - 2], pair_at[places[one] - 1], codes[places[one]]
-        (seen,) = self.look_up("triples", pair_keys(keys[before], known[words]), "<f4", 1)
+        (seen,) = self.look_up("triples", pair_keys(keys[before], known[words]), "<f4", 1, dealt_by=keys[before])
         chance = m.triples.chance(seen, [c[before] for c in pair_context], double[after])
 
         base = np.log10((counts + 0.5) / (m.tokens + 0.5 * (m.words + 1)))
