@@ -46,7 +46,7 @@ BEGIN, END = (xxhash.xxh3_64_intdigest(mark) >> 64 - HASH_BITS for mark in (b" "
 #: Tokens that a worker counts or scores at once.
 BLOCK_TOKENS = 2_000_000
 #: Bytes of text whose triples share one file.
-PART_BYTES = 8 * 2**20
+PART_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -154,16 +154,6 @@ def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order[starts], np.add.reduceat(values[:, order], starts, axis=1)
 
 
-def _pack_hashes(values: np.ndarray) -> bytes:
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : HASH_BITS // 8].tobytes()
-
-
-def _unpack_hashes(packed: bytes) -> np.ndarray:
-    values = np.zeros((len(packed) * 8 // HASH_BITS, 8), np.uint8)
-    values[:, : HASH_BITS // 8] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BITS // 8)
-    return values.view("<u8").ravel()
-
-
 def _pack_rows(columns: np.ndarray) -> bytes:
     """Columns of numbers, byte by byte; small when the first column is sorted."""
     columns = columns.astype("<i8", order="C")
@@ -185,13 +175,13 @@ def _dealt(keys: np.ndarray, part_bits: int, known: np.ndarray, grams: np.ndarra
     for part, own in _by_part(keys[order], part_bits, bits):
         kinds, codes = np.unique(grams[:, order[own]], return_inverse=True)
         columns = np.concatenate([codes.reshape(len(grams), -1), values[:, order[own]]])
-        rows.append((part, _pack_hashes(known[kinds]), _pack_rows(columns)))
+        rows.append((part, _pack_rows(known[kinds][None]), _pack_rows(columns)))
     return pd.DataFrame(rows, columns=["part", "words", "grams"])
 
 
 def _merged(frame: pd.DataFrame, n_words: int, n_values: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, distinct grams (codes of these words) and the sums of their values, from rows of one part."""
-    words = [_unpack_hashes(w) for w in frame["words"]]
+    words = [_unpack_rows(w, 1)[0].astype(np.uint64) for w in frame["words"]]
     known, codes = np.unique(np.concatenate(words), return_inverse=True)
     held = []
     for own, packed in zip(np.split(codes, np.cumsum([len(w) for w in words])[:-1]), frame["grams"]):
@@ -211,14 +201,20 @@ def _by_part(sorted_hashes: np.ndarray, part_bits: int, bits: int = 64) -> Itera
 
 
 def _write(folder: str, name: str, keys: np.ndarray, values: np.ndarray) -> None:
-    """A file of 64-bit keys, sorted, then a row of values for each; complete or absent."""
+    """A file of 64-bit keys, sorted, with a line of ``values`` for each kind of value; complete or absent.
+
+    Few combinations of values occur, so each key has the number of its own in a list of them.
+    """
     os.makedirs(folder, exist_ok=True)
     order = np.argsort(keys)
-    keys, values = keys[order], values[order]
+    keys, values = keys[order], values[:, order]
+    combined = _row_codes(list(values), int(values.max(initial=0)) + 1)
+    _, one, codes = np.unique(combined, return_index=True, return_inverse=True)
+    size = next(s for s in (1, 2, 4, 8) if len(one) <= 256**s)
     path = f"{folder}/{name}"
     with open(attempt := f"{path}-{uuid.uuid4().hex}", "wb") as file:
-        file.write(np.array([len(keys)], "<u8").tobytes() + keys.astype("<u8").tobytes())
-        file.write(np.ascontiguousarray(values).tobytes())
+        for part in (np.array([len(keys), len(one), size], "<u8"), keys.astype("<u8"), values[:, one].T.astype("<f8"), codes.astype(f"<u{size}")):
+            file.write(np.ascontiguousarray(part).tobytes())
     os.replace(attempt, path)
 
 
@@ -250,9 +246,9 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
     def merge_triples(frame: pd.DataFrame) -> pd.DataFrame:
         known, grams, (counts,) = _merged(frame, 3, 1)
         first, second, words = known[grams]
-        _write(folder, f"triples-{frame['part'].iloc[0]}", pair_keys(pair_keys(first, second), words), counts.astype("<f4"))
+        _write(folder, f"triples-{frame['part'].iloc[0]}", pair_keys(pair_keys(first, second), words), counts[None])
         one, contexts = _summed(_row_codes(grams[:2], len(known)), np.stack(_as_context(counts)))
-        _write(folder, f"contexts-{frame['part'].iloc[0]}", pair_keys(*known[grams[:2, one]]), contexts.T.astype("<f4"))
+        _write(folder, f"contexts-{frame['part'].iloc[0]}", pair_keys(*known[grams[:2, one]]), contexts)
         other, ends = _summed(_row_codes(grams[1:], len(known)), np.stack([np.ones_like(counts), counts]))
         pairs = grams[1:, other]
         dealt = _dealt(pair_keys(*known[pairs]), part_bits, known, pairs, ends)
@@ -260,7 +256,7 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
 
     def merge_pairs(frame: pd.DataFrame) -> pd.DataFrame:
         known, pairs, (follows, counts) = _merged(frame, 2, 2)
-        _write(folder, f"pairs-{frame['part'].iloc[0]}", pair_keys(*known[pairs]), follows.astype("<f4"))
+        _write(folder, f"pairs-{frame['part'].iloc[0]}", pair_keys(*known[pairs]), follows[None])
         values = np.zeros((6, len(known)), np.int64)
         for line, (by, own) in enumerate([*((pairs[0], v) for v in _as_context(follows)), (pairs[1], follows > 0), (pairs[1], counts)]):
             np.add.at(values[line], by, own.astype(np.int64))
@@ -270,7 +266,7 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
 
     def merge_words(frame: pd.DataFrame) -> pd.DataFrame:
         known, (words,), sums = _merged(frame, 1, 6)
-        _write(folder, f"words-{frame['part'].iloc[0]}", known[words], sums.T)
+        _write(folder, f"words-{frame['part'].iloc[0]}", known[words], sums)
         followed, counts = sums[4:]
         figures = [int((followed > 0).sum()), int(counts.sum()), int(followed.sum()), *_frequencies(followed)]
         return pd.DataFrame([[*figures, *np.sum(frame["frequencies"].tolist(), axis=0)]], columns=names)
@@ -300,35 +296,37 @@ class MappedModel:
         self.model = model
         self.part = lru_cache(maxsize=None)(self._open)
 
-    def _open(self, name: str, kind: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def _open(self, name: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys, the list of combinations, and the number of each key's own."""
         path = f"{self.model.folder}/{name}"
         if not os.path.exists(path):  # no training text had a word in this part
-            return np.empty(0, "<u8"), np.empty((0, width), kind)
+            return np.empty(0, "<u8"), np.empty((0, width)), np.empty(0, "<u1")
         data = np.memmap(path, np.uint8, "r")
-        n = int(data[:8].view("<u8")[0])
-        return data[8 : 8 + 8 * n].view("<u8"), data[8 + 8 * n :].view(kind).reshape(n, width)
+        n, rows, size = data[:24].view("<u8").tolist()
+        keys, values, codes = np.split(data[24:], np.cumsum([8 * n, 8 * width * rows]))
+        return keys.view("<u8"), values.view("<f8").reshape(rows, width), codes.view(f"<u{size}")
 
-    def look_up(self, name: str, keys: np.ndarray, kind: str, width: int, bits: int = 64, dealt_by: np.ndarray | None = None) -> np.ndarray:
+    def look_up(self, name: str, keys: np.ndarray, width: int, bits: int = 64, dealt_by: np.ndarray | None = None) -> np.ndarray:
         """The values of ``keys``, one line for each kind of value, zero where unknown.
 
         ``dealt_by``: the hashes that decide in which part each key lies, if not the keys.
         """
         dealt_by = keys if dealt_by is None else dealt_by
-        found = np.zeros((len(keys), width), kind)
+        found = np.zeros((len(keys), width))
         order = np.lexsort((keys, dealt_by >> np.uint64(bits - self.model.part_bits))) if self.model.part_bits else np.argsort(keys)
         for part, own in _by_part(dealt_by[order], self.model.part_bits, bits):
-            known, values = self.part(f"{name}-{part}", kind, width)
+            known, values, codes = self.part(f"{name}-{part}", width)
             if len(known):
                 wanted = keys[order[own]]
                 place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                found[order[own]] = np.where((known[place] == wanted)[:, None], values[place], 0)
-        return found.T.astype(float)
+                found[order[own]] = np.where((known[place] == wanted)[:, None], values[codes[place]], 0)
+        return found.T
 
     def scores(self, line: np.ndarray, places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per text: known tokens, the plain unigram score and the model's, as log10."""
         m = self.model
         known, codes = np.unique(line, return_inverse=True)
-        *context, followed, counts = self.look_up("words", known, "<i8", 6, HASH_BITS)
+        *context, followed, counts = self.look_up("words", known, 6, HASH_BITS)
         left_over = np.array([m.singles.one, m.singles.two, m.singles.more]) @ np.array(m.single_counts)
         uniform = (left_over / m.distinct_pairs if m.distinct_pairs else 1.0) / (m.words + 1)
         single = (followed - m.singles.taken_off(followed)) / max(m.distinct_pairs, 1) + uniform
@@ -336,13 +334,13 @@ class MappedModel:
         pairs, pair_at = np.unique(codes[:-1] * len(known) + codes[1:], return_inverse=True)  # pair_at: by place of the first word
         first, second = pairs // len(known), pairs % len(known)
         keys = pair_keys(known[first], known[second])
-        pair_context = self.look_up("contexts", keys, "<f4", 4)
-        (follows,) = self.look_up("pairs", keys, "<f4", 1)
+        pair_context = self.look_up("contexts", keys, 4)
+        (follows,) = self.look_up("pairs", keys, 1)
         double = m.pairs.chance(follows, [c[first] for c in context], single[second])
 
         _, one, triple_of = np.unique(pair_at[places - 2] * len(known) + codes[places], return_index=True, return_inverse=True)
         before, after, words = pair_at[places[one] - 2], pair_at[places[one] - 1], codes[places[one]]
-        (seen,) = self.look_up("triples", pair_keys(keys[before], known[words]), "<f4", 1, dealt_by=keys[before])
+        (seen,) = self.look_up("triples", pair_keys(keys[before], known[words]), 1, dealt_by=keys[before])
         chance = m.triples.chance(seen, [c[before] for c in pair_context], double[after])
 
         base = np.log10((counts + 0.5) / (m.tokens + 0.5 * (m.words + 1)))
