@@ -82,9 +82,10 @@ def start_history_merge(
     Rows are kept beside ``checkpoint`` as they arrive. A batch may arrive in
     several parts: it is merged once a later batch has arrived, the last one by
     :func:`finish_history_merge`. Rows that come after their batch was merged
-    raise :class:`LateRowsError`. A part delivered again after a failure has the
-    same rows and replaces what was written of it; its rows are not late, which a
-    mark written when the part is complete tells apart.
+    raise :class:`LateRowsError`, also after a restart; only the first part of a new
+    checkpoint may repeat merged rows, as a stream begun anew does. A part delivered
+    again after a failure replaces what was written of it; a mark tells which parts
+    are complete.
 
     ``load_log``: kind and effective time per batch id, or a function that reads
     them anew for every part. Full snapshots also close current keys absent
@@ -97,7 +98,7 @@ def start_history_merge(
         if all(mark["batch_id"] != epoch_id for mark in marks.entries()):
             micro.write.mode("overwrite").parquet(part)
             done = store.state().last_batch
-            if done is not None:
+            if done is not None and marks.latest() is not None:
                 late = store.spark.read.schema(micro.schema).parquet(part).where(F.col("batch_id") <= done)
                 if not late.isEmpty():
                     raise LateRowsError(f"rows of batch {done} or earlier arrived after it was merged; they are in {part}")

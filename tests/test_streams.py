@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from oracle import assert_same_bag, spark_rows
+from pyspark.errors import StreamingQueryException
 from tempora.plans import customer, customer_reports_sql, customer_sql, streams, streams_sql, subscription_sql
 from tempora.plans.runs import feed_batches
 from tempora.sources.schemas import CUSTOMER_DIM, CUSTOMER_FEED
@@ -83,6 +85,36 @@ def test_batch_arriving_in_parts_is_merged_whole(spark, sf0001):
     assert_same_bag(store.read_history("is_current"), sf0001, customer_sql.CUSTOMER_HISTORY_MERGE_SQL)
 
 
+def test_a_part_written_by_half_is_written_anew(spark, sf0001):
+    root = new_run_root(spark, "test-half-part")
+    batch = feed_batches(customer.load_batches(spark, sf0001), "customer")[0]
+    stream = feeds.read_feed_stream(spark, stream_path(sf0001, "customer_feed"), CUSTOMER_FEED).where(f"batch_id = {batch.batch_id}")
+    spark.createDataFrame([], CUSTOMER_FEED).write.parquet(f"{root}/ck-arrivals/part=0")  # left by a writer that was stopped
+    store = HistoryStore(spark, root + "/history", CUSTOMER_DIM, fresh=True)
+    store.start(table_path(sf0001, "customer_dim"))
+    feeds.start_history_merge(stream, store, customer.CUSTOMER_SPEC, [batch], root + "/ck").awaitTermination()
+    feeds.finish_history_merge(store, CUSTOMER_FEED, customer.CUSTOMER_SPEC, [batch], root + "/ck")
+    assert_same_bag(store.read_history("is_current"), sf0001, customer_sql.CUSTOMER_HISTORY_MERGE_SQL)
+
+
+def test_rows_that_come_after_a_restart_are_not_lost_silently(spark, sf0001):
+    root = new_run_root(spark, "test-late-rows")
+    batches = feed_batches(customer.load_batches(spark, sf0001), "customer")[:2]
+    halves = customer.customer_feed(spark, sf0001).where(f"batch_id = {batches[0].batch_id}").randomSplit([0.5, 0.5], 1)
+    store = HistoryStore(spark, root + "/history", CUSTOMER_DIM, fresh=True)
+    store.start(table_path(sf0001, "customer_dim"))
+
+    def run_on(rows):
+        rows.coalesce(1).write.mode("append").parquet(root + "/feed")
+        stream = feeds.read_feed_stream(spark, root + "/feed", CUSTOMER_FEED)
+        feeds.start_history_merge(stream, store, customer.CUSTOMER_SPEC, batches, root + "/ck").awaitTermination()
+
+    run_on(halves[0])
+    feeds.finish_history_merge(store, CUSTOMER_FEED, customer.CUSTOMER_SPEC, batches, root + "/ck")
+    with pytest.raises(StreamingQueryException, match="arrived after it was merged"):
+        run_on(halves[1])
+
+
 def test_latest_stream_equals_sql(spark, sf0001):
     df = streams.customer_feed_stream_latest(spark, sf0001)
     assert_same_bag(df, sf0001, streams_sql.CUSTOMER_FEED_STREAM_LATEST_SQL)
