@@ -221,9 +221,14 @@ INTEGRITY_RULES = (
 )
 
 
-def integrity_violations(dim: DataFrame, keys: Sequence[str], start: str, end: str, flag: str) -> DataFrame:
+def integrity_violations(
+    dim: DataFrame, keys: Sequence[str], start: str, end: str, flag: str, high_date: str | None = None
+) -> DataFrame:
     """One row per (key, rule) broken, with the number of rows taking part.
 
+    ``high_date``: the open end of histories that have one; their rules speak of
+    active rows, and also find open rows without it and active rows that ended.
+
     Overlaps are found with a sweep, not by pairing rows: distinct rows with a
     non-empty interval are ordered by start; a row intersects an earlier one
     when the running maximum end before it is after its start, and a later one
@@ -245,24 +250,22 @@ def integrity_violations(dim: DataFrame, keys: Sequence[str], start: str, end: s
     hits_prev = prev_open.eqNullSafe(True) | (prev_end > col(start))
     hits_next = next_start.isNotNull() & (col(end).isNull() | (next_start < col(end)))
     swept = per_row.select("*", (good & (hits_prev | hits_next)).alias("__overlap"))
+    on, no_end = col(flag).eqNullSafe(True), col(end).isNull()
+    taking_part = {"duplicate_row": n > 1, "bad_interval": ~good, "overlap": F.col("__overlap")}
+    if high_date is None:
+        name = "current"
+        taking_part |= {"null_flag": col(flag).isNull(), "open_not_current": no_end & ~on}
+    else:
+        name = "active"
+        high = (col(end) == _lit_for(dim, end, high_date)).eqNullSafe(True)
+        taking_part |= {"null_end": on & no_end, "active_ended": on & ~no_end & ~high, "open_not_active": ~on & (no_end | high)}
+    counted = {rule: F.sum(F.when(rows, n).otherwise(0)).alias(rule) for rule, rows in taking_part.items()}
     per_key = swept.groupBy(*cols(keys)).agg(
-        F.sum(n).alias("__rows"),
-        F.sum(F.when(col(flag).eqNullSafe(True), n).otherwise(0)).alias("__current"),
-        F.sum(F.when(col(flag).isNull(), n).otherwise(0)).alias("__null_flag"),
-        F.sum(F.when(n > 1, n).otherwise(0)).alias("__dups"),
-        F.sum(F.when(~good, n).otherwise(0)).alias("__bad"),
-        F.sum(F.when(F.col("__overlap"), n).otherwise(0)).alias("__overlap"),
-        F.sum(F.when(col(end).isNull() & ~col(flag).eqNullSafe(True), n).otherwise(0)).alias("__open_nc"),
-    )
-    rules = F.array(
-        F.struct(F.lit("multiple_current").alias("rule"), F.when(F.col("__current") >= 2, F.col("__current")).alias("rows")),
-        F.struct(F.lit("no_current").alias("rule"), F.when(F.col("__current") == 0, F.col("__rows")).alias("rows")),
-        F.struct(F.lit("null_flag").alias("rule"), F.when(F.col("__null_flag") > 0, F.col("__null_flag")).alias("rows")),
-        F.struct(F.lit("duplicate_row").alias("rule"), F.when(F.col("__dups") > 0, F.col("__dups")).alias("rows")),
-        F.struct(F.lit("bad_interval").alias("rule"), F.when(F.col("__bad") > 0, F.col("__bad")).alias("rows")),
-        F.struct(F.lit("overlap").alias("rule"), F.when(F.col("__overlap") > 0, F.col("__overlap")).alias("rows")),
-        F.struct(F.lit("open_not_current").alias("rule"), F.when(F.col("__open_nc") > 0, F.col("__open_nc")).alias("rows")),
+        F.sum(n).alias("__rows"), F.sum(F.when(on, n).otherwise(0)).alias("__on"), *counted.values()
     )
+    broken = {f"multiple_{name}": F.when(F.col("__on") >= 2, F.col("__on")), f"no_{name}": F.when(F.col("__on") == 0, F.col("__rows"))}
+    broken |= {rule: F.when(F.col(rule) > 0, F.col(rule)) for rule in counted}
+    rules = F.array(*(F.struct(F.lit(rule).alias("rule"), rows.alias("rows")) for rule, rows in broken.items()))
     out = per_key.select(*cols(keys), F.explode(F.filter(rules, lambda r: r["rows"].isNotNull())).alias("__r"))
     return out.select(*cols(keys), F.col("__r.rule").alias("rule"), F.col("__r.rows").cast("bigint").alias("rows"))
 

@@ -43,7 +43,7 @@ from tempora.plans.runs import (
     time_violations,
 )
 from tempora.sources.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_DIM, CUSTOMER_FEED, CUSTOMER_STAGING
-from tempora.sources.store import HistoryStore, VersionedTable, new_run_root, open_history
+from tempora.sources.store import SEG_CURRENT, SEG_SETTLED, SEGMENT, SEGMENTED, HistoryStore, VersionedTable, new_run_root, open_history
 from tempora.sources.tables import read_table, table_path
 from tempora.spec import MergeSpec
 
@@ -484,3 +484,31 @@ def customer_history_by_change_time(spark: SparkSession, tables_dir: str) -> Dat
         )
     )
     return history.read()
+
+
+FULL_REPORT_COLUMNS = (
+    "batch_id bigint, batch_kind string, effective_at timestamp_ntz, source_rows bigint, rejected_rows bigint, new_keys bigint, "
+    "changed_keys bigint, unchanged_keys bigint, closed_missing bigint, rows_before bigint, rows_after bigint"
+)
+
+
+def customer_merge_report_full_replay(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every batch of a full replay, with the rows that the stored history holds before and after it.
+
+    The figures of a batch are in the replay's log, so those of completed batches
+    outlast a stop.
+    """
+    store = run_customer_replay(spark, tables_dir, _replay_store(spark, tables_dir, "customer_merge_report_full_replay", state_dir=state_dir))
+    base = store.read_location(store.state().base)
+    before = base.count()
+    settled, rows = base.where(~F.coalesce("is_current", F.lit(False))).count(), []
+    for entry in store.entries():
+        if entry["layout"] != SEGMENTED:
+            continue
+        stored = dict(map(tuple, spark.read.parquet(entry["location"]).groupBy(SEGMENT).count().collect()))
+        settled += stored.get(SEG_SETTLED, 0)
+        after, d = settled + stored.get(SEG_CURRENT, 0), json.loads(entry["detail"])
+        counts = (d[c] for c in ("source_rows", "null_key_rows", "new_keys", "changed_keys", "unchanged_keys", "closed_missing"))
+        rows.append((entry["batch_id"], d["batch_kind"], datetime.fromisoformat(d["effective_at"]), *counts, before, after))
+        before = after
+    return spark.createDataFrame(rows, FULL_REPORT_COLUMNS)

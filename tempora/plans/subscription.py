@@ -239,3 +239,8 @@ def subscription_history_backfill(spark: SparkSession, tables_dir: str) -> DataF
     """Every subscription batch applied in one set-based pass; equals the replay."""
     batches = feed_batches(load_batches(spark, tables_dir), FEED)
     return backfill(subscription_dim(spark, tables_dir), subscription_feed(spark, tables_dir), batches, SUBSCRIPTION_SPEC)
+
+
+def subscription_dim_integrity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriptions breaking the history rules a merge relies on, per rule."""
+    return history.integrity_violations(subscription_dim(spark, tables_dir), KEYS, START, END, FLAG, HIGH_DATE)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tempora import MergeSpec, create_dimension, scd2_merge
 from tempora.operators import timeline
+from tempora.operators.history import integrity_violations
 from tempora.plans import customer, erasure, joined, named, specs, subscription
 from tempora.plans.runs import MergeTimeError, feed_batches
 from tempora.sources.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_DIM
@@ -174,3 +175,52 @@ def test_a_high_date_history_holds_instants(spark):
     batch = spark.createDataFrame([("a", 1)], "id string, v int")
     spec = MergeSpec(keys=("id",), tracked=("v",), high_date="9999-12-31 23:59:59")
     assert dict(create_dimension(batch, spec).dtypes)["valid_to"] == "timestamp"
+
+
+def test_fees_by_state_then_and_now(spark, odd):
+    versions = defaultdict(list)
+    for row in customer.customer_history_backfill(spark, odd).collect():
+        versions[row["customer_id"]].append(row)
+    order = lambda v: (v["valid_from"], v["valid_to"] or HIGH, *(null_first(v[a]) for a in CUSTOMER_ATTRIBUTES))
+    last = {key: max(own, key=order)["state"] for key, own in versions.items()}
+    totals = defaultdict(lambda: [0, 0.0, 0, 0.0])
+    months = [datetime(2022 + m // 12, m % 12 + 1, 1) for m in range(50)]
+    times = [F.col(c).cast("timestamp_ntz").alias(c) for c in ("effective_start", "effective_end")]
+    for sub in subscription.subscription_history_backfill(spark, odd).select("customer_id", "monthly_fee", *times).collect():
+        fee = sub["monthly_fee"] if sub["monthly_fee"] == sub["monthly_fee"] and sub["monthly_fee"] else 0.0
+        for month in months:
+            if sub["effective_start"] <= month < (sub["effective_end"] or datetime.max):
+                version = applying(versions[sub["customer_id"]], month)
+                for state, place in ((version and version["state"], 0), (last.get(sub["customer_id"]), 2)):
+                    totals[month, state][place] += 1
+                    totals[month, state][place + 1] += fee
+    got = {(r[0], r[1]): r[2:] for r in joined.subscription_fees_by_state(spark, odd).withColumn("month", F.col("month").cast("timestamp_ntz")).collect()}
+    assert got.keys() == totals.keys()
+    for key, row in totals.items():
+        assert got[key] == pytest.approx(row)
+
+
+def test_subscription_rules_count_the_rows_that_break_them(spark):
+    high, day = HIGH, lambda d: datetime(2024, 1, d)
+    rows = [
+        ("a", day(1), day(5), False), ("a", day(5), high, True),  # breaks no rule
+        ("b", day(1), None, True), ("b", day(3), high, True), ("b", day(3), high, True),
+        ("c", day(4), day(4), False), ("c", day(1), high, False), ("d", day(1), day(2), True),
+    ]
+    dim = spark.createDataFrame(rows, "k string, s timestamp_ntz, e timestamp_ntz, f boolean")
+    found = {(r["k"], r["rule"]): r["rows"] for r in integrity_violations(dim, ["k"], "s", "e", "f", "9999-12-31 23:59:59").collect()}
+    assert found == {
+        ("b", "multiple_active"): 3, ("b", "duplicate_row"): 2, ("b", "overlap"): 3, ("b", "null_end"): 1,
+        ("c", "no_active"): 2, ("c", "bad_interval"): 1, ("c", "open_not_active"): 1, ("d", "active_ended"): 1,
+    }
+
+
+def test_full_replay_report_adds_up(spark, sf0001):
+    report = customer.customer_merge_report_full_replay(spark, sf0001).orderBy("batch_id").collect()
+    before = customer.customer_dim(spark, sf0001).count()
+    for row in report:
+        assert row["rows_before"] == before
+        before = row["rows_after"]
+        assert before == row["rows_before"] + row["new_keys"] + row["changed_keys"]
+    assert before == customer.customer_history_backfill(spark, sf0001).count()
+    assert len(report) == customer.load_batches(spark, sf0001).where("feed_name = 'customer'").count()
