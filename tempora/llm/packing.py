@@ -4,8 +4,9 @@ Documents longer than a sequence are cut into full pieces and a rest. Pieces are
 dealt to tasks by hash; each task packs blocks of bounded size: best fit on
 descending lengths first, then a local search that exchanges pieces between
 underfull sequences. An exchange moves tokens from the emptier to the fuller
-sequence (one piece for none, one for one, or two for one), which raises the sum
-of squared fills, until the emptiest sequence is empty and can go.
+sequence (up to two pieces for none, one or two), which raises the sum of squared
+fills, until the emptiest sequence is empty and can go. All sequences with room
+take part, in their block first and then with those of other blocks.
 
 A null or empty text has the end mark alone and is packed like any other. Rows
 with the same id are packed each on their own. An empty table gives no rows.
@@ -14,7 +15,9 @@ with the same id are packed each on their own. An empty table gives no rows.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
+from itertools import combinations, groupby
 
 import numpy as np
 import pandas as pd
@@ -23,11 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempora.llm.bpe import encode_texts
+from tempora.llm.text import quoted, saved
 
 #: Pieces that one task packs together.
 BLOCK_PIECES = 100_000
-#: Bins among which the local search exchanges pieces.
-SEARCHED = 200
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -53,90 +55,118 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(giver: list[tuple[int, int]], taker: list[tuple[int, int]], room: int):
-    """The exchange that moves most tokens, at most ``room``, from ``giver`` to ``taker``.
-
-    Both are sorted lists of (length, piece). Returns (tokens moved, pieces
-    given, pieces taken back), or None when no exchange moves any.
-    """
-    best = None
-    lengths = [length for length, _ in taker]
-    for n, (length, _) in enumerate(giver):
-        if length <= room:
-            options = [([giver[n]], [])]
-        else:
-            k = bisect_left(lengths, length - room)  # the shortest piece that makes enough room
-            options = [([giver[n]], [taker[k]])] if k < len(taker) else []
-        for given, taken in options:
-            moved = length - sum(x for x, _ in taken)
-            if 0 < moved <= room and (best is None or moved > best[0]):
-                best = moved, given, taken
-    for back in taker:  # two of the giver's for one of the taker's
-        low, high = 0, len(giver) - 1
-        while low < high:
-            moved = giver[low][0] + giver[high][0] - back[0]
-            if moved > room:
-                high -= 1
-                continue
-            if moved > 0 and (best is None or moved > best[0]):
-                best = moved, [giver[low], giver[high]], [back]
-            low += 1
-    return best
-
-
-def _improve(bins: list[list], capacity: int) -> bool:
-    """Let the emptiest bin that can give tokens to fuller ones; False when none can.
-
-    A bin is a list of its fill and its sorted (length, piece) pairs; ``bins``
-    are sorted by fill.
-    """
-    for n, giver in enumerate(bins):
-        improved = False
-        for taker in reversed(bins[n + 1 :]):
-            while giver[1] and giver[0] <= taker[0] < capacity:
-                found = _exchange(giver[1], taker[1], capacity - taker[0])
-                if not found:
-                    break
-                moved, given, taken = found
-                for side, out, into in ((giver, given, taken), (taker, taken, given)):
-                    for item in out:
-                        side[1].remove(item)
-                    for item in into:
-                        insort(side[1], item)
-                giver[0] -= moved
-                taker[0] += moved
-                improved = True
-        if improved:
-            return True
-    return False
+def _offers(lengths: list[int]) -> dict[int, tuple[int, ...]]:
+    """The sums that none, one or two of a bin's pieces reach, each with their lengths."""
+    distinct, twice = set(lengths), {x for x, same in groupby(lengths) if len([*same]) > 1}
+    offers: dict[int, tuple[int, ...]] = {x + y: (x, y) for x, y in combinations(distinct, 2)}
+    return offers | {2 * x: (x, x) for x in twice} | {x: (x,) for x in distinct} | {0: ()}
+
+
+class OpenBins:
+    """Bins with room, found by the sums that their pieces reach, for exchanges among all of them."""
+
+    def __init__(self, bins: list[list[int]], lengths: list[int], capacity: int):
+        self.capacity = capacity
+        self.pieces = [sorted((lengths[p], p) for p in b) for b in bins]
+        self.fill = [sum(length for length, _ in b) for b in self.pieces]
+        self.offers: dict[int, dict[int, tuple[int, ...]]] = {}
+        self.reopen()
+
+    def reopen(self) -> None:
+        """Let every bin with pieces and room take part (again)."""
+        self.offers = {n: _offers([x for x, _ in self.pieces[n]]) for n, fill in enumerate(self.fill) if 0 < fill < self.capacity}
+        self.emptiest = [(self.fill[n], n) for n in self.offers]
+        heapify(self.emptiest)
+        # By sum, heaps of (fill, bin) that may hold outdated entries.
+        self.holders: list[list[tuple[int, int]]] = [[] for _ in range(self.capacity + 1)]
+        for entry in self.emptiest:
+            for total in self.offers[entry[1]]:
+                self.holders[total].append(entry)
+        self.room = np.zeros(self.capacity + 1, np.int64)  # the most room of an open bin that offers a sum
+        for total, heap in enumerate(self.holders):
+            heapify(heap)
+            self._look_again(total)
+
+    def _look_again(self, total: int) -> None:
+        heap = self.holders[total]
+        while heap and not (self._is_open(heap[0]) and total in self.offers[heap[0][1]]):
+            heappop(heap)
+        self.room[total] = self.capacity - heap[0][0] if heap else 0
+
+    def _is_open(self, entry: tuple[int, int]) -> bool:
+        fill, number = entry
+        return number in self.offers and self.fill[number] == fill
+
+    def next_giver(self) -> int | None:
+        """The emptiest open bin, closed so that it takes no more."""
+        while self.emptiest:
+            entry = heappop(self.emptiest)
+            if self._is_open(entry):
+                for total in self.offers.pop(entry[1]):
+                    self._look_again(total)
+                return entry[1]
+        return None
+
+    def give(self, giver: int) -> bool:
+        """Make the exchange that moves most tokens from ``giver`` to an open bin; False when there is none."""
+        own = _offers([x for x, _ in self.pieces[giver]])
+        sums = np.array([*own])
+        back = np.flatnonzero(self.room)
+        moved = sums[:, None] - back
+        moved[(moved > self.room[back]) | (moved < 0)] = 0
+        if not moved.any():
+            return False
+        row, column = divmod(int(moved.argmax()), len(back))
+        given, returned, tokens = int(sums[row]), int(back[column]), int(moved[row, column])
+        taker = self.holders[returned][0][1]
+        before = self.offers.pop(taker)
+        for source, target, lengths in ((giver, taker, own[given]), (taker, giver, before[returned])):
+            for length in lengths:
+                insort(self.pieces[target], self.pieces[source].pop(bisect_left(self.pieces[source], (length, -1))))
+        self.fill[giver] -= tokens
+        self.fill[taker] += tokens
+        after = {}
+        if self.fill[taker] < self.capacity:
+            after = self.offers[taker] = _offers([x for x, _ in self.pieces[taker]])
+            heappush(self.emptiest, (self.fill[taker], taker))
+            for total in after:
+                heappush(self.holders[total], (self.fill[taker], taker))
+        for total in before.keys() | after.keys():
+            self._look_again(total)
+        return True
 
 
 def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """``bins`` after the local search, without those that it emptied.
 
-    The search works on the ``SEARCHED`` emptiest bins, which hold the room that
-    could make one superfluous, and ends when no fewer bins can do.
+    In turn, the emptiest bin gives what it can to the fuller ones. The search
+    ends when no bin can give any more, or no fewer bins can do.
     """
     least = -(-sum(lengths) // capacity)
-    filled = sorted(([sum(lengths[p] for p in b), sorted((lengths[p], p) for p in b)] for b in bins), key=lambda b: b[0])
-    searched = filled[:SEARCHED]
-    for _ in range(10 * SEARCHED):
-        if len(filled) <= least or not _improve(searched, capacity):
-            break
-        filled = sorted((b for b in filled if b[1]), key=lambda b: b[0])
-        searched = filled[:SEARCHED]
-    return [[p for _, p in b[1]] for b in filled]
+    search, left, moving = OpenBins(bins, lengths, capacity), len(bins), True
+    while moving and left > least:
+        moving = False
+        while left > least and (giver := search.next_giver()) is not None:
+            while search.fill[giver] and search.give(giver):
+                moving = True
+            left -= not search.fill[giver]
+        search.reopen()
+    return [[p for _, p in held] for held in search.pieces if held]
 
 
 def _blocks(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Blocks of about ``size`` rows; rows that follow each other with one sequence_id stay together."""
     held: list[pd.DataFrame] = []
     rows = 0
     for frame in frames:
         held.append(frame)
         rows += len(frame)
         if rows >= size:
-            yield pd.concat(held, ignore_index=True)
-            held, rows = [], 0
+            block = pd.concat(held, ignore_index=True)
+            last = (block["sequence_id"] == block["sequence_id"].iloc[-1]).to_numpy()
+            if not last.all():
+                yield block[~last].reset_index(drop=True)
+            held, rows = [block[last]], int(last.sum())
     if rows:
         yield pd.concat(held, ignore_index=True)
 
@@ -146,29 +176,46 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, block_pieces: int = BLO
 
     ``pieces`` needs a column ``length`` of 1 to ``capacity``. Places in a
     sequence are gapless from 0. Sequence ids are unique, not consecutive.
+    Sequences that have room when their block is packed meet those of other
+    blocks in a second search.
     """
-
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        next_id = TaskContext.get().partitionId() << 40
-        for block in _blocks(frames, block_pieces):
-            lengths = block["length"].tolist()
-            bins = empty_bins(best_fit(lengths, capacity), lengths, capacity)
-            order = np.concatenate([np.array(b) for b in bins])
-            sizes = np.array([len(b) for b in bins])
-            sorted_lengths = block["length"].to_numpy()[order]
-            ends = np.cumsum(sorted_lengths)
-            starts = ends - sorted_lengths
-            first = np.repeat(starts[np.cumsum(sizes) - sizes], sizes)
-            yield block.iloc[order].assign(
-                sequence_id=next_id + np.repeat(np.arange(len(bins)), sizes), offset=starts - first
-            )
-            next_id += len(bins)
-
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name not in ("sequence_id", "offset")]
+    schema = ", ".join([*kept, "sequence_id bigint", "offset bigint", "__room bigint"])
+
+    def pack(first_id: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            next_id = first_id + (TaskContext.get().partitionId() << 40)
+            for block in _blocks(frames, block_pieces):
+                lengths = block["length"].tolist()
+                if first_id:
+                    ids = block["sequence_id"].to_numpy()
+                    bins = [b.tolist() for b in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(ids)) + 1)]
+                else:
+                    bins = best_fit(lengths, capacity)
+                bins = empty_bins(bins, lengths, capacity)
+                order = np.concatenate([np.array(b) for b in bins])
+                sizes = np.array([len(b) for b in bins])
+                sorted_lengths = block["length"].to_numpy()[order]
+                ends = np.cumsum(sorted_lengths)
+                starts = ends - sorted_lengths
+                first, last = np.cumsum(sizes) - sizes, np.cumsum(sizes) - 1
+                yield block.iloc[order].assign(
+                    sequence_id=next_id + np.repeat(np.arange(len(bins)), sizes),
+                    offset=starts - np.repeat(starts[first], sizes),
+                    __room=np.repeat(capacity - ends[last] + starts[first], sizes),
+                )
+                next_id += len(bins)
+
+        return packed
+
     dealt = pieces.drop("sequence_id", "offset")
-    keys = [c for c in dealt.columns]
+    keys = [quoted(c) for c in dealt.columns]
     dealt = dealt.repartition(F.xxhash64(*keys)).sortWithinPartitions(*keys)
-    return dealt.mapInPandas(pack, ", ".join([*kept, "sequence_id bigint", "offset bigint"]))
+    # Each piece is its own group until it has a place.
+    single = dealt.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long"), "__room": F.lit(0).cast("long")})
+    packed = saved(single.mapInPandas(pack(0), schema))
+    rests = packed.where("__room > 0").repartition(F.xxhash64("sequence_id")).sortWithinPartitions("sequence_id", "offset")
+    return packed.where("__room = 0").unionByName(rests.mapInPandas(pack(1 << 62), schema)).drop("__room")
 
 
 def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

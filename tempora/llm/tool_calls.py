@@ -143,7 +143,9 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         .join(first.select("conv_id", "call_id", F.struct("turn", "text", "tool", "after_id").alias("first")), ["conv_id", "call_id"])
         .join(answered, ["conv_id", "call_id"], "left")
     )
-    joined = rows.join(known, ["conv_id", "call_id"], "left")
+    # Only calls and results have something to join; the other messages of a long conversation would all meet under one key.
+    can_link = F.col("role").isin("call", "result") & F.col("call_id").isNotNull()
+    joined = rows.where(can_link).join(known, ["conv_id", "call_id"], "left").unionByName(rows.where(~can_link), allowMissingColumns=True)
     is_first = F.struct("turn", "text", "tool", "after_id").eqNullSafe(F.col("first"))
     link = (
         F.when(is_call & (F.col("first").isNull() | ~is_first), "repeated")

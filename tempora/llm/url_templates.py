@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -67,61 +68,74 @@ def _differs(part: Column, part_of: Column, rest: Column, rest_of: Column) -> Co
     return F.when((part_of == 0) | (rest_of == 0), True).otherwise(gap > 1.96 * error)
 
 
-def learn_templates(
-    labelled: DataFrame, levels: int = 3, least_pages: int = 20, strength: float = 4.0
-) -> DataFrame:
-    """The template and smoothed purity of every shape of path.
+def learn_templates(labelled: DataFrame, least_pages: int = 20, strength: float = 4.0) -> DataFrame:
+    """The template and smoothed purity of every shape of path: (host, shapes, template, purity).
+
+    ``labelled`` has columns host, shapes (an array, one shape for each segment)
+    and verdict (``block``, ``allow`` or null). ``purity`` is the share of
+    blocked pages among the template's labelled ones, drawn towards the overall
+    share (a half at most) by ``strength`` pages; null without labelled ones.
 
-    ``labelled`` has columns host, path shapes s0 to s<levels - 1>, and verdict
-    (``block``, ``allow`` or null). Returns host, the shapes, the template's
-    segments t0 to t<levels - 1>, and ``purity``: the share of blocked pages
-    among the template's labelled ones, drawn towards the overall share (a half
-    at most) by ``strength`` pages; null without labelled ones.
+    The tree grows by one level a round, for as long as a branch has
+    ``least_pages`` pages and more than one shape.
     """
-    shapes = [f"s{k}" for k in range(levels)]
-    counts = saved(
-        labelled.groupBy("host", *shapes).agg(
-            F.count("*").cast("double").alias("n"),
-            F.count("verdict").cast("double").alias("known"),
-            F.count_if(F.col("verdict") == "block").cast("double").alias("bad"),
-        )
+    counts = labelled.groupBy("host", "shapes").agg(
+        F.count("*").cast("double").alias("n"),
+        F.count("verdict").cast("double").alias("known"),
+        F.count_if(F.col("verdict") == "block").cast("double").alias("bad"),
     )
-    figures = ["n", "known", "bad", "going_on"]
-    tree = counts
-    for k in range(levels):
-        parent, branch = ["host", *(f"t{i}" for i in range(k))], f"s{k}"
-        follows = F.col(f"s{k + 1}") != "" if k + 1 < levels else F.lit(False)
-        branches = (
-            tree.withColumn("going_on", F.when(follows, F.col("n")).otherwise(0.0))
-            .groupBy(*parent, branch)
-            .agg(*(F.sum(f).alias(f) for f in figures))
+    growing = counts = saved(counts.withColumn("template", F.array().cast("array<string>")))
+    figures, finished, level = ["n", "known", "bad", "going_on", "kinds"], [], 0
+    while not growing.isEmpty():
+        rows = growing.select(
+            "*",
+            F.coalesce(F.get("shapes", F.lit(level)), F.lit("")).alias("branch"),
+            F.when(F.size("shapes") > level + 1, F.col("n")).otherwise(0.0).alias("going_on"),
+            F.lit(1).alias("kinds"),
         )
-        totals = branches.groupBy(*parent).agg(*(F.sum(f).alias(f"all_{f}") for f in figures))
-        other = {f: F.col(f"all_{f}") - F.col(f) for f in figures}
-        same_depth = ~_differs(F.col("going_on"), F.col("n"), other["going_on"], other["n"])
-        same_verdicts = ~_differs(F.col("bad"), F.col("known"), other["bad"], other["known"])
-        few = F.col("n") < least_pages
+        branches = rows.groupBy("host", "template", "branch").agg(*(F.sum(f).alias(f"own_{f}") for f in figures))
+        totals = branches.groupBy("host", "template").agg(*(F.sum(f"own_{f}").alias(f"all_{f}") for f in figures))
+        own = {f: F.col(f"own_{f}") for f in figures}
+        other = {f: F.col(f"all_{f}") - own[f] for f in figures}
+        same_depth = ~_differs(own["going_on"], own["n"], other["going_on"], other["n"])
+        same_verdicts = ~_differs(own["bad"], own["known"], other["bad"], other["known"])
+        few = own["n"] < least_pages
         alike = F.when(F.col("all_known") == 0, few | same_depth).otherwise(
-            (F.col("known") > 0) & (few | (same_depth & same_verdicts))
+            (own["known"] > 0) & (few | (same_depth & same_verdicts))
         )
-        general = (F.col(branch) != "") & alike
-        chosen = branches.join(totals, parent).select(
-            *parent, branch, F.when(general, WILDCARD).otherwise(F.col(branch)).alias(f"t{k}")
+        chosen = branches.join(totals, ["host", "template"]).select(
+            "host", "template", "branch", "all_n", "all_known", "all_kinds", F.when(alike, WILDCARD).otherwise(F.col("branch")).alias("segment")
         )
-        tree = tree.join(chosen, [*parent, branch])
-    template = ["host", *(f"t{k}" for k in range(levels))]
+        ended = F.col("branch") == ""
+        too_few = F.col("all_n") < least_pages
+        rest = F.slice("shapes", level + 1, F.greatest(F.size("shapes") - level, F.lit(0)))
+        general = too_few & (F.col("all_kinds") > 1) & ((F.col("all_known") == 0) | (F.col("known") > 0))
+        added = (
+            F.when(ended, F.array().cast("array<string>"))
+            .when(general, F.array(F.lit(WILDCARD)))
+            .when(too_few | (F.col("all_kinds") == 1), rest)
+            .otherwise(F.array("segment"))
+        )
+        grown = saved(
+            rows.join(chosen, ["host", "template", "branch"]).select(
+                *(c for c in counts.columns if c != "template"),
+                F.concat("template", added).alias("template"),
+                (ended | too_few | (F.col("all_kinds") == 1)).alias("finished"),
+            )
+        )
+        finished.append(grown.where("finished").drop("finished"))
+        growing = grown.where("not finished").drop("finished")
+        level += 1
+    tree = reduce(DataFrame.unionByName, finished) if finished else counts
     overall = counts.agg((F.sum("bad") / F.sum("known")).alias("share")).first()["share"] or 0.0
     smoothed = (F.sum("bad") + strength * min(overall, 0.5)) / (F.sum("known") + strength)
-    purity = F.when(F.sum("known") > 0, smoothed)
-    return tree.join(tree.groupBy(*template).agg(purity.alias("purity")), template).select(
-        "host", *shapes, *template[1:], "purity"
-    )
+    purity = tree.groupBy("host", "template").agg(F.when(F.sum("known") > 0, smoothed).alias("purity"))
+    return tree.join(purity, ["host", "template"]).select("host", "shapes", F.concat_ws("/", "template").alias("template"), "purity")
 
 
 def filter_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
-    levels: int = 3,
     reject_from: float = 0.9,
     id_column: str = "page_id",
     url_column: str = "url",
@@ -134,14 +148,10 @@ def filter_urls(
     host, path = host_and_path(quoted(url_column).cast("string"))
     parsed = pages.select(quoted(id_column), host.alias("host"), path.alias("path"))
     rule, fixed = fitting_rule(F.col("host"), F.col("path"), rules)
-    segments = F.split(F.regexp_replace("path", "^/", ""), "/", levels)
-    shaped = [F.coalesce(shape(F.get(segments, F.lit(k))), F.lit("")).alias(f"s{k}") for k in range(levels)]
-    judged = parsed.select("*", rule.alias("rule"), fixed.alias("verdict"), *shaped)
-    shapes = [f"s{k}" for k in range(levels)]
-    known = learn_templates(judged.select("host", *shapes, "verdict"), levels)
-    template = F.concat_ws("/", *(F.nullif(f"t{k}", F.lit("")) for k in range(levels)))
-    known = known.select("host", *shapes, template.alias("template"), "purity")
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
+    judged = parsed.select("*", rule.alias("rule"), fixed.alias("verdict"), F.transform(segments, shape).alias("shapes"))
+    known = learn_templates(judged.select("host", "shapes", "verdict"))
     learned = F.when(F.col("purity") >= reject_from, "block").otherwise("allow")
-    return judged.join(known, ["host", *shapes], "left").select(
+    return judged.join(known, ["host", "shapes"], "left").select(
         quoted(id_column), "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"), "template", "purity"
     )
