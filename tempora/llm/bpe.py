@@ -66,8 +66,7 @@ class FragmentCodec:
             raise ValueError(f"{path}: special tokens are expected to hold <|")
         self.pretokens = regex.compile(definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.tokens = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        self.fragments = Memo(self._encode_pretoken)
-        self.words = Memo(self._encode_word)
+        self.words = Memo(self._encode_word, size=300_000)
 
     def fragments_of(self, pretoken: str) -> list[str]:
         """``pretoken`` cut between the symbols of every pair that no token holds."""
@@ -77,15 +76,21 @@ class FragmentCodec:
         return [pretoken[a:b] for a, b in zip([0, *cuts], [*cuts, len(pretoken)])]
 
     def _encode_pretoken(self, pretoken: str) -> bytes:
-        *inner, last = self.fragments_of(pretoken.encode().decode("latin-1").translate(SYMBOL_OF_BYTE))
+        # Printable ASCII stands for itself.
+        symbols = pretoken if pretoken.isascii() else pretoken.encode().decode("latin-1").translate(SYMBOL_OF_BYTE)
+        *inner, last = self.fragments_of(symbols)
         ids = [token.id for fragment in inner for token in self.inner.tokenize(fragment)]
         ids += [token.id for token in self.final.tokenize(last)]
         return pack(f"<{len(ids)}I", *ids)
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if "<|" not in text and text.isprintable() and (text.isascii() or max(text) < COMPOSED_UNTIL):
-            return b"".join([self.fragments[pretoken] for pretoken in self.pretokens(text.lower())])
+        lowered = text.lower()
+        if "<|" not in text and text.isprintable() and (text.isascii() or max(text + lowered) < COMPOSED_UNTIL):
+            pretokens = self.pretokens(lowered)
+            if pretokens == [text]:
+                return self._encode_pretoken(text)
+            return b"".join([self.words[pretoken.encode()] for pretoken in pretokens])
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
