@@ -43,7 +43,7 @@ from tempora.plans.runs import (
     time_violations,
 )
 from tempora.sources.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_DIM, CUSTOMER_FEED, CUSTOMER_STAGING
-from tempora.sources.store import SEG_CURRENT, SEG_SETTLED, SEGMENT, SEGMENTED, HistoryStore, VersionedTable, new_run_root, open_history
+from tempora.sources.store import SEG_CURRENT, SEG_OPENED, SEG_SETTLED, SEGMENTED, HistoryStore, VersionedTable, new_run_root, open_history
 from tempora.sources.tables import read_table, table_path
 from tempora.spec import MergeSpec
 
@@ -505,9 +505,10 @@ def customer_merge_report_full_replay(spark: SparkSession, tables_dir: str, stat
     for entry in store.entries():
         if entry["layout"] != SEGMENTED:
             continue
-        stored = dict(map(tuple, spark.read.parquet(entry["location"]).groupBy(SEGMENT).count().collect()))
+        stored, d = store.segment_counts(entry["location"]), json.loads(entry["detail"])
         settled += stored.get(SEG_SETTLED, 0)
-        after, d = settled + stored.get(SEG_CURRENT, 0), json.loads(entry["detail"])
+        # A batch that stored its changes only adds the versions it opened; those it closed were there before.
+        after = settled + stored.get(SEG_CURRENT, 0) if d.get("snapshot", True) else before + stored.get(SEG_OPENED, 0)
         counts = (d[c] for c in ("source_rows", "null_key_rows", "new_keys", "changed_keys", "unchanged_keys", "closed_missing"))
         rows.append((entry["batch_id"], d["batch_kind"], datetime.fromisoformat(d["effective_at"]), *counts, before, after))
         before = after

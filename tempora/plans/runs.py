@@ -5,11 +5,14 @@ batches came before:
 
 1. one aggregate over the batch (row count, NULL-key rows), whose row count is
    the proven bound that decides whether the batch's keys are broadcast;
-2. one aggregate over the persisted change set (keys per action);
-3. one write of the closed rows and the new current snapshot, with the closing
-   counts collected by ``DataFrame.observe`` during the same pass;
+2. one scan of the current rows, which keeps those of the batch's keys;
+3. one write of the rows it closes and the versions it opens, with the counts
+   collected by ``DataFrame.observe`` during the same pass;
 4. one small append to the progress log, made only after the write committed.
 
+Full snapshots, and one batch in a dozen, write all current rows instead of the
+opened versions alone, so what a batch has to read stays bounded.
+
 A stop between 3 and 4 leaves an orphan location that the log never names, and
 the batch is applied again on restart. Re-applying a batch that completed is
 harmless anyway: every winner then equals the current version it opened.
@@ -29,19 +32,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tempora.functions.timestamps import timestamp_literal
 from tempora.operators.current import current_rows
-from tempora.operators.winners import NULL_KEY, REPEATED_KEY
+from tempora.operators.winners import NULL_KEY, REPEATED_KEY, split_null_keys
 from tempora.plans.merge import (
     CLOSE_REASON,
     CLOSED_MISSING,
     broadcast_row_limit,
     KIND,
     KIND_CURRENT,
+    KIND_OPENED,
     MergeResult,
     batch_stats,
     scd2_merge,
 )
 from tempora.sources.store import (
     SEG_CURRENT,
+    SEG_OPENED,
     SEG_SETTLED,
     SEGMENT,
     SEGMENTED,
@@ -115,9 +120,13 @@ def _observe_touched(result: MergeResult, obs: Observation) -> DataFrame:
     )
 
 
-def _segmented_output(result: MergeResult, obs: Observation) -> DataFrame:
-    segment = F.when(F.col(CLOSE_REASON).isNotNull(), F.lit(SEG_SETTLED)).otherwise(F.lit(SEG_CURRENT))
-    return _observe_touched(result, obs).withColumn(SEGMENT, segment).drop(CLOSE_REASON, KIND)
+def _segmented_output(result: MergeResult, obs: Observation, snapshot: bool) -> DataFrame:
+    """What a batch stores: the rows it closed, and all current rows or only those it opened."""
+    closed, touched = F.col(CLOSE_REASON).isNotNull(), _observe_touched(result, obs)
+    if not snapshot:
+        touched = touched.where(closed | (F.col(KIND) == KIND_OPENED))
+    segment = F.when(closed, F.lit(SEG_SETTLED)).otherwise(F.lit(SEG_CURRENT if snapshot else SEG_OPENED))
+    return touched.withColumn(SEGMENT, segment).drop(CLOSE_REASON, KIND)
 
 
 def _action_counts(obs: Observation) -> dict[str, int]:
@@ -135,39 +144,51 @@ def apply_batch(
     quarantine: bool = True,
     stats: dict[str, int] | None = None,
 ) -> Row:
-    """Apply one batch to the store's current snapshot and log it.
+    """Apply one batch to the store's current rows and log it.
 
     ``stats``: the batch's ``source_rows`` and ``null_key_rows`` when already
     known (a replay counts all its batches in one job); counted here otherwise.
     Raises before writing when a current version starts at or after the batch's
     effective time.
     """
-    current = store.current_rows(spec.current_column)
-    check_merge_time(current, spec, batch.effective_at)
+    state = store.state()
+    # After an earlier batch, every current version starts at its effective time at the latest.
+    if not state.last or batch.effective_at <= datetime.fromisoformat(state.last["effective_at"]):
+        check_merge_time(store.current_rows(spec.current_column), spec, batch.effective_at)
     stats = stats if stats is not None else batch_stats(source, spec.keys)
     broadcast_rows = broadcast_row_limit(store.spark) if broadcast_rows is None else broadcast_rows
+    small = stats["source_rows"] <= broadcast_rows
+    snapshot = spec.expire_missing or state.snapshot_due
+    if snapshot:
+        current = store.current_rows(spec.current_column)
+    else:
+        source = source.persist(StorageLevel.MEMORY_AND_DISK)
+        keys = split_null_keys(source, spec.keys)[0].select(*spec.keys).distinct()
+        current = store.current_rows(spec.current_column, F.broadcast(keys) if small else keys.hint("shuffle_hash"))
+    before = state.last["current_after"] if state.last else None
+    if before is None and not snapshot:
+        before = store.current_rows(spec.current_column).count()
     actions = Observation(f"actions-{batch.batch_id}")
+    # Cut to the batch's keys, the current rows are too few to be worth a broadcast.
     result = scd2_merge(
-        current,
-        source,
-        spec,
-        batch.effective_at,
-        small_batch=stats["source_rows"] <= broadcast_rows,
-        action_observation=actions,
+        current, source, spec, batch.effective_at, small_batch=small and snapshot, action_observation=actions
     )
     changes = result.change_set.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         obs = Observation(f"batch-{batch.batch_id}")
         location = store.new_location(f"b{batch.batch_id}")
-        _segmented_output(result, obs).write.mode("errorifexists").partitionBy(SEGMENT).parquet(location)
+        _segmented_output(result, obs, snapshot).write.mode("errorifexists").partitionBy(SEGMENT).parquet(location)
         metrics = obs.get
         counts = _action_counts(actions)
+        rejected_rows = None
+        if quarantine and (stats["null_key_rows"] or spec.repeated_keys != "latest"):
+            result.rejected.write.mode("errorifexists").parquet(location + "-quarantine")
+            rejected_rows = True
     finally:
         changes.unpersist()
-    rejected_rows = None
-    if quarantine and (stats["null_key_rows"] or spec.repeated_keys != "latest"):
-        result.rejected.write.mode("errorifexists").parquet(location + "-quarantine")
-        rejected_rows = True
+        if not snapshot:
+            source.unpersist()
+    before = int(metrics["current_before"]) if snapshot else before
     detail = {
         "batch_kind": batch.batch_kind,
         "effective_at": batch.effective_at.isoformat(sep=" ") if isinstance(batch.effective_at, datetime) else str(batch.effective_at),
@@ -175,8 +196,11 @@ def apply_batch(
         **counts,
         "closed": int(metrics["closed"]),
         "closed_missing": int(metrics["closed_missing"]),
-        "current_after": int(metrics["current_before"]) - int(metrics["closed"]) + counts["new_keys"] + counts["changed_keys"],
+        "current_after": before - int(metrics["closed"]) + counts["new_keys"] + counts["changed_keys"],
         "quarantine": bool(rejected_rows),
+        "snapshot": snapshot,
+        "keys": list(spec.keys),
+        "start_column": spec.start_column,
     }
     return store.append_entry(SEGMENTED, location, batch.batch_id, detail)
 

@@ -30,11 +30,11 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tempora.functions.columns import col
+from tempora.functions.columns import col, cols
 from tempora.operators.current import is_current
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
@@ -58,6 +58,10 @@ SEGMENTED = "segmented"
 SEGMENT = "__segment"
 SEG_CURRENT = "current"
 SEG_SETTLED = "settled"
+SEG_OPENED = "opened"
+
+#: After so many batches that wrote only their changes, the next writes all current rows.
+CHANGES_PER_SNAPSHOT = 11
 
 
 def work_root(spark: SparkSession) -> str:
@@ -182,60 +186,98 @@ class HistoryState:
     """Where a history stands after its last logged batch.
 
     ``settled``: locations holding rows that are no longer current, which no
-    later batch can change. ``current``: where the current rows are.
+    later batch can change. ``current``: where all current rows were last written.
+    ``opened``: locations of the versions opened since, which take the place of
+    their keys' earlier current rows. ``last``: the last batch's log details,
+    empty when none was applied to the base.
     """
 
     base: str | None
     base_layout: str
     settled: list[str]
     current: str | None
+    opened: list[str]
     last_batch: int | None
+    last: dict
+
+    @property
+    def snapshot_due(self) -> bool:
+        """Whether the next batch should write all current rows, not only its changes."""
+        return (self.base_layout == EMPTY and self.current is None) or len(self.opened) >= CHANGES_PER_SNAPSHOT
 
 
 class HistoryStore(VersionedTable):
-    """A history kept as an immutable settled part plus a current snapshot.
+    """A history kept as an immutable settled part plus its current rows.
 
     The base entry names a whole dimension (or an empty one). Each batch then
-    writes one location with two segments: rows it closed (``settled``) and the
-    complete set of current rows after it (``current``). Only the current
-    snapshot is read by the next batch, so the work per batch is bounded by the
-    number of live keys and the batch size, not by the length of the history.
+    writes one location with the rows it closed (``settled``) and either the
+    versions it opened (``opened``) or, for full snapshots and now and then in
+    between, the complete set of current rows after it (``current``). So a batch
+    writes what it changes, and reads no more than the current rows and the
+    changes of a bounded number of batches, however long the history is.
     """
 
     def state(self) -> HistoryState:
-        base, layout, settled, current, last = None, EMPTY, [], None, None
+        base, layout, settled, current, opened, last_batch, last = None, EMPTY, [], None, [], None, {}
         for e in self.entries():
             if e["layout"] in (PLAIN, EMPTY):
-                base, layout, settled, current = e["location"], e["layout"], [], None
+                base, layout, settled, current, opened, last = e["location"], e["layout"], [], None, [], {}
             else:
-                settled.append(e["location"])
-                current = e["location"]
+                last = json.loads(e["detail"])
+                if last["closed"]:
+                    settled.append(e["location"])
+                if last.get("snapshot", True):
+                    current, opened = e["location"], []
+                elif last["new_keys"] + last["changed_keys"]:
+                    opened.append(e["location"])
             if e["batch_id"] is not None:
-                last = e["batch_id"]
-        return HistoryState(base, layout, settled, current, last)
+                last_batch = e["batch_id"]
+        return HistoryState(base, layout, settled, current, opened, last_batch, last)
 
     def _segment(self, location: str, segment: str) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(SEGMENT, StringType(), True)])
         df = self.spark.read.schema(schema).parquet(location)
         return df.where(F.col(SEGMENT) == segment).drop(SEGMENT)
 
-    def current_rows(self, flag: str) -> DataFrame:
-        """The current rows after the last logged batch."""
+    def _segments(self, locations: list[str], segment: str) -> DataFrame:
+        """One segment of many locations that all have it, in one scan."""
+        return self.spark.read.schema(self.schema).parquet(*(f"{location}/{SEGMENT}={segment}" for location in locations))
+
+    def segment_counts(self, location: str) -> dict[str, int]:
+        """Rows stored in each segment of one batch's location."""
+        schema = StructType([*self.schema.fields, StructField(SEGMENT, StringType(), True)])
+        stored = self.spark.read.schema(schema).parquet(location)
+        return {r[SEGMENT]: r["count"] for r in stored.groupBy(SEGMENT).count().collect()}
+
+    def current_rows(self, flag: str, among: DataFrame | None = None) -> DataFrame:
+        """The current rows after the last logged batch; with ``among``, only those of the keys in it."""
         st = self.state()
-        if st.current is not None:
-            return self._segment(st.current, SEG_CURRENT)
-        return self.read_location(st.base).where(is_current(flag))
+        rows = self._segment(st.current, SEG_CURRENT) if st.current else self.read_location(st.base).where(is_current(flag))
+        if st.opened:
+            opened = self._segments(st.opened, SEG_OPENED).withColumn("__opened", F.lit(True))
+            rows = rows.withColumn("__opened", F.lit(False)).unionByName(opened)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        if st.opened:
+            # A key's versions start one after the other, and each opened one replaced all before it.
+            # Partitioned by an expression too: Spark 4.1 may leave out a later repartition by the keys where
+            # both sides of a union had it, although their partitions were merged differently since.
+            keys = cols(st.last["keys"])
+            start, per_key = col(st.last["start_column"]), Window.partitionBy(F.xxhash64(*keys), *keys)
+            latest = F.max(F.when(F.col("__opened"), start)).over(per_key)
+            rows = rows.withColumn("__latest", latest).where(F.col("__latest").isNull() | (start == F.col("__latest")))
+        return rows.select(*cols(self.schema.names))
 
     def read_history(self, flag: str) -> DataFrame:
         """The whole history after the last logged batch."""
         st = self.state()
         base = self.read_location(st.base)
-        if st.current is None:
+        if not st.last:
             return base
         out = base.where(~is_current(flag))
-        for location in st.settled:
-            out = out.unionByName(self._segment(location, SEG_SETTLED))
-        return out.unionByName(self._segment(st.current, SEG_CURRENT))
+        if st.settled:
+            out = out.unionByName(self._segments(st.settled, SEG_SETTLED))
+        return out.unionByName(self.current_rows(flag))
 
     def start(self, base: str | None, batch_id: int | None = None) -> Row:
         """Log the starting dimension: a stored table's location, or empty."""
