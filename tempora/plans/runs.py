@@ -10,6 +10,9 @@ batches came before:
    collected by ``DataFrame.observe`` during the same pass;
 4. one small append to the progress log, made only after the write committed.
 
+A replay computes up to a dozen waiting batches in one pass over the current rows
+(:mod:`tempora.plans.backlog`), then publishes and logs them one by one.
+
 Full snapshots, and one batch in a dozen, write all current rows instead of the
 opened versions alone, so what a batch has to read stays bounded.
 
@@ -33,6 +36,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tempora.functions.timestamps import timestamp_literal
 from tempora.operators.current import current_rows
 from tempora.operators.winners import NULL_KEY, REPEATED_KEY, split_null_keys
+from tempora.plans.backlog import BATCH, can_merge_together, merge_together
 from tempora.plans.merge import (
     CLOSE_REASON,
     CLOSED_MISSING,
@@ -45,6 +49,7 @@ from tempora.plans.merge import (
     scd2_merge,
 )
 from tempora.sources.store import (
+    CHANGES_PER_SNAPSHOT,
     SEG_CURRENT,
     SEG_OPENED,
     SEG_SETTLED,
@@ -189,20 +194,87 @@ def apply_batch(
         if not snapshot:
             source.unpersist()
     before = int(metrics["current_before"]) if snapshot else before
-    detail = {
+    after = before - int(metrics["closed"]) + counts["new_keys"] + counts["changed_keys"]
+    closings = {"closed": int(metrics["closed"]), "closed_missing": int(metrics["closed_missing"]), "current_after": after}
+    return store.append_entry(
+        SEGMENTED, location, batch.batch_id,
+        _detail(batch, spec, {**stats, **counts, **closings, "quarantine": bool(rejected_rows), "snapshot": snapshot}),
+    )
+
+
+def _detail(batch: Batch, spec: MergeSpec, figures: dict) -> dict:
+    """What the log keeps of an applied batch."""
+    at = batch.effective_at
+    return {
         "batch_kind": batch.batch_kind,
-        "effective_at": batch.effective_at.isoformat(sep=" ") if isinstance(batch.effective_at, datetime) else str(batch.effective_at),
-        **stats,
-        **counts,
-        "closed": int(metrics["closed"]),
-        "closed_missing": int(metrics["closed_missing"]),
-        "current_after": before - int(metrics["closed"]) + counts["new_keys"] + counts["changed_keys"],
-        "quarantine": bool(rejected_rows),
-        "snapshot": snapshot,
+        "effective_at": at.isoformat(sep=" ") if isinstance(at, datetime) else str(at),
+        **figures,
         "keys": list(spec.keys),
         "start_column": spec.start_column,
     }
-    return store.append_entry(SEGMENTED, location, batch.batch_id, detail)
+
+
+def apply_together(store: HistoryStore, feed: DataFrame, batches: list[Batch], spec: MergeSpec, stats: dict[int, dict]) -> list[Row]:
+    """Apply several batches with ascending effective times; each is published and logged by itself.
+
+    What they store is computed in one pass over the current rows. Only the last
+    may be a full snapshot, which ``spec.expire_missing`` then tells. A stop before
+    the first is logged repeats the pass, a later one the batches not logged.
+    """
+    state, first, last = store.state(), batches[0], batches[-1]
+    current = store.current_rows(spec.current_column)
+    if not state.last or first.effective_at <= datetime.fromisoformat(state.last["effective_at"]):
+        check_merge_time(current, spec, first.effective_at)
+    snapshot = spec.expire_missing or state.snapshot_due or len(state.opened) + len(batches) > CHANGES_PER_SNAPSHOT
+    label = f"b{first.batch_id}-b{last.batch_id}"
+    actions, closings = Observation(f"actions-{label}"), Observation(f"closings-{label}")
+    effective = [(b.batch_id, b.effective_at) for b in batches]
+    sent = feed.where(F.col("batch_id").isin([b.batch_id for b in batches]))
+    stored, rejected = merge_together(current, sent, effective, spec, actions, closings, snapshot=snapshot)
+    location = store.new_location(label)
+    stored.write.mode("errorifexists").partitionBy(BATCH, SEGMENT).parquet(location)
+    counted, before = {**actions.get, **closings.get}, int(closings.get["current_before"])
+    set_aside = set()
+    if spec.repeated_keys != "latest" or any(stats[b.batch_id]["null_key_rows"] for b in batches):
+        rejected.write.mode("errorifexists").partitionBy(BATCH).parquet(location + "-quarantine")
+        kept = store.spark.read.schema(rejected.schema).parquet(location + "-quarantine")
+        set_aside = {r[BATCH] for r in kept.select(BATCH).distinct().collect()}
+    entries = []
+    for batch in batches:
+        n = batch.batch_id
+        new, changed, unchanged, closed = (int(counted[f"{name}_{n}"]) for name in ("new", "changed", "unchanged", "closed"))
+        before += new + changed - closed
+        whole = snapshot and batch is last
+        figures = {
+            **stats[n], "new_keys": new, "changed_keys": changed, "unchanged_keys": unchanged, "closed": closed,
+            "closed_missing": int(counted["closed_missing"]) if batch is last else 0, "current_after": before,
+            "quarantine": f"{location}-quarantine/{BATCH}={n}" if n in set_aside else False,
+            "snapshot": whole and bool(before or closed),
+        }
+        # Nothing is written for a batch that changes nothing.
+        written = new or changed or closed or (whole and before)
+        place = f"{location}/{BATCH}={n}" if written else None
+        entries.append(store.append_entry(SEGMENTED, place, n, _detail(batch, spec, figures)))
+    return entries
+
+
+#: So many batches at most are merged in one pass.
+BATCHES_PER_PASS = 12
+
+
+def _passes(batches: list[Batch], spec: MergeSpec) -> list[list[Batch]]:
+    """Runs of batches that can be merged together: a full snapshot ends its run, times ascend."""
+    runs: list[list[Batch]] = []
+    for batch in batches:
+        run = runs[-1] if runs else []
+        full = spec.expire_missing or batch.batch_kind == "full"
+        alone = full and spec.repeated_keys != "latest"
+        joins = run and not alone and len(run) < BATCHES_PER_PASS and not (spec.expire_missing or run[-1].batch_kind == "full")
+        if joins and batch.effective_at > run[-1].effective_at:
+            run.append(batch)
+        else:
+            runs.append([batch])
+    return runs
 
 
 def replay(
@@ -228,15 +300,15 @@ def replay(
     if not pending:
         return []
     counts = all_batch_stats(feed, spec.keys, [b.batch_id for b in pending])
+    together = can_merge_together(spec, feed.schema, store.schema)
     applied = []
-    for batch in pending:
-        source = feed.where(F.col("batch_id") == batch.batch_id)
-        batch_spec = spec.with_options(expire_missing=spec.expire_missing or batch.batch_kind == "full")
-        applied.append(
-            apply_batch(
-                store, source, batch_spec, batch, broadcast_rows=broadcast_rows, stats=counts.get(batch.batch_id)
-            )
-        )
+    for run in _passes(pending, spec) if together else [[b] for b in pending]:
+        run_spec = spec.with_options(expire_missing=spec.expire_missing or run[-1].batch_kind == "full")
+        if len(run) > 1:
+            applied += apply_together(store, feed, run, run_spec, counts)
+            continue
+        source, number = feed.where(F.col("batch_id") == run[0].batch_id), run[0].batch_id
+        applied.append(apply_batch(store, source, run_spec, run[0], broadcast_rows=broadcast_rows, stats=counts.get(number)))
     return applied
 
 
@@ -264,11 +336,8 @@ def all_batch_stats(feed: DataFrame, keys, batch_ids: list[int], batch_column: s
 
 def quarantined_rows(store: HistoryStore, schema) -> DataFrame:
     """Every row the logged batches set aside, each batch exactly once."""
-    locations = [
-        e["location"] + "-quarantine"
-        for e in store.entries()
-        if e["layout"] == SEGMENTED and json.loads(e["detail"] or "{}").get("quarantine")
-    ]
+    held = [(e["location"], json.loads(e["detail"] or "{}").get("quarantine")) for e in store.entries() if e["layout"] == SEGMENTED]
+    locations = [place if isinstance(place, str) else location + "-quarantine" for location, place in held if place]
     full = StructType([*schema.fields, StructField("reason", StringType(), True)])
     if not locations:
         return store.spark.createDataFrame([], full)

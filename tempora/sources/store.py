@@ -243,8 +243,10 @@ class HistoryStore(VersionedTable):
         """One segment of many locations that all have it, in one scan."""
         return self.spark.read.schema(self.schema).parquet(*(f"{location}/{SEGMENT}={segment}" for location in locations))
 
-    def segment_counts(self, location: str) -> dict[str, int]:
-        """Rows stored in each segment of one batch's location."""
+    def segment_counts(self, location: str | None) -> dict[str, int]:
+        """Rows stored in each segment of one batch's location; a batch that changed nothing may have none."""
+        if location is None:
+            return {}
         schema = StructType([*self.schema.fields, StructField(SEGMENT, StringType(), True)])
         stored = self.spark.read.schema(schema).parquet(location)
         return {r[SEGMENT]: r["count"] for r in stored.groupBy(SEGMENT).count().collect()}
