@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 from tempora.functions.columns import col, cols
 from tempora.operators.feed_quality import batch_profile, quarantine_null_keys
 from tempora.operators.winners import any_key_null
-from tempora.plans.runs import Batch, apply_batch
+from tempora.plans.runs import Batch, replay
 from tempora.sources.store import PLAIN, HistoryStore, VersionedTable
 from tempora.spec import MergeSpec
 
@@ -62,10 +62,7 @@ def _merge_arrived(
     waiting = arrived if done is None else arrived.where(F.col("batch_id") > done)
     ids = sorted(r["batch_id"] for r in waiting.select("batch_id").distinct().collect())
     by_id = {b.batch_id: b for b in (load_log() if callable(load_log) else load_log)} if ids else {}
-    for batch_id in ids if finish else ids[:-1]:
-        batch = by_id[batch_id]
-        batch_spec = spec.with_options(expire_missing=spec.expire_missing or batch.batch_kind == "full")
-        apply_batch(store, arrived.where(F.col("batch_id") == batch_id), batch_spec, batch)
+    replay(store, arrived, [by_id[i] for i in (ids if finish else ids[:-1])], spec)
 
 
 def start_history_merge(
