@@ -1,12 +1,13 @@
 """Language-model scores from an interpolated modified Kneser-Ney trigram model.
 
-Training counts word triples in map tasks, block by block, and merges them in
-Spark by the hash of the first two words, so that no frequent word gathers its
-rows in one task, and all that a pair needs as a context is there at once. How
-many words a pair follows comes from the merged triples, and sums for words from
-the merged pairs. Each merged part becomes a file of sorted hashes with their
-counts in the shared folder. Workers map these files into memory and look whole
-blocks of text up by binary search, so a worker only holds the pages it touches.
+Training first numbers the distinct words, since small numbers take far less room
+in shuffles than hashes. It then counts word triples in map tasks, block by block,
+and merges them in Spark by the hash of the first two words, so that no frequent
+word gathers its rows in one task, and all that a pair needs as a context is there
+at once. How many words a pair follows comes from the merged triples, and sums for
+words from the merged pairs. Each merged part becomes a file of sorted hashes with
+their counts in the shared folder. Workers map these files into memory and look
+whole blocks of text up by binary search, so a worker only holds the pages it touches.
 
 Pairs and single words count by how many different words they follow. Two begin
 marks stand before each text.
@@ -14,7 +15,8 @@ marks stand before each text.
 Words are lower-cased (A-Z) and cut at ASCII white space; every text ends in an
 end mark, which is a token too. Null and empty texts are the end mark alone.
 Repeated rows count as often as they occur. Without training texts every word
-has probability one. Words are told apart by 48-bit hashes.
+has probability one. Words are told apart by 48-bit hashes; pairs and triples lie
+in groups of about 16, told apart there by 32 bits of their hashes.
 
 The shared folder (``spark.checkpoint.dir``) must be mounted as a file system on
 all machines. A model's files stay there for as long as its scores are needed.
@@ -44,7 +46,9 @@ HASH_BITS = 48
 #: No word holds white space, so these stand for no word.
 BEGIN, END = (xxhash.xxh3_64_intdigest(mark) >> 64 - HASH_BITS for mark in (b" ", b"\n"))
 #: Tokens that a worker counts or scores at once.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_600_000
+#: Added to the hash of a word that training did not meet; no number of a word is as large.
+UNKNOWN = np.uint64(2**62)
 #: Bytes of text whose triples share one file.
 PART_BYTES = 16 * 2**20
 
@@ -100,8 +104,7 @@ def local_folder(uri: str) -> str:
 
 def hashes(text: bytes) -> np.ndarray:
     """Each word of ``text`` as a hash."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.array([digest(word) for word in text.lower().split()], np.uint64) >> np.uint64(64 - HASH_BITS)
+    return np.array(list(map(xxhash.xxh3_64_intdigest, text.lower().split())), np.uint64) >> np.uint64(64 - HASH_BITS)
 
 
 def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -147,6 +150,20 @@ def _row_codes(columns: Sequence[np.ndarray], n: int) -> np.ndarray:
     return rows
 
 
+def _kinds(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one row of each kind stands, in order, and the number of each row's kind."""
+    kinds, codes = np.unique(rows, return_inverse=True)
+    one = np.empty(len(kinds), np.int64)
+    one[codes] = np.arange(len(rows))
+    return one, codes
+
+
+def _renumbered(known: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``known`` in ascending order, and ``codes`` to match."""
+    order = np.argsort(known)
+    return known[order], np.argsort(order)[codes]
+
+
 def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where one row of each kind stands, in order, and the sums of each line of ``values`` over its kind."""
     order = np.argsort(rows)
@@ -170,7 +187,7 @@ def _unpack_rows(packed: bytes, n_columns: int) -> np.ndarray:
 
 def _dealt(keys: np.ndarray, part_bits: int, known: np.ndarray, grams: np.ndarray, values: np.ndarray, bits: int = 64) -> pd.DataFrame:
     """A row for each part of ``keys``: its words, and its grams (codes of these words) with their values."""
-    order = np.argsort(keys >> np.uint64(bits - part_bits), kind="stable")
+    order = np.argsort((keys >> np.uint64(bits - part_bits)).astype(np.min_scalar_type(2**part_bits - 1)), kind="stable")
     rows = []
     for part, own in _by_part(keys[order], part_bits, bits):
         kinds, codes = np.unique(grams[:, order[own]], return_inverse=True)
@@ -200,24 +217,73 @@ def _by_part(sorted_hashes: np.ndarray, part_bits: int, bits: int = 64) -> Itera
         yield int(parts[start]), slice(start, end)
 
 
-def _write(folder: str, name: str, keys: np.ndarray, values: np.ndarray) -> None:
-    """A file of 64-bit keys, sorted, with a line of ``values`` for each kind of value; complete or absent.
-
-    Few combinations of values occur, so each key has the number of its own in a list of them.
-    """
+def _save(folder: str, name: str, arrays: Sequence[np.ndarray]) -> None:
+    """A file of ``arrays``, one after the other; complete or absent."""
     os.makedirs(folder, exist_ok=True)
-    order = np.argsort(keys)
-    keys, values = keys[order], values[:, order]
-    combined = _row_codes(list(values), int(values.max(initial=0)) + 1)
-    _, one, codes = np.unique(combined, return_index=True, return_inverse=True)
-    size = next(s for s in (1, 2, 4, 8) if len(one) <= 256**s)
     path = f"{folder}/{name}"
     with open(attempt := f"{path}-{uuid.uuid4().hex}", "wb") as file:
-        for part in (np.array([len(keys), len(one), size], "<u8"), keys.astype("<u8"), values[:, one].T.astype("<f8"), codes.astype(f"<u{size}")):
-            file.write(np.ascontiguousarray(part).tobytes())
+        for array in arrays:
+            file.write(np.ascontiguousarray(array).tobytes())
     os.replace(attempt, path)
 
 
+def _write(folder: str, name: str, values: np.ndarray, groups: Sequence[np.ndarray] = ()) -> None:
+    """A file with a line of ``values`` for each kind of value, and what finds a key's place in the lines.
+
+    Few combinations of values occur, so each place has the number of its own in a list of them.
+    """
+    combined = _row_codes(list(values), int(values.max(initial=0)) + 1)
+    one, codes = _kinds(combined)
+    size = next(s for s in (1, 2, 4, 8) if len(one) <= 256**s)
+    header = np.array([values.shape[1], len(one), size], "<u8")
+    _save(folder, name, [header, values[:, one].T.astype("<f8"), *groups, codes.astype(f"<u{size}")])
+
+
+def _grouped(keys: np.ndarray, n: int, part_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The group of each key among ``n`` of one part, about 16 to a group, and the 32 bits that tell it apart there.
+
+    Both come from the bits after those that the keys of a part may share.
+    """
+    bits = _group_bits(n)
+    keys = keys << np.uint64(part_bits)
+    return (keys >> np.uint64(64 - bits)).astype(np.int64), (keys >> np.uint64(32 - bits)).astype("<u4")
+
+
+def _group_bits(n: int) -> int:
+    return min(max(n.bit_length() - 4, 0), 32)
+
+
+def _write_keyed(folder: str, name: str, keys: np.ndarray, values: np.ndarray, part_bits: int) -> None:
+    """A file of ``values`` by 64-bit keys, of which it keeps where each group starts and 32 bits each."""
+    order = np.argsort(keys << np.uint64(part_bits))
+    group, rest = _grouped(keys[order], len(keys), part_bits)
+    starts = np.searchsorted(group, np.arange(2 ** _group_bits(len(keys)) + 1))
+    _write(folder, name, values[:, order], [starts.astype("<u4"), rest])
+
+
+class Vocabulary:
+    """Numbers for the words of the training texts, from one file of sorted hashes for each part."""
+
+    def __init__(self, folder: str, part_bits: int):
+        self.folder, self.part_bits = folder, part_bits
+        self.part = lru_cache(maxsize=None)(self._open)
+
+    def _open(self, part: int) -> np.ndarray:
+        path = f"{self.folder}/vocabulary-{part}"
+        return np.memmap(path, "<u8", "r") if os.path.exists(path) else np.empty(0, "<u8")
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, whose last bits are its part; ``hashes`` are sorted."""
+        found = hashes + UNKNOWN
+        for part, own in _by_part(hashes, self.part_bits, HASH_BITS):
+            known = self.part(part)
+            if len(known):
+                place = np.minimum(np.searchsorted(known, hashes[own]), len(known) - 1)
+                number = place.astype(np.uint64) << np.uint64(self.part_bits) | np.uint64(part)
+                found[own] = np.where(known[place] == hashes[own], number, found[own])
+        return found
+
+
 def _as_context(counts: np.ndarray) -> list[np.ndarray]:
     """What the discounts of a context need: the sum of counts, and how many are one, two, and more."""
     return [counts, counts == 1, counts == 2, counts > 2]
@@ -234,9 +300,22 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     part_bits = max(0, math.ceil(math.log2(max(size, 1) / PART_BYTES)))
 
+    def words_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for line, _, _ in _blocks(text for frame in frames for text in frame["text"]):
+            known = np.unique(line)
+            rows = [(part, _pack_rows(known[None, own])) for part, own in _by_part(known, part_bits, HASH_BITS)]
+            yield pd.DataFrame(rows, columns=["part", "words"])
+
+    def number(frame: pd.DataFrame) -> pd.DataFrame:
+        known = np.unique(np.concatenate([_unpack_rows(w, 1)[0] for w in frame["words"]]))
+        _save(folder, f"vocabulary-{frame['part'].iloc[0]}", [known.astype("<u8")])
+        return pd.DataFrame({"words": [len(known)]})
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary(folder, part_bits)
         for line, places, _ in _blocks(text for frame in frames for text in frame["text"]):
             known, codes = np.unique(line, return_inverse=True)
+            known, codes = _renumbered(vocabulary.numbers(known), codes)
             grams = np.stack([codes[places - 2], codes[places - 1], codes[places]])
             one, counts = _summed(_row_codes(grams, len(known)), np.ones((1, len(places)), np.int64))
             grams = grams[:, one]
@@ -246,9 +325,9 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
     def merge_triples(frame: pd.DataFrame) -> pd.DataFrame:
         known, grams, (counts,) = _merged(frame, 3, 1)
         first, second, words = known[grams]
-        _write(folder, f"triples-{frame['part'].iloc[0]}", pair_keys(pair_keys(first, second), words), counts[None])
+        _write_keyed(folder, f"triples-{frame['part'].iloc[0]}", pair_keys(pair_keys(first, second), words), counts[None], part_bits)
         one, contexts = _summed(_row_codes(grams[:2], len(known)), np.stack(_as_context(counts)))
-        _write(folder, f"contexts-{frame['part'].iloc[0]}", pair_keys(*known[grams[:2, one]]), contexts)
+        _write_keyed(folder, f"contexts-{frame['part'].iloc[0]}", pair_keys(*known[grams[:2, one]]), contexts, part_bits)
         other, ends = _summed(_row_codes(grams[1:], len(known)), np.stack([np.ones_like(counts), counts]))
         pairs = grams[1:, other]
         dealt = _dealt(pair_keys(*known[pairs]), part_bits, known, pairs, ends)
@@ -256,24 +335,29 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
 
     def merge_pairs(frame: pd.DataFrame) -> pd.DataFrame:
         known, pairs, (follows, counts) = _merged(frame, 2, 2)
-        _write(folder, f"pairs-{frame['part'].iloc[0]}", pair_keys(*known[pairs]), follows[None])
+        _write_keyed(folder, f"pairs-{frame['part'].iloc[0]}", pair_keys(*known[pairs]), follows[None], part_bits)
         values = np.zeros((6, len(known)), np.int64)
         for line, (by, own) in enumerate([*((pairs[0], v) for v in _as_context(follows)), (pairs[1], follows > 0), (pairs[1], counts)]):
             np.add.at(values[line], by, own.astype(np.int64))
-        dealt = _dealt(known, part_bits, known, np.arange(len(known))[None], values, HASH_BITS)
+        dealt = _dealt(known & np.uint64(2**part_bits - 1), part_bits, known, np.arange(len(known))[None], values, part_bits)
         found = np.sum(frame["frequencies"].tolist(), axis=0) + np.array([0] * 4 + _frequencies(follows))
         return dealt.assign(frequencies=[found.tolist()] + [[0] * 8] * (len(dealt) - 1))
 
     def merge_words(frame: pd.DataFrame) -> pd.DataFrame:
         known, (words,), sums = _merged(frame, 1, 6)
-        _write(folder, f"words-{frame['part'].iloc[0]}", known[words], sums)
+        places = (known[words] >> np.uint64(part_bits)).astype(np.int64)
+        by_place = np.zeros((6, len(Vocabulary(folder, part_bits).part(frame["part"].iloc[0]))), np.int64)
+        by_place[:, places] = sums
+        _write(folder, f"words-{frame['part'].iloc[0]}", by_place)
         followed, counts = sums[4:]
         figures = [int((followed > 0).sum()), int(counts.sum()), int(followed.sum()), *_frequencies(followed)]
         return pd.DataFrame([[*figures, *np.sum(frame["frequencies"].tolist(), axis=0)]], columns=names)
 
     names = ["words", "tokens", "pairs", *(f"{kind}{k}" for kind in "stp" for k in (1, 2, 3, 4))]
     row = "part bigint, words binary, grams binary"
-    triples = docs.select(utf8(text_column).alias("text")).mapInPandas(count, row)
+    texts = docs.select(utf8(text_column).alias("text"))
+    texts.mapInPandas(words_of, "part bigint, words binary").groupBy("part").applyInPandas(number, "words bigint").agg(F.sum("words")).first()
+    triples = texts.mapInPandas(count, row)
     pairs = triples.groupBy("part").applyInPandas(merge_triples, f"{row}, frequencies array<bigint>")
     words = pairs.groupBy("part").applyInPandas(merge_pairs, f"{row}, frequencies array<bigint>")
     totals = words.groupBy("part").applyInPandas(merge_words, ", ".join(f"{n} bigint" for n in names))
@@ -294,39 +378,64 @@ class MappedModel:
 
     def __init__(self, model: Model):
         self.model = model
+        self.vocabulary = Vocabulary(model.folder, model.part_bits)
         self.part = lru_cache(maxsize=None)(self._open)
 
-    def _open(self, name: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keys, the list of combinations, and the number of each key's own."""
+    def _open(self, name: str, width: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        """How many places there are, the list of combinations, what finds a key's place, and the number of each place's own."""
         path = f"{self.model.folder}/{name}"
         if not os.path.exists(path):  # no training text had a word in this part
-            return np.empty(0, "<u8"), np.empty((0, width)), np.empty(0, "<u1")
+            return 0, np.empty((0, width)), np.empty(0, "<u4"), np.empty(0, "<u1")
         data = np.memmap(path, np.uint8, "r")
         n, rows, size = data[:24].view("<u8").tolist()
-        keys, values, codes = np.split(data[24:], np.cumsum([8 * n, 8 * width * rows]))
-        return keys.view("<u8"), values.view("<f8").reshape(rows, width), codes.view(f"<u{size}")
+        values, groups, codes = np.split(data[24:], [8 * width * rows, len(data) - 24 - size * n])
+        return n, values.view("<f8").reshape(rows, width), groups.view("<u4"), codes.view(f"<u{size}")
+
+    def word_sums(self, numbers: np.ndarray) -> np.ndarray:
+        """The sums for each word, one line for each kind of value, zero where unknown."""
+        found = np.zeros((len(numbers), 6))
+        known = np.flatnonzero(numbers < UNKNOWN)
+        parts = numbers[known] & np.uint64(2**self.model.part_bits - 1)
+        order = np.argsort(parts, kind="stable")
+        for part, own in _by_part(parts[order], self.model.part_bits, self.model.part_bits):
+            _, values, _, codes = self.part(f"words-{part}", 6)
+            at = known[order[own]]
+            found[at] = values[codes[numbers[at] >> np.uint64(self.model.part_bits)]]
+        return found.T
 
-    def look_up(self, name: str, keys: np.ndarray, width: int, bits: int = 64, dealt_by: np.ndarray | None = None) -> np.ndarray:
+    def look_up(self, name: str, keys: np.ndarray, width: int, dealt_by: np.ndarray | None = None) -> np.ndarray:
         """The values of ``keys``, one line for each kind of value, zero where unknown.
 
         ``dealt_by``: the hashes that decide in which part each key lies, if not the keys.
         """
+        bits = self.model.part_bits
         dealt_by = keys if dealt_by is None else dealt_by
         found = np.zeros((len(keys), width))
-        order = np.lexsort((keys, dealt_by >> np.uint64(bits - self.model.part_bits))) if self.model.part_bits else np.argsort(keys)
-        for part, own in _by_part(dealt_by[order], self.model.part_bits, bits):
-            known, values, codes = self.part(f"{name}-{part}", width)
-            if len(known):
-                wanted = keys[order[own]]
-                place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                found[order[own]] = np.where((known[place] == wanted)[:, None], values[codes[place]], 0)
+        # By part, then as the part's file is ordered.
+        shift = np.uint64(64 - bits)
+        order = np.argsort(dealt_by >> shift << shift | keys << np.uint64(bits) >> np.uint64(bits))
+        for part, own in _by_part(dealt_by[order], bits):
+            n, values, groups, codes = self.part(f"{name}-{part}", width)
+            if not n:
+                continue
+            group, wanted = _grouped(keys[order[own]], n, bits)
+            starts, rest = groups[:-n], groups[-n:]
+            place, end = starts[group].astype(np.int64), starts[group + 1].astype(np.int64)
+            last = end - 1
+            while (place < end).any():  # binary search in all groups at once
+                middle = (place + end) // 2
+                before = (place < end) & (rest[np.minimum(middle, n - 1)] < wanted)
+                place, end = np.where(before, middle + 1, place), np.where(before, end, np.minimum(middle, end))
+            at = np.minimum(place, n - 1)
+            found[order[own]] = np.where(((place <= last) & (rest[at] == wanted))[:, None], values[codes[at]], 0)
         return found.T
 
     def scores(self, line: np.ndarray, places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per text: known tokens, the plain unigram score and the model's, as log10."""
         m = self.model
         known, codes = np.unique(line, return_inverse=True)
-        *context, followed, counts = self.look_up("words", known, 6, HASH_BITS)
+        known = self.vocabulary.numbers(known)
+        *context, followed, counts = self.word_sums(known)
         left_over = np.array([m.singles.one, m.singles.two, m.singles.more]) @ np.array(m.single_counts)
         uniform = (left_over / m.distinct_pairs if m.distinct_pairs else 1.0) / (m.words + 1)
         single = (followed - m.singles.taken_off(followed)) / max(m.distinct_pairs, 1) + uniform
@@ -338,7 +447,7 @@ class MappedModel:
         (follows,) = self.look_up("pairs", keys, 1)
         double = m.pairs.chance(follows, [c[first] for c in context], single[second])
 
-        _, one, triple_of = np.unique(pair_at[places - 2] * len(known) + codes[places], return_index=True, return_inverse=True)
+        one, triple_of = _kinds(pair_at[places - 2] * len(known) + codes[places])
         before, after, words = pair_at[places[one] - 2], pair_at[places[one] - 1], codes[places[one]]
         (seen,) = self.look_up("triples", pair_keys(keys[before], known[words]), 1, dealt_by=keys[before])
         chance = m.triples.chance(seen, [c[before] for c in pair_context], double[after])
